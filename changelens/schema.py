@@ -132,3 +132,16 @@ METRICS = COUNT_METRICS + TOP_METRICS
 
 # Columns of every combined view result.
 VIEW_COLUMNS = ("scope", "metric", "group_key", "rank", "name", "counter", "is_bot")
+
+# Rows of the combined statistics views.
+VIEW_ROWS = T.StructType(
+    [
+        T.StructField("scope", T.StringType()),
+        T.StructField("metric", T.StringType()),
+        T.StructField("group_key", T.StringType()),
+        T.StructField("rank", T.LongType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("counter", T.LongType()),
+        T.StructField("is_bot", T.BooleanType()),
+    ]
+)
