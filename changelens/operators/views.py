@@ -355,3 +355,25 @@ def horizon_summary(events: DataFrame, as_of: Clock, ts_col: str = "ts") -> Data
         ]
     )
     return totals.select(F.inline(rows))
+
+
+def merge_tallies(stored: DataFrame, increment: DataFrame) -> DataFrame:
+    """Add an increment's tallies to stored ones, keyed by (family, group_key, metric, name).
+
+    Counters add; the bot flag is taken from whichever side saw the later
+    entry (``last_order``). Both inputs need the same columns, as produced by
+    ``tally_views`` with the same families, metrics and horizons.
+    """
+    columns = stored.columns
+    counters = [c for c in columns if c == "n" or c.startswith("n_")]
+    keys = ["family", "group_key", "metric", "name"]
+    aggregates = [F.sum(c).alias(c) for c in counters]
+    aggregates.append(F.max("is_count").alias("is_count"))
+    if "last_order" in columns:
+        bots = [c for c in columns if c == "is_bot" or c.startswith("is_bot_")]
+        aggregates += [F.max_by(c, "last_order").alias(c) for c in bots]
+        aggregates.append(F.max("last_order").alias("last_order"))
+    else:
+        aggregates += [F.first(c).alias(c) for c in columns if c == "is_bot" or c.startswith("is_bot_")]
+    merged = stored.unionByName(increment.select(*columns)).groupBy(*keys).agg(*aggregates)
+    return merged.select(*columns)

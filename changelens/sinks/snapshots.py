@@ -88,17 +88,23 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(VIEW_ROWS).parquet(path).select(*VIEW_ROWS.fieldNames())
 
 
+def check_view_name(metric: str, scope: str) -> tuple[str, str]:
+    """The stored (metric, scope) names for a request; unknown names raise ValueError."""
+    metric = METRIC_ALIASES.get(metric, metric)
+    if metric not in METRICS:
+        raise ValueError(f"unknown metric {metric!r}; expected one of {list(METRICS)}")
+    if scope not in VIEW_SCOPES:
+        raise ValueError(f"unknown scope {scope!r}; expected one of {list(VIEW_SCOPES)}")
+    return metric, scope
+
+
 def scan_view(spark: SparkSession, root: str, metric: str = "top_users", scope: str = "lang") -> DataFrame:
     """Every row of one view of the newest complete snapshot.
 
     The metric and scope are partition columns, so the predicate prunes the
     scan to that view's folder.
     """
-    metric = METRIC_ALIASES.get(metric, metric)
-    if metric not in METRICS:
-        raise ValueError(f"unknown metric {metric!r}; expected one of {list(METRICS)}")
-    if scope not in VIEW_SCOPES:
-        raise ValueError(f"unknown scope {scope!r}; expected one of {list(VIEW_SCOPES)}")
+    metric, scope = check_view_name(metric, scope)
     path = latest_snapshot(spark, root)
     if path is None:
         raise FileNotFoundError(f"no complete snapshot below {root}")
