@@ -253,14 +253,14 @@ def top_k_per_group(tallies: DataFrame, k: int = TOP_K, partition_cols: Iterable
     return tallies.withColumn("rank", F.row_number().over(window).cast("long")).where(F.col("rank") <= k)
 
 
-def rank_tallies(tallies: DataFrame, horizons: Sequence[str] = (), k: int = TOP_K) -> DataFrame:
-    """Turn tallies into view rows: counts as they are, leaderboards ranked to k.
+def rank_rows(rows: DataFrame, k: int = TOP_K) -> DataFrame:
+    """View rows from unpivoted tallies (scope, metric, group_key, name, counter, is_bot, is_count).
 
     A count has one entry per group (the empty name), so it always ranks
     first; counts and leaderboards therefore go through the same ranking and
     come out of one aggregate, with rank, name and is_bot cleared for counts.
     """
-    ranked = top_k_per_group(unpivot_tallies(tallies, horizons), k, ("scope", "metric", "group_key"))
+    ranked = top_k_per_group(rows, k, ("scope", "metric", "group_key"))
     is_count = F.col("is_count")
     return ranked.select(
         "scope",
@@ -273,6 +273,24 @@ def rank_tallies(tallies: DataFrame, horizons: Sequence[str] = (), k: int = TOP_
     )
 
 
+def rank_tallies(tallies: DataFrame, horizons: Sequence[str] = (), k: int = TOP_K) -> DataFrame:
+    """Turn tallies into view rows: counts as they are, leaderboards ranked to k."""
+    return rank_rows(unpivot_tallies(tallies, horizons), k)
+
+
+def rows_from_views(view_rows: DataFrame) -> DataFrame:
+    """Published view rows back to rankable rows (counts get the empty name again)."""
+    return view_rows.select(
+        "scope",
+        "metric",
+        "group_key",
+        F.coalesce(F.col("name"), F.lit(COUNT_NAME)).alias("name"),
+        "counter",
+        "is_bot",
+        F.col("rank").isNull().alias("is_count"),
+    )
+
+
 def compute_views(
     events: DataFrame,
     scopes: Sequence[str],
@@ -361,7 +379,7 @@ def merge_tallies(stored: DataFrame, increment: DataFrame) -> DataFrame:
     """Add an increment's tallies to stored ones, keyed by (family, group_key, metric, name).
 
     Counters add; the bot flag is taken from whichever side saw the later
-    entry (``last_order``). Both inputs need the same columns, as produced by
+    entry (``last_order``), which is exact for tallies without horizons. Both inputs need the same columns, as produced by
     ``tally_views`` with the same families, metrics and horizons.
     """
     columns = stored.columns

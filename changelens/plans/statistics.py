@@ -420,8 +420,12 @@ def scope_all(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame
     return views.compute_views(read_events(spark, tables_dir), ["all"], k=k)
 
 
-def _views_sql(source: str, scopes: dict[str, str], horizon: bool) -> str:
-    """Count rows and top-5 rows of every metric, as one SQL text."""
+def _views_sql(source: str, scopes: dict[str, str], horizon: bool, clock: str = SQL_CLOCK) -> str:
+    """Count rows and top-5 rows of every metric, as one SQL text.
+
+    ``clock`` is the instant horizons count back from: a literal, or a
+    column of ``e`` for a per-row clock.
+    """
     parts = []
     for scope, key in scopes.items():
         for metric, predicate in _METRIC_SQL.items():
@@ -429,7 +433,7 @@ def _views_sql(source: str, scopes: dict[str, str], horizon: bool) -> str:
                 parts.append(
                     f"SELECT h.horizon AS scope, '{metric}' AS metric, {key} AS group_key, NULL::BIGINT AS rank, "
                     f"NULL::VARCHAR AS name, count(*) AS counter, NULL::BOOLEAN AS is_bot "
-                    f"FROM {source} e JOIN {SQL_HORIZONS} ON e.ts >= {SQL_CLOCK} - to_seconds(h.seconds) "
+                    f"FROM {source} e JOIN {SQL_HORIZONS} ON e.ts >= {clock} - to_seconds(h.seconds) "
                     f"WHERE {key} IS NOT NULL AND {predicate} GROUP BY h.horizon, {key}"
                 )
             else:
@@ -441,7 +445,7 @@ def _views_sql(source: str, scopes: dict[str, str], horizon: bool) -> str:
         for metric, name in (("top_users", "username"), ("top_pages", "title")):
             bot = f"arg_max({SQL_IS_BOT}, arrival_seq)" if metric == "top_users" else "NULL::BOOLEAN"
             if horizon:
-                src = f"{source} e JOIN {SQL_HORIZONS} ON e.ts >= {SQL_CLOCK} - to_seconds(h.seconds)"
+                src = f"{source} e JOIN {SQL_HORIZONS} ON e.ts >= {clock} - to_seconds(h.seconds)"
                 sc = "h.horizon"
             else:
                 src, sc = f"{source} e", f"'{scope}'"
@@ -454,12 +458,12 @@ def _views_sql(source: str, scopes: dict[str, str], horizon: bool) -> str:
     return "\nUNION ALL\n".join(parts)
 
 
-def views_sql(source: str) -> str:
+def views_sql(source: str, clock: str = SQL_CLOCK) -> str:
     """All thirty views over ``source``, a relation with the canonical event columns and arrival_seq."""
     return (
         _views_sql(source, {"lang": "language", "user-type": "user_type"}, horizon=False)
         + "\nUNION ALL\n"
-        + _views_sql(source, {"time": "record_key"}, horizon=True)
+        + _views_sql(source, {"time": "record_key"}, horizon=True, clock=clock)
     )
 
 
