@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changelens.functions.language import with_first_match_language
+from changelens.functions.once import with_computed
 from changelens.functions.text import url_host, user_type_of
 
 # The payload fields read, with their JSON path and SQL type.
@@ -71,17 +72,19 @@ def is_text(path: str) -> Column:
 
 
 def parse_payloads(payloads: DataFrame, payload_col: str = "payload") -> DataFrame:
-    """Add ``_v`` (the parsed payload, null when it is not a JSON object), ``route`` and ``reason``."""
+    """Add ``_v`` (the parsed payload, null when it is not a JSON object), ``route``, ``reason`` and ``valid``.
+
+    The payload is parsed once per row, and route and reason are computed
+    once from the parsed value, however many filters use them later.
+    """
     text = F.col(payload_col)
-    parsed = F.when(text.rlike(r"^\s*\{"), F.try_parse_json(text))
-    with_variant = payloads.withColumn("_v", parsed)
+    parsed = with_computed(payloads, {"_v": F.when(text.rlike(r"^\s*\{"), F.try_parse_json(text))})
     schema_text = is_text('$["$schema"]')
     route = F.when(
         F.col("_v").isNotNull() & schema_text,
         F.when(F.contains(F.try_variant_get(F.col("_v"), '$["$schema"]', "string"), F.lit("create")), F.lit("create"))
         .otherwise(F.lit("change")),
     )
-    with_route = with_variant.withColumn("route", route)
 
     def all_present(keys) -> Column:
         result = F.lit(True)
@@ -89,7 +92,7 @@ def parse_payloads(payloads: DataFrame, payload_col: str = "payload") -> DataFra
             result = result & has_key(key)
         return result
 
-    complete = F.when(F.col("route") == "create", all_present(REQUIRED_KEYS["create"])).otherwise(
+    complete = F.when(route == "create", all_present(REQUIRED_KEYS["create"])).otherwise(
         all_present(REQUIRED_KEYS["change"])
     )
     reason = (
@@ -97,7 +100,8 @@ def parse_payloads(payloads: DataFrame, payload_col: str = "payload") -> DataFra
         .when(~schema_text | ~is_text("$.meta.uri"), F.lit(REASON_MISSING_KEY))
         .when(~complete, F.lit(REASON_MISSING_KEY))
     )
-    return with_route.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
+    checked = with_computed(parsed, {"route": route, "reason": reason})
+    return checked.withColumn("valid", F.col("reason").isNull())
 
 
 def payload_fields(parsed: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelens import schema
+from changelens.functions.once import with_computed
 from changelens.functions.time import parse_event_time
 from changelens.sources.tables import table_path
 
@@ -43,7 +44,10 @@ def decode_values(records: DataFrame, value_col: str = "value", key_col: str | N
     if key_col is not None:
         raw_key = F.col(key_col)
         key = [(raw_key.cast("string") if types[key_col] == "binary" else raw_key).alias("record_key")]
-    staged = records.select(*keep, *key, value.isNull().alias("_null_value"), _parse_object(text).alias("_v"))
+    staged = with_computed(
+        records.select(*keep, *key, value.isNull().alias("_null_value"), text.alias("_text")),
+        {"_v": _parse_object(F.col("_text"))},
+    )
     reason = F.when(F.col("_null_value"), F.lit(REASON_TOMBSTONE)).when(
         F.col("_v").isNull(), F.lit(REASON_NOT_JSON_OBJECT)
     )

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changelens.functions.once import with_computed
 from changelens.sources.tables import read_table
 
 FEED_TABLES = {"create": "create_frames", "change": "change_frames"}
@@ -33,22 +34,13 @@ def sse_payloads(frames: DataFrame, feed: str) -> DataFrame:
     """(feed, frame_id, received_at, payload) for kept message frames of one feed."""
     lines = F.split(F.col("frame"), "\n")
     fields = F.transform(lines, lambda line: F.struct(_line_field(line).alias("f"), _line_value(line).alias("v")))
-    parsed = frames.select("frame_id", "received_at", fields.alias("_fields"))
-    event_values = F.transform(F.filter("_fields", lambda x: x["f"] == "event"), lambda x: x["v"])
-    data_values = F.transform(F.filter("_fields", lambda x: x["f"] == "data"), lambda x: x["v"])
+    event_values = F.transform(F.filter(fields, lambda x: x["f"] == "event"), lambda x: x["v"])
+    data_values = F.transform(F.filter(fields, lambda x: x["f"] == "data"), lambda x: x["v"])
     event_type = F.when(F.size(event_values) > 0, F.element_at(event_values, -1)).otherwise(F.lit("message"))
-    has_data = F.size(data_values) > 0
-    payload = F.when(has_data, F.array_join(data_values, "\n"))
-    return (
-        parsed.select(
-            F.lit(feed).alias("feed"),
-            "frame_id",
-            "received_at",
-            event_type.alias("_event"),
-            payload.alias("payload"),
-        )
-        .where((F.col("_event") == "message") & (F.length("payload") > 0))
-        .drop("_event")
+    payload = F.when(F.size(data_values) > 0, F.array_join(data_values, "\n"))
+    parsed = with_computed(frames.select("frame_id", "received_at", "frame"), {"_event": event_type, "payload": payload})
+    return parsed.where((F.col("_event") == "message") & (F.length("payload") > 0)).select(
+        F.lit(feed).alias("feed"), "frame_id", "received_at", "payload"
     )
 
 
