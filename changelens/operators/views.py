@@ -192,8 +192,8 @@ def tally_views(
         keep, value = pairs[0]
         fanned = prepared.where(keep).select(value.alias("_e"), *passthrough)
     else:
-        entries = F.filter(F.array(*[F.when(k, v) for k, v in pairs]), lambda x: x.isNotNull())
-        fanned = prepared.select(F.explode(entries).alias("_e"), *passthrough)
+        entries = F.array(*[F.when(k, v) for k, v in pairs])
+        fanned = prepared.select(F.explode(entries).alias("_e"), *passthrough).where(F.col("_e").isNotNull())
     fanned = fanned.select("_e.family", "_e.group_key", "_e.metric", "_e.name", *passthrough)
 
     with_bots = any(m == "top_users" for m in metrics)

@@ -126,7 +126,9 @@ def land_events(records: DataFrame, table_dir: str, rejects_dir: str) -> DataFra
     table's two position columns (a pruned scan reduced map-side to one row
     per log partition) and joined to the new records, so a record is landed
     at most once however often the job runs. Positions are unique within a
-    log, so no shuffle is needed to deduplicate a run.
+    log, so no shuffle is needed to deduplicate a run. Rows are rebalanced by
+    date before the write, so each date is written by a few tasks (AQE splits
+    a hot date into several) instead of every task writing a file per date.
     """
     spark = records.sparkSession
     decoded = K.decode_values(records)
@@ -146,6 +148,7 @@ def land_events(records: DataFrame, table_dir: str, rejects_dir: str) -> DataFra
     (
         staged.where(F.col("_reason").isNull())
         .select(*DECODED_COLUMNS, utc_date(F.col("ts")).alias("event_date"))
+        .hint("rebalance", "event_date")
         .write.mode("append")
         .partitionBy("event_date")
         .parquet(table_dir)

@@ -23,6 +23,8 @@ from changelens.operators import views
 from changelens.operators.filters import resolve_event_type
 from changelens.plans.common import REPORT_CLOCK
 from changelens.schema import REPORT_SCOPES, TOP_K
+from changelens.session import run_dir
+from changelens.sinks import snapshots
 from changelens.sources.tables import read_events
 
 NO_REVERTS_BODY = "No Revert actions recorded"
@@ -124,8 +126,8 @@ def render_report_entries(spark: SparkSession, view_rows: DataFrame) -> DataFram
     A body maps each group to ``[count, percent]`` for count routes and to an
     ordered list of ``{name, counter[, is_bot]}`` for leaderboards. One row
     per (route, group_key) holds that member's value as JSON text, so a view
-    with many groups is rendered in parallel; ``body_member`` assembles the
-    document by joining members in group order. A route with no rows gets one
+    with many groups is rendered in parallel, and a server assembles the
+    document by streaming one route's members in group order. A route with no rows gets one
     row with a null group and its whole empty body: ``{}``, or for reverts
     the text the service answers with.
     """
@@ -166,8 +168,16 @@ def render_report_entries(spark: SparkSession, view_rows: DataFrame) -> DataFram
     return present.unionByName(empty)
 
 
-def publish_report_snapshot(spark: SparkSession, tables_dir: str, as_of: Clock = REPORT_CLOCK) -> DataFrame:
-    """Every route for every valid scope and type, rendered as JSON body members."""
-    events = read_events(spark, tables_dir)
-    rows = views.compute_views(events, list(REPORT_SCOPES), as_of=as_of)
-    return render_report_entries(spark, rows)
+def publish_report_snapshot(spark: SparkSession, tables_dir: str, as_of: Clock = REPORT_CLOCK,
+                            out_dir: str | None = None) -> DataFrame:
+    """Every route for every valid scope and type, rendered as JSON body members.
+
+    The views are computed in one pass and stored as a snapshot; the bodies
+    are rendered from the stored rows and written beside them, partitioned
+    by route, so a server reads one route's folder per request.
+    """
+    out = out_dir or run_dir(spark, "publish_report_snapshot")
+    rows = views.compute_views(read_events(spark, tables_dir), list(REPORT_SCOPES), as_of=as_of)
+    stored = snapshots.read_snapshot(spark, snapshots.write_snapshot(rows, f"{out}/views", 0))
+    render_report_entries(spark, stored).hint("rebalance", "route").write.partitionBy("route").parquet(f"{out}/bodies")
+    return spark.read.parquet(f"{out}/bodies").select("route", "group_key", "entry")

@@ -80,7 +80,7 @@ def write_snapshot(rows: DataFrame, root: str, snapshot_id: int) -> str:
     if existing is not None:
         return existing
     path = f"{snapshot_path(root, snapshot_id)}/attempt-{uuid.uuid4().hex}"
-    rows.write.mode("errorifexists").partitionBy("metric", "scope").parquet(path)
+    rows.hint("rebalance", "metric", "scope").write.mode("errorifexists").partitionBy("metric", "scope").parquet(path)
     return path
 
 
