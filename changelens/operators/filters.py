@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changelens.functions.time import Clock, horizon_seconds, horizon_start
+from changelens.functions.time import Clock, horizon_seconds, horizon_start, utc_date
 
 # Accepted event-type arguments and the stored value each selects. The
 # documented type "create" is an argument alias for "new"; stored values are
@@ -49,4 +49,9 @@ def filter_recency(events: DataFrame, as_of: Clock, horizon: str = "week", ts_co
     Written as ``ts >= bound`` so a literal clock reaches the Parquet scan as a
     pushed filter; a null time fails the comparison and is dropped.
     """
-    return events.where(F.col(ts_col) >= horizon_start(as_of, horizon_seconds(horizon)))
+    bound = horizon_start(as_of, horizon_seconds(horizon))
+    condition = F.col(ts_col) >= bound
+    if ts_col == "ts" and "event_date" in events.columns and not isinstance(as_of, Column):
+        # On a table partitioned by UTC event date this prunes whole folders.
+        condition = condition & (F.col("event_date") >= utc_date(bound))
+    return events.where(condition)

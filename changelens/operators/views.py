@@ -25,7 +25,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changelens.functions.time import Clock, horizon_start, is_recent
+from changelens.functions.time import Clock, horizon_start, is_recent, utc_date
 from changelens.operators.filters import is_event_type, is_revert
 from changelens.schema import (
     COUNT_METRICS,
@@ -96,8 +96,12 @@ def rekey_by_scope(events: DataFrame, families: Sequence[str] = ("lang", "user-t
 
 
 def _pushable_prefilter(families: Sequence[str], metrics: Sequence[str], as_of: Clock | None,
-                        horizons: Sequence[str], ts_col: str) -> Column | None:
-    """A plain predicate implied by every entry, written so Parquet can take it."""
+                        horizons: Sequence[str], ts_col: str, columns: Sequence[str] = ()) -> Column | None:
+    """A plain predicate implied by every entry, written so Parquet can take it.
+
+    Over a table partitioned by ``event_date`` a trailing period also bounds
+    the date, so whole date folders are pruned before any file is opened.
+    """
     conditions = []
     if set(metrics) <= set(COUNT_METRICS):
         parts = []
@@ -115,6 +119,8 @@ def _pushable_prefilter(families: Sequence[str], metrics: Sequence[str], as_of:
     if set(families) == {"time"} and as_of is not None and horizons:
         widest = max(HORIZON_SECONDS[h] for h in horizons)
         conditions.append(F.col(ts_col) >= horizon_start(as_of, widest))
+        if ts_col == "ts" and "event_date" in columns and not isinstance(as_of, Column):
+            conditions.append(F.col("event_date") >= utc_date(horizon_start(as_of, widest)))
     if len(families) == 1 and FAMILY_KEYS[families[0]] is not None:
         conditions.append(group_key_column(families[0]).isNotNull())
     if not conditions:
@@ -155,10 +161,13 @@ def tally_views(
         raise ValueError("trailing-period scopes need a clock (as_of)")
 
     order = F.col(order_col) if isinstance(order_col, str) else order_col
-    prefilter = _pushable_prefilter(families, metrics, as_of, horizons, ts_col)
+    prefilter = _pushable_prefilter(families, metrics, as_of, horizons, ts_col, events.columns)
     source = events if prefilter is None else events.where(prefilter)
 
     flags = {f"_in_{h}": is_recent(F.col(ts_col), as_of, HORIZON_SECONDS[h]) for h in horizons}
+    with_bots = "top_users" in metrics
+    if not with_bots:
+        order = F.lit(None).cast("long")
     prepared = source.select(
         *[F.col(c) for c in {FAMILY_KEYS[f] for f in families if FAMILY_KEYS[f]}],
         *[metric_predicate(m).alias(f"_is_{m}") for m in metrics if m in COUNT_METRICS],
@@ -196,7 +205,6 @@ def tally_views(
         fanned = prepared.select(F.explode(entries).alias("_e"), *passthrough).where(F.col("_e").isNotNull())
     fanned = fanned.select("_e.family", "_e.group_key", "_e.metric", "_e.name", *passthrough)
 
-    with_bots = any(m == "top_users" for m in metrics)
     aggregates = [
         F.count(F.lit(1)).alias("n"),
         F.max(F.col("metric").isin(*COUNT_METRICS)).alias("is_count"),

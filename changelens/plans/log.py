@@ -330,3 +330,28 @@ MAINTAIN_VIEWS_SQL = _maintain_views_sql()
 SCAN_MATERIALIZED_VIEW_SQL = f"SELECT * FROM ({MAINTAIN_VIEWS_SQL}) WHERE metric = 'top_users' AND scope = 'lang'"
 
 MERGE_VIEW_INCREMENT_SQL = f"SELECT * FROM ({MAINTAIN_VIEWS_SQL}) WHERE scope IN ('lang', 'user-type')"
+
+
+def landed_horizon_counts(spark: SparkSession, tables_dir: str, as_of: Clock = REPORT_CLOCK,
+                          out_dir: str | None = None) -> DataFrame:
+    """Recent edit, new-page and revert counts per horizon, read from the date-partitioned landed table.
+
+    The log is landed by event date first; the trailing-period query then
+    only opens the date folders inside the widest period.
+    """
+    landed = land_events_by_date(spark, tables_dir, out_dir)
+    counts = views.count_views(landed, schema.TIME_SCOPES, schema.COUNT_METRICS, as_of)
+    return counts.select(F.col("scope").alias("horizon"), "metric", "group_key", "event_count")
+
+
+LANDED_HORIZON_COUNTS_SQL = f"""
+SELECT h.horizon, m.metric, e.record_key AS group_key, count(*) AS event_count
+FROM ({DECODE_EVENTS_SQL}) e
+JOIN (VALUES ('hour', 3600), ('week', 604800), ('month', 2592000), ('year', 31536000)) AS h(horizon, seconds)
+  ON e.ts >= TIMESTAMPTZ '2026-04-01 00:00:00+00' - to_seconds(h.seconds)
+JOIN (VALUES ('edits'), ('news'), ('reverts')) AS m(metric)
+  ON (m.metric = 'edits' AND e.event_type = 'edit') OR (m.metric = 'news' AND e.event_type = 'new')
+  OR (m.metric = 'reverts' AND coalesce(e.is_revert, false))
+WHERE e.record_key IS NOT NULL
+GROUP BY h.horizon, m.metric, e.record_key
+"""

@@ -20,6 +20,7 @@ CASES = [
     (L.maintain_views, L.MAINTAIN_VIEWS_SQL),
     (L.scan_materialized_view, L.SCAN_MATERIALIZED_VIEW_SQL),
     (L.merge_view_increment, L.MERGE_VIEW_INCREMENT_SQL),
+    (L.landed_horizon_counts, L.LANDED_HORIZON_COUNTS_SQL),
 ]
 
 
