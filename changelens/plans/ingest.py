@@ -176,14 +176,22 @@ def event_quota(events: DataFrame, n: int = 1000) -> DataFrame:
 
 
 def produce_event_quota(spark: SparkSession, tables_dir: str, n: int = 1000, out_dir: str | None = None) -> DataFrame:
-    """The producer's bounded run: a quota of events published to the keyed log in order."""
+    """The producer's bounded run: a quota of events published to the keyed log in order.
+
+    Payloads are normalized lazily and only the chosen rows (at most n) are
+    written, first as a small table, then as keyed records in publish order:
+    creations first, each feed in frame id order.
+    """
     out = out_dir or run_dir(spark, "produce_event_quota")
-    events = ingest(read_feed_payloads(spark, tables_dir), _languages(spark, tables_dir), f"{out}/ingest")
-    chosen = event_quota(events, n).withColumn(
-        "publish_seq", F.when(F.col("feed") == "create", F.lit(0)).otherwise(F.lit(1)) * F.lit(1 << 40) + F.col("frame_id")
+    events = N.normalize_payloads(read_feed_payloads(spark, tables_dir), _languages(spark, tables_dir))
+    feed_rank = F.when(F.col("feed") == "create", F.lit(0)).otherwise(F.lit(1))
+    chosen = event_quota(events.select(*EVENT_COLUMNS), n).withColumn(
+        "publish_seq", feed_rank * F.lit(1 << 40) + F.col("frame_id")
     )
-    write_keyed_records(encode_events(chosen, keep=("publish_seq", "feed", "frame_id")), f"{out}/log", order_by=("publish_seq",))
-    return event_quota(events, n).select(*EVENT_COLUMNS)
+    chosen.write.parquet(f"{out}/chosen")
+    stored = spark.read.parquet(f"{out}/chosen")
+    write_keyed_records(encode_events(stored, keep=("publish_seq", "feed", "frame_id")), f"{out}/log", order_by=("publish_seq",))
+    return stored.select(*EVENT_COLUMNS)
 
 
 # --- reference SQL (DuckDB) ---------------------------------------------------

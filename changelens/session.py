@@ -8,12 +8,15 @@ from pyspark.sql import SparkSession
 
 # Settings every job here is written for: UTC so calendar dates and rendered
 # instants do not depend on the machine, AQE for runtime re-planning and skew
-# splitting, and no web UI.
+# splitting, RocksDB for streaming state that outgrows memory (leaderboard
+# tallies keep every name), and no web UI.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
