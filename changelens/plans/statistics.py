@@ -18,7 +18,6 @@ from changelens.plans.common import REPORT_CLOCK, SQL_CLOCK, SQL_HORIZONS, SQL_I
 from changelens.schema import COUNT_METRICS, DIMENSION_SCOPES, TIME_SCOPES, TOP_K
 from changelens.sources.tables import read_events
 
-_METRIC_OF_TYPE = {"edit": "edits", "new": "news"}
 _METRIC_SQL = {
     "edits": "event_type = 'edit'",
     "news": "event_type = 'new'",

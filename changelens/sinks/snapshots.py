@@ -109,3 +109,12 @@ def scan_view(spark: SparkSession, root: str, metric: str = "top_users", scope:
     if path is None:
         raise FileNotFoundError(f"no complete snapshot below {root}")
     return read_snapshot(spark, path).where((F.col("metric") == metric) & (F.col("scope") == scope))
+
+
+def remove_own_snapshot(spark: SparkSession, attempt_path: str) -> None:
+    """Delete one snapshot attempt folder. Only call it for folders the caller wrote itself."""
+    fs, hpath = _fs(spark, attempt_path)
+    fs.delete(hpath, True)
+    parent = hpath.getParent()
+    if fs.exists(parent) and len(fs.listStatus(parent)) == 0:
+        fs.delete(parent, False)

@@ -34,12 +34,20 @@ KEYS = ["scope", "metric", "group_key", "name"]
 
 
 class SnapshotPublisher:
-    """``foreachBatch`` function merging changed tallies into the previous snapshot."""
+    """``foreachBatch`` function merging changed tallies into the previous snapshot.
 
-    def __init__(self, root: str, horizons: Sequence[str] = (), k: int = TOP_K):
+    ``retain`` bounds storage on a long-running stream: once more than that
+    many snapshots written by this publisher exist, the oldest of *its own*
+    snapshots is removed (snapshots from earlier runs are never touched).
+    Readers always have the newest ``retain`` snapshots to read.
+    """
+
+    def __init__(self, root: str, horizons: Sequence[str] = (), k: int = TOP_K, retain: int | None = 8):
         self.root = root
         self.horizons = tuple(horizons)
         self.k = k
+        self.retain = retain
+        self._written: list[str] = []
 
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
@@ -52,7 +60,9 @@ class SnapshotPublisher:
         else:
             kept = views.rows_from_views(snapshots.read_snapshot(spark, previous))
             candidates = kept.join(updated.select(*KEYS), KEYS, "left_anti").unionByName(updated)
-        snapshots.write_snapshot(views.rank_rows(candidates, self.k), self.root, batch_id)
+        self._written.append(snapshots.write_snapshot(views.rank_rows(candidates, self.k), self.root, batch_id))
+        while self.retain is not None and len(self._written) > self.retain:
+            snapshots.remove_own_snapshot(spark, self._written.pop(0))
 
 
 def start_view_stream(
@@ -66,6 +76,7 @@ def start_view_stream(
     order_col: str | Column = "arrival_seq",
     k: int = TOP_K,
     trigger: dict | None = None,
+    retain: int | None = 8,
 ) -> StreamingQuery:
     """Start a stream keeping the requested views; returns the running query.
 
@@ -76,7 +87,7 @@ def start_view_stream(
     tallies = views.tally_views(events, families, metrics, clock, used_horizons, order_col)
     writer = (
         tallies.writeStream.outputMode("update")
-        .foreachBatch(SnapshotPublisher(snapshot_root, used_horizons, k))
+        .foreachBatch(SnapshotPublisher(snapshot_root, used_horizons, k, retain))
         .option("checkpointLocation", checkpoint)
     )
     return writer.trigger(**(trigger or {"availableNow": True})).start()

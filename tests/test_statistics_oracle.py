@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from changelens.plans import reports, statistics as S
-from support import assert_matches_sql, duckdb_rows, spark_rows
+from support import assert_matches_sql, spark_rows
 
 CASES = [
     (S.count_by_key, S.COUNT_BY_KEY_SQL),
@@ -103,4 +103,19 @@ def test_report_snapshot_renders_every_route(spark, sf001):
     rendered = reports.publish_report_snapshot(spark, sf001)
     routes = {r["route"] for r in rendered.select("route").distinct().collect()}
     assert len(routes) == 35
-    assert duckdb_rows("SELECT 1", sf001) == [(1,)]
+
+
+def test_report_bodies_agree_with_the_reports(spark, sf01):
+    import json
+
+    bodies = reports.publish_report_snapshot(spark, sf01)
+    counts = {r["group_key"]: json.loads(r["entry"]) for r in bodies.where("route = 'count/edit/lang'").collect()}
+    expected = {r["group_key"]: (r["event_count"], r["pct"]) for r in reports.report_count(spark, sf01).collect()}
+    assert set(counts) == set(expected)
+    for key, (n, pct) in expected.items():
+        assert counts[key][0] == n and abs(counts[key][1] - pct) < 1e-9
+    users = {r["group_key"]: json.loads(r["entry"]) for r in bodies.where("route = 'mostActiveUsers/lang'").collect()}
+    top = {}
+    for r in reports.report_top_users(spark, sf01).orderBy("rank").collect():
+        top.setdefault(r["group_key"], []).append({"name": r["name"], "counter": r["counter"], "is_bot": r["is_bot"]})
+    assert users == top

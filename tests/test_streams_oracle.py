@@ -44,11 +44,11 @@ def _split_events(spark, source_dir, folder, parts, order):
         os.link(f"{folder}/tmp{i}/{name}", f"{folder}/wiki_events-{i:04d}.parquet")
 
 
-def _many_batch_views(spark, folder, out, families, metrics, clock=None):
+def _many_batch_views(spark, folder, out, families, metrics, clock=None, retain=8):
     from changelens.streaming import sources as SS, views as SV
 
     stream = SS.table_stream(spark, folder, "wiki_events", max_files_per_trigger=1, pattern="wiki_events-*.parquet")
-    query = SV.start_view_stream(stream, families, f"{out}/views", f"{out}/ck", metrics, clock)
+    query = SV.start_view_stream(stream, families, f"{out}/views", f"{out}/ck", metrics, clock, retain=retain)
     SV.run_to_end(query)
     return SV.latest_views(spark, f"{out}/views")
 
@@ -67,6 +67,15 @@ def test_many_micro_batches_equal_batch(spark, odd, scratch, order):
     assert len(snapshots_written) == 6
 
 
+def test_retention_keeps_only_the_newest_own_snapshots(spark, odd, scratch):
+    folder = f"{scratch}/in"
+    os.makedirs(folder)
+    _split_events(spark, odd, folder, 5, "arrival_seq")
+    _many_batch_views(spark, folder, f"{scratch}/out", ["lang"], ["edits"], retain=2)
+    kept = sorted(d for d in os.listdir(f"{scratch}/out/views") if d.startswith("snapshot="))
+    assert kept == ["snapshot=000000000003", "snapshot=000000000004"]
+
+
 def test_restart_resumes_without_loss_or_repeats(spark, odd, scratch):
     from changelens.plans import statistics as S
 
