@@ -104,9 +104,22 @@ def parse_payloads(payloads: DataFrame, payload_col: str = "payload") -> DataFra
     return checked.withColumn("valid", F.col("reason").isNull())
 
 
+# Fields read only when the JSON value is an integer literal: text such as
+# "3" or a fraction such as 3.5 gives null instead of being converted.
+STRICT_INTEGER_FIELDS = ("page_namespace", "namespace")
+INTEGER_VARIANT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+
+
+def _field(name: str, path: str, sql_type: str) -> Column:
+    value = F.try_variant_get(F.col("_v"), path, sql_type)
+    if name in STRICT_INTEGER_FIELDS:
+        value = F.when(F.schema_of_variant(_variant_at(path)).isin(*INTEGER_VARIANT_TYPES), value)
+    return value.alias(name)
+
+
 def payload_fields(parsed: DataFrame) -> DataFrame:
     """Read the fixed payload schema from the parsed variant; drops ``_v``."""
-    fields = [F.try_variant_get(F.col("_v"), path, sql_type).alias(name) for name, path, sql_type in PAYLOAD_FIELDS]
+    fields = [_field(name, path, sql_type) for name, path, sql_type in PAYLOAD_FIELDS]
     has_revert = has_key("$.rev_is_revert").alias("has_rev_is_revert")
     return parsed.select(*[c for c in parsed.columns if c != "_v"], *fields, has_revert)
 

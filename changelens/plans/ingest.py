@@ -312,7 +312,9 @@ GROUP BY u.host, fm.language, sd.language
 NAMESPACE_LABELS_SQL = f"""
 WITH v AS (SELECT * FROM ({CHECKED_SQL}) WHERE reason IS NULL),
 n AS (SELECT feed, frame_id,
-             TRY_CAST(json_extract(payload, CASE WHEN route = 'create' THEN '$.page_namespace' ELSE '$.namespace' END) AS INTEGER) AS namespace
+             CASE WHEN json_type(payload, CASE WHEN route = 'create' THEN '$.page_namespace' ELSE '$.namespace' END) IN ('BIGINT', 'UBIGINT')
+                  THEN TRY_CAST(json_extract(payload, CASE WHEN route = 'create' THEN '$.page_namespace' ELSE '$.namespace' END) AS INTEGER)
+             END AS namespace
       FROM v)
 SELECT n.feed, n.frame_id, n.namespace, s.label FROM n LEFT JOIN namespaces s ON s.namespace = n.namespace
 """

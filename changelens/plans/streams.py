@@ -123,6 +123,35 @@ def all_views_stream(spark: SparkSession, folder: str, out_dir: str, max_files_p
                       clock=F.col("log_time"), order_col=arrival_order())
 
 
+def stream_landed_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The keyed log landed continuously into a table partitioned by UTC event date.
+
+    Two appends share the subscription's input: decoded events go to the
+    date-partitioned table, undecodable records to a rejects table. Each is
+    a file sink with its own checkpoint, so every record lands exactly once
+    across restarts, and readers of the table root see committed files only.
+    """
+    from changelens.functions.time import utc_date
+
+    out = out_dir or run_dir(spark, "stream_landed_events")
+    decoded = decode_values(SS.event_log_stream(spark, tables_dir, SS.START_EARLIEST))
+    events = decoded.where(F.col("_reason").isNull()).drop("_reason").withColumn("event_date", utc_date(F.col("ts")))
+    rejects = decoded.where(F.col("_reason").isNotNull()).select(
+        "log_partition", "log_offset", F.col("_reason").alias("reason")
+    )
+    queries = [
+        events.writeStream.format("parquet").partitionBy("event_date").option("path", f"{out}/events")
+        .option("checkpointLocation", f"{out}/checkpoint-events").trigger(availableNow=True).start(),
+        rejects.writeStream.format("parquet").option("path", f"{out}/rejects")
+        .option("checkpointLocation", f"{out}/checkpoint-rejects").trigger(availableNow=True).start(),
+    ]
+    for query in queries:
+        SV.run_to_end(query)
+    from changelens.plans.log import LANDED_EVENTS
+
+    return spark.read.schema(LANDED_EVENTS).parquet(f"{out}/events")
+
+
 def stream_all_views(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """One subscription to the keyed log keeping all thirty views as a queryable snapshot."""
     return all_views_stream(spark, tables_dir, out_dir or run_dir(spark, "stream_all_views"))
@@ -159,6 +188,7 @@ GROUP BY h.horizon, m.metric, e.record_key
         "stream_running_top_k": tops,
         "stream_admission_counts": admission,
         "stream_all_views": views_sql(log_events, clock="e.log_time"),
+        "stream_landed_events": f"SELECT *, CAST(timezone('UTC', ts) AS DATE) AS event_date FROM ({DECODE_EVENTS_SQL})",
     }
 
 
@@ -170,3 +200,4 @@ STREAM_LATE_EVENTS_SQL = _FINAL["stream_late_events"]
 STREAM_RUNNING_TOP_K_SQL = _FINAL["stream_running_top_k"]
 STREAM_ADMISSION_COUNTS_SQL = _FINAL["stream_admission_counts"]
 STREAM_ALL_VIEWS_SQL = _FINAL["stream_all_views"]
+STREAM_LANDED_EVENTS_SQL = _FINAL["stream_landed_events"]

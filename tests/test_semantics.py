@@ -272,3 +272,17 @@ def test_parse_event_time_accepts_only_iso_instants(spark):
     assert ms[0] == 1772326326000 and ms[1] == 1772326320000 and ms[2] == 1772319126123
     assert ms[3:9] == [None] * 6
     assert ms[9] == -1
+
+
+def test_namespace_numbers_must_be_integers(spark):
+    from changelens.operators.normalize import label_namespaces, payload_fields
+
+    base = '"$schema": "/wiki/recentchange/1.0.0", "meta": {"uri": "https://en.x.example/", "dt": "d"}, "id": 1, "title": "A", "user": "u", "bot": false'
+    payloads = [("change", i, "{" + base + f', "namespace": {v}' + "}") for i, v in enumerate(["0", "3.5", '"3"', "null", "99", "-1"])]
+    payloads.append(("change", 6, "{" + base + "}"))
+    df = spark.createDataFrame(payloads, "feed string, frame_id long, payload string")
+    labels = spark.createDataFrame([(0, "Article"), (3, "User talk"), (-1, "Special")], schema.NAMESPACES)
+    got = {r["frame_id"]: (r["namespace_number"], r["label"])
+           for r in label_namespaces(payload_fields(parse_payloads(df)), labels).collect()}
+    assert got == {0: (0, "Article"), 1: (None, None), 2: (None, None), 3: (None, None), 4: (99, None),
+                   5: (-1, "Special"), 6: (None, None)}

@@ -20,6 +20,7 @@ CASES = [
     (ST.stream_running_top_k, ST.STREAM_RUNNING_TOP_K_SQL),
     (ST.stream_admission_counts, ST.STREAM_ADMISSION_COUNTS_SQL),
     (ST.stream_all_views, ST.STREAM_ALL_VIEWS_SQL),
+    (ST.stream_landed_events, ST.STREAM_LANDED_EVENTS_SQL),
 ]
 
 
