@@ -169,7 +169,7 @@ def tally_views(
     if not with_bots:
         order = F.lit(None).cast("long")
     prepared = source.select(
-        *[F.col(c) for c in {FAMILY_KEYS[f] for f in families if FAMILY_KEYS[f]}],
+        *[F.col(c) for c in dict.fromkeys(FAMILY_KEYS[f] for f in families if FAMILY_KEYS[f])],
         *[metric_predicate(m).alias(f"_is_{m}") for m in metrics if m in COUNT_METRICS],
         *[F.col(TOP_NAME_COLUMNS[m]).alias(f"_name_{m}") for m in metrics if m in TOP_METRICS],
         is_bot_flag().alias("_bot"),

@@ -205,24 +205,30 @@ def dimension_tallies(events: DataFrame) -> DataFrame:
 class ViewStore:
     """Stored tallies of the lang and user-type views plus the log positions merged into them.
 
-    Each merge writes a new generation of tallies and appends the merged
-    positions to a ledger; readers use the newest complete generation.
+    Each merge writes one generation folder holding the increment it merged
+    (its rows carry their log positions) and the merged tallies, then a
+    commit marker. Readers and the positions ledger only see committed
+    generations, so a merge that fails half-way is simply redone: nothing is
+    counted twice and nothing is lost.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _generation_root(self) -> str:
-        return f"{self.root}/tallies"
+    def _generations(self) -> list[str]:
+        return snapshots.committed_folders(self.spark, f"{self.root}/generations")
 
     def latest(self) -> DataFrame | None:
-        path = snapshots.latest_snapshot(self.spark, self._generation_root())
-        return None if path is None else self.spark.read.parquet(path)
+        generations = self._generations()
+        return None if not generations else self.spark.read.parquet(f"{generations[-1]}/tallies")
 
     def merged_positions(self) -> DataFrame | None:
-        ledger = f"{self.root}/positions"
-        return self.spark.read.parquet(ledger) if snapshots.path_exists(self.spark, ledger) else None
+        generations = self._generations()
+        if not generations:
+            return None
+        increments = [f"{g}/increment" for g in generations]
+        return self.spark.read.parquet(*increments).select("log_partition", "log_offset")
 
     def merge(self, events: DataFrame) -> DataFrame:
         """Upsert decoded events not merged before; returns the new tallies."""
@@ -230,18 +236,14 @@ class ViewStore:
         fresh = events
         if seen is not None:
             fresh = fresh.join(seen, ["log_partition", "log_offset"], "left_anti")
-        staging = f"{self.root}/increments/{uuid.uuid4().hex}"
-        fresh.write.parquet(staging)
-        fresh = self.spark.read.parquet(staging)
-        increment = dimension_tallies(fresh)
+        generation = f"{self.root}/generations/{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        fresh.write.parquet(f"{generation}/increment")
+        increment = dimension_tallies(self.spark.read.parquet(f"{generation}/increment"))
         stored = self.latest()
         tallies = increment if stored is None else views.merge_tallies(stored, increment)
-        generation = snapshots.snapshot_ids(self.spark, self._generation_root())
-        next_id = (generation[-1] + 1) if generation else 0
-        path = f"{snapshots.snapshot_path(self._generation_root(), next_id)}/attempt-{uuid.uuid4().hex}"
-        tallies.write.parquet(path)
-        fresh.select("log_partition", "log_offset").write.mode("append").parquet(f"{self.root}/positions")
-        return self.spark.read.parquet(path)
+        tallies.write.parquet(f"{generation}/tallies")
+        snapshots.mark_committed(self.spark, generation)
+        return self.spark.read.parquet(f"{generation}/tallies")
 
     def views(self, k: int = schema.TOP_K) -> DataFrame:
         stored = self.latest()

@@ -118,3 +118,24 @@ def remove_own_snapshot(spark: SparkSession, attempt_path: str) -> None:
     parent = hpath.getParent()
     if fs.exists(parent) and len(fs.listStatus(parent)) == 0:
         fs.delete(parent, False)
+
+
+COMMIT_MARKER = "_COMMITTED"
+
+
+def mark_committed(spark: SparkSession, folder: str) -> None:
+    """Write the marker that makes a multi-part folder visible to readers; call it last."""
+    fs, hpath = _fs(spark, f"{folder.rstrip('/')}/{COMMIT_MARKER}")
+    fs.create(hpath, False).close()
+
+
+def committed_folders(spark: SparkSession, root: str) -> list[str]:
+    """Subfolders of ``root`` carrying the commit marker, in name order."""
+    fs, hpath = _fs(spark, root)
+    if not fs.exists(hpath):
+        return []
+    folders = sorted(
+        (status.getPath() for status in fs.listStatus(hpath) if status.isDirectory()),
+        key=lambda path: path.getName(),
+    )
+    return [path.toString() for path in folders if fs.exists(path.suffix(f"/{COMMIT_MARKER}"))]

@@ -82,3 +82,21 @@ def test_snapshot_scan_rejects_unknown_names(spark, sf001):
         L.scan_materialized_view(spark, sf001, metric="top_editors")
     with pytest.raises(ValueError):
         L.scan_materialized_view(spark, sf001, scope="day")
+
+
+def test_uncommitted_generation_is_ignored(spark, odd, scratch):
+    from changelens.sources.keyed_log import read_event_log
+
+    events = L.decode_log(read_event_log(spark, odd), f"{scratch}/work")
+    store = L.ViewStore(spark, f"{scratch}/store")
+    store.merge(events.where("log_time < TIMESTAMP '2026-03-25 00:00:00'"))
+    before = sorted(map(tuple, store.views().collect()), key=str)
+    # A merge that died after writing its increment but before committing.
+    events.where("log_time >= TIMESTAMP '2026-03-25 00:00:00'").write.parquet(
+        f"{scratch}/store/generations/999999999999999-crashed/increment"
+    )
+    assert sorted(map(tuple, store.views().collect()), key=str) == before
+    store.merge(events.where("log_time >= TIMESTAMP '2026-03-25 00:00:00'"))
+    full = L.ViewStore(spark, f"{scratch}/full")
+    full.merge(events)
+    assert sorted(map(tuple, store.views().collect()), key=str) == sorted(map(tuple, full.views().collect()), key=str)
