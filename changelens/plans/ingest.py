@@ -194,7 +194,7 @@ def produce_event_quota(spark: SparkSession, tables_dir: str, n: int = 1000, out
     return stored.select(*EVENT_COLUMNS)
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------
+# --- the same answers in DuckDB SQL ---------------------------------------------
 
 # Message payloads of both feeds, parsed from the frame text with list functions.
 PAYLOADS_SQL = r"""

@@ -268,7 +268,7 @@ def merge_view_increment(spark: SparkSession, tables_dir: str, cut: Clock = MERG
     return store.views()
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------
+# --- the same answers in DuckDB SQL ---------------------------------------------
 
 # ISO-8601 event time text to an instant; hour 24 and other impossible values give null.
 _TS_SQL = (

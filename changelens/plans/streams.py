@@ -157,7 +157,7 @@ def stream_all_views(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return all_views_stream(spark, tables_dir, out_dir or run_dir(spark, "stream_all_views"))
 
 
-# --- reference SQL (DuckDB): the streams' final results, stated as batch queries ---
+# --- the same answers in DuckDB SQL: the streams' final results, stated as batch queries ---
 
 
 def _final_sql():
