@@ -206,8 +206,8 @@ class ViewStore:
     """Stored tallies of the lang and user-type views plus the log positions merged into them.
 
     Each merge writes one generation folder holding the increment it merged
-    (its rows carry their log positions) and the merged tallies, then a
-    commit marker. Readers and the positions ledger only see committed
+    (its rows carry their log positions, stored sorted) and the merged
+    tallies, then a commit marker. Readers and the positions ledger only see committed
     generations, so a merge that fails half-way is simply redone: nothing is
     counted twice and nothing is lost.
     """
@@ -223,21 +223,41 @@ class ViewStore:
         generations = self._generations()
         return None if not generations else self.spark.read.parquet(f"{generations[-1]}/tallies")
 
-    def merged_positions(self) -> DataFrame | None:
+    def merged_positions(self, within: DataFrame | None = None) -> DataFrame | None:
+        """Positions merged so far; with ``within``, only those inside its offset range per log partition.
+
+        Increments are stored sorted by position, so the range predicate,
+        built from one row per log partition, lets Parquet skip every row
+        group outside it and the ledger is never read whole.
+        """
         generations = self._generations()
         if not generations:
             return None
-        increments = [f"{g}/increment" for g in generations]
-        return self.spark.read.parquet(*increments).select("log_partition", "log_offset")
+        ledger = self.spark.read.parquet(*[f"{g}/increment" for g in generations]).select("log_partition", "log_offset")
+        if within is None:
+            return ledger
+        ranges = within.groupBy("log_partition").agg(F.min("log_offset").alias("lo"), F.max("log_offset").alias("hi"))
+        bounds = ranges.collect()
+        if not bounds:
+            return ledger.limit(0)
+        predicate = None
+        for row in bounds:
+            part = (F.col("log_partition") == row["log_partition"]) & F.col("log_offset").between(row["lo"], row["hi"])
+            predicate = part if predicate is None else predicate | part
+        return ledger.where(predicate)
 
     def merge(self, events: DataFrame) -> DataFrame:
-        """Upsert decoded events not merged before; returns the new tallies."""
-        seen = self.merged_positions()
+        """Upsert decoded events not merged before; returns the new tallies.
+
+        ``events`` is read twice (its offset ranges, then the rows), so pass
+        a stored table such as the output of ``decode_log``.
+        """
+        generation = f"{self.root}/generations/{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
         fresh = events
+        seen = self.merged_positions(within=events)
         if seen is not None:
             fresh = fresh.join(seen, ["log_partition", "log_offset"], "left_anti")
-        generation = f"{self.root}/generations/{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-        fresh.write.parquet(f"{generation}/increment")
+        fresh.sortWithinPartitions("log_partition", "log_offset").write.parquet(f"{generation}/increment")
         increment = dimension_tallies(self.spark.read.parquet(f"{generation}/increment"))
         stored = self.latest()
         tallies = increment if stored is None else views.merge_tallies(stored, increment)
