@@ -101,3 +101,77 @@ def test_restart_resumes_without_loss_or_repeats(spark, odd, scratch):
 def test_latest_start_skips_existing_records(spark, odd, scratch):
     rows = ST.source_event_stream(spark, odd, start="latest", out_dir=scratch)
     assert rows.count() == 0
+
+
+def _split_table(spark, source_dir, name, folder, parts, first, prefix=None):
+    """Copy ``name`` into ``parts`` files by row number of ``first``; returns their names in order."""
+    table = spark.read.schema(schema.TABLES[name]).parquet(os.path.join(source_dir, f"{name}.parquet"))
+    staged = table.withColumn("_part", F.ntile(parts).over(Window.orderBy(*first)))
+    names = []
+    for part in range(1, parts + 1):
+        out = f"{folder}/_tmp_{name}_{part}"
+        staged.where(F.col("_part") == part).drop("_part").coalesce(1).write.parquet(out)
+        (file,) = [f for f in os.listdir(out) if f.endswith(".parquet")]
+        target = f"{prefix or name}-{part:04d}.parquet"
+        os.link(f"{out}/{file}", f"{folder}/{target}")
+        names.append(target)
+    return names
+
+
+def test_normalize_stream_resumes_without_loss_or_repeats(spark, odd, scratch):
+    from changelens.plans import ingest
+    from changelens.sources.sse import sse_payloads
+    from changelens.sources.tables import read_table
+    from changelens.streaming import normalize as SN
+    from changelens.streaming import sources as SS
+
+    staged, folder = f"{scratch}/staged", f"{scratch}/in"
+    os.makedirs(staged)
+    os.makedirs(folder)
+    creates = _split_table(spark, odd, "create_frames", staged, 2, ["frame_id"])
+    changes = _split_table(spark, odd, "change_frames", staged, 2, ["frame_id"])
+    languages = read_table(spark, odd, "languages")
+
+    def run():
+        streams = [
+            sse_payloads(SS.table_stream(spark, folder, "create_frames", 1, "create_frames-*.parquet"), "create"),
+            sse_payloads(SS.table_stream(spark, folder, "change_frames", 1, "change_frames-*.parquet"), "change"),
+        ]
+        query = SN.start_normalize_stream(streams[0].unionByName(streams[1]), languages, f"{scratch}/log", f"{scratch}/ck")
+        query.awaitTermination()
+
+    for name in (creates[0], changes[0]):
+        os.link(f"{staged}/{name}", f"{folder}/{name}")
+    run()
+    for name in (creates[1], changes[1]):
+        os.link(f"{staged}/{name}", f"{folder}/{name}")
+    run()
+    run()
+    got = SN.normalized_events(spark, f"{scratch}/log")
+    assert got.count() == got.select("feed", "frame_id").distinct().count()
+    assert_matches_sql(got, ingest.INGEST_FEEDS_SQL, odd, "stream_normalize restart")
+
+
+def test_log_subscription_resumes_without_loss_or_repeats(spark, odd, scratch):
+    from changelens.streaming import sources as SS
+    from changelens.streaming import views as SV
+
+    staged, folder = f"{scratch}/staged", f"{scratch}/in"
+    os.makedirs(staged)
+    os.makedirs(folder)
+    names = _split_table(spark, odd, "event_log", staged, 3, ["log_time", "log_partition", "log_offset"])
+
+    def run():
+        stream = SS.event_log_stream(spark, folder, pattern="event_log-*.parquet", max_files_per_trigger=1)
+        query = (
+            stream.writeStream.format("parquet").option("path", f"{scratch}/records")
+            .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start()
+        )
+        SV.run_to_end(query)
+
+    for i, name in enumerate(names):
+        os.link(f"{staged}/{name}", f"{folder}/{name}")
+        run()
+    run()
+    got = spark.read.schema(schema.EVENT_LOG).parquet(f"{scratch}/records")
+    assert_matches_sql(got, "SELECT * FROM event_log", odd, "log subscription restart")
