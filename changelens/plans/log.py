@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changelens import schema
-from changelens.functions.time import Clock, epoch_millis, utc_date
+from changelens.functions.time import Clock, clock_column, epoch_millis, utc_date
 from changelens.operators import views
 from changelens.plans.common import REPORT_CLOCK
+from changelens.plans.statistics import views_sql
 from changelens.session import run_dir
 from changelens.sinks import snapshots
 from changelens.sinks.keyed_log import encode_events, write_keyed_records
@@ -277,8 +278,6 @@ MERGE_CUT = "2026-03-25T00:00:00Z"
 
 def merge_view_increment(spark: SparkSession, tables_dir: str, cut: Clock = MERGE_CUT, out_dir: str | None = None) -> DataFrame:
     """Build the lang and user-type views from the log before ``cut``, then upsert the rest."""
-    from changelens.functions.time import clock_column
-
     out = out_dir or run_dir(spark, "merge_view_increment")
     events = decode_log(K.read_event_log(spark, tables_dir), f"{out}/work")
     store = ViewStore(spark, f"{out}/store")
@@ -341,13 +340,7 @@ _LOG_EVENTS_SQL = f"""
 """
 
 
-def _maintain_views_sql() -> str:
-    from changelens.plans.statistics import views_sql
-
-    return views_sql(_LOG_EVENTS_SQL)
-
-
-MAINTAIN_VIEWS_SQL = _maintain_views_sql()
+MAINTAIN_VIEWS_SQL = views_sql(_LOG_EVENTS_SQL)
 
 SCAN_MATERIALIZED_VIEW_SQL = f"SELECT * FROM ({MAINTAIN_VIEWS_SQL}) WHERE metric = 'top_users' AND scope = 'lang'"
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelens.functions.time import Clock
+from changelens.functions.time import Clock, age_micros, horizon_flags
 from changelens.operators import activity, filters, views
 from changelens.operators.fallback import event_time_fallback
 from changelens.plans.common import REPORT_CLOCK, SQL_CLOCK, SQL_HORIZONS, SQL_IS_BOT
@@ -284,8 +284,6 @@ FROM wiki_events
 
 def event_age(spark: SparkSession, tables_dir: str, as_of: Clock = REPORT_CLOCK) -> DataFrame:
     """Signed age at the clock in microseconds, with one recency flag per horizon."""
-    from changelens.functions.time import age_micros, horizon_flags
-
     events = read_events(spark, tables_dir)
     flags = horizon_flags(F.col("ts"), as_of)
     return events.select(

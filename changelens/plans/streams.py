@@ -13,7 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelens import schema
-from changelens.plans.log import arrival_order
+from changelens.functions.time import utc_date
+from changelens.plans.common import SQL_HORIZONS
+from changelens.plans.ingest import INGEST_FEEDS_SQL
+from changelens.plans.log import DECODE_EVENTS_SQL, LANDED_EVENTS, arrival_order
+from changelens.plans.statistics import ALL_COUNT_VIEWS_SQL, views_sql
 from changelens.session import run_dir
 from changelens.sources.keyed_log import decode_values
 from changelens.sources.tables import read_table
@@ -131,8 +135,6 @@ def stream_landed_events(spark: SparkSession, tables_dir: str, out_dir: str | No
     a file sink with its own checkpoint, so every record lands exactly once
     across restarts, and readers of the table root see committed files only.
     """
-    from changelens.functions.time import utc_date
-
     out = out_dir or run_dir(spark, "stream_landed_events")
     decoded = decode_values(SS.event_log_stream(spark, tables_dir, SS.START_EARLIEST))
     events = decoded.where(F.col("_reason").isNull()).drop("_reason").withColumn("event_date", utc_date(F.col("ts")))
@@ -147,8 +149,6 @@ def stream_landed_events(spark: SparkSession, tables_dir: str, out_dir: str | No
     ]
     for query in queries:
         SV.run_to_end(query)
-    from changelens.plans.log import LANDED_EVENTS
-
     return spark.read.schema(LANDED_EVENTS).parquet(f"{out}/events")
 
 
@@ -160,14 +160,20 @@ def stream_all_views(spark: SparkSession, tables_dir: str, out_dir: str | None =
 # --- the same answers in DuckDB SQL: the streams' final results, stated as batch queries ---
 
 
-def _final_sql():
-    from changelens.plans.ingest import INGEST_FEEDS_SQL
-    from changelens.plans.log import DECODE_EVENTS_SQL
-    from changelens.plans.statistics import ALL_COUNT_VIEWS_SQL, SQL_HORIZONS, views_sql
+SOURCE_EVENT_STREAM_SQL = "SELECT * FROM event_log"
+
+STREAM_NORMALIZE_SQL = INGEST_FEEDS_SQL
+
+STREAM_RUNNING_COUNTS_SQL = f"SELECT * FROM ({ALL_COUNT_VIEWS_SQL}) WHERE scope IN ('lang', 'user-type')"
+
+# Arrival order does not change the counts, so late events give the same answer.
+STREAM_LATE_EVENTS_SQL = STREAM_RUNNING_COUNTS_SQL
 
-    counts = f"SELECT * FROM ({ALL_COUNT_VIEWS_SQL}) WHERE scope IN ('lang', 'user-type')"
-    tops = f"SELECT * FROM ({views_sql('wiki_events')}) WHERE scope IN ('lang', 'user-type') AND metric LIKE 'top_%'"
-    admission = f"""
+STREAM_RUNNING_TOP_K_SQL = (
+    f"SELECT * FROM ({views_sql('wiki_events')}) WHERE scope IN ('lang', 'user-type') AND metric LIKE 'top_%'"
+)
+
+STREAM_ADMISSION_COUNTS_SQL = f"""
 SELECT h.horizon, m.metric, e.record_key AS group_key, count(*) AS event_count
 FROM wiki_events e JOIN {SQL_HORIZONS} ON e.ts >= e.ingest_ts - to_seconds(h.seconds)
 JOIN (VALUES ('edits'), ('news'), ('reverts')) AS m(metric)
@@ -176,28 +182,12 @@ JOIN (VALUES ('edits'), ('news'), ('reverts')) AS m(metric)
 WHERE e.record_key IS NOT NULL
 GROUP BY h.horizon, m.metric, e.record_key
 """
-    log_events = f"""
+
+_LOG_EVENTS_SQL = f"""
 (SELECT *, row_number() OVER (ORDER BY log_time, log_partition, log_offset) AS arrival_seq
  FROM ({DECODE_EVENTS_SQL}))
 """
-    return {
-        "source_event_stream": "SELECT * FROM event_log",
-        "stream_normalize": INGEST_FEEDS_SQL,
-        "stream_running_counts": counts,
-        "stream_late_events": counts,
-        "stream_running_top_k": tops,
-        "stream_admission_counts": admission,
-        "stream_all_views": views_sql(log_events, clock="e.log_time"),
-        "stream_landed_events": f"SELECT *, CAST(timezone('UTC', ts) AS DATE) AS event_date FROM ({DECODE_EVENTS_SQL})",
-    }
-
-
-_FINAL = _final_sql()
-SOURCE_EVENT_STREAM_SQL = _FINAL["source_event_stream"]
-STREAM_NORMALIZE_SQL = _FINAL["stream_normalize"]
-STREAM_RUNNING_COUNTS_SQL = _FINAL["stream_running_counts"]
-STREAM_LATE_EVENTS_SQL = _FINAL["stream_late_events"]
-STREAM_RUNNING_TOP_K_SQL = _FINAL["stream_running_top_k"]
-STREAM_ADMISSION_COUNTS_SQL = _FINAL["stream_admission_counts"]
-STREAM_ALL_VIEWS_SQL = _FINAL["stream_all_views"]
-STREAM_LANDED_EVENTS_SQL = _FINAL["stream_landed_events"]
+
+STREAM_ALL_VIEWS_SQL = views_sql(_LOG_EVENTS_SQL, clock="e.log_time")
+
+STREAM_LANDED_EVENTS_SQL = f"SELECT *, CAST(timezone('UTC', ts) AS DATE) AS event_date FROM ({DECODE_EVENTS_SQL})"

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from changelens.functions.time import Clock
 from changelens.operators import views
-from changelens.schema import METRICS, TIME_SCOPES, TOP_K
+from changelens.schema import METRICS, TIME_SCOPES, TOP_K, VIEW_ROWS
 from changelens.sinks import snapshots
 
 KEYS = ["scope", "metric", "group_key", "name"]
@@ -102,8 +102,6 @@ def run_to_end(query: StreamingQuery) -> None:
 
 def latest_views(spark, snapshot_root: str) -> DataFrame:
     """The newest complete snapshot's view rows (no rows if none exists yet)."""
-    from changelens.schema import VIEW_ROWS
-
     path = snapshots.latest_snapshot(spark, snapshot_root)
     if path is None:
         return spark.createDataFrame([], VIEW_ROWS)
