@@ -286,3 +286,40 @@ def test_namespace_numbers_must_be_integers(spark):
            for r in label_namespaces(payload_fields(parse_payloads(df)), labels).collect()}
     assert got == {0: (0, "Article"), 1: (None, None), 2: (None, None), 3: (None, None), 4: (99, None),
                    5: (-1, "Special"), 6: (None, None)}
+
+
+def test_a_hot_user_holding_a_third_of_all_rows(spark):
+    # Made-up rows: one bot account writes a third of all events, across every
+    # language and page, and its author kind flips on its last event.
+    langs = ["English", "German", "French"]
+    rows = []
+    for i in range(3000):
+        hot = i % 3 == 0
+        rows.append(event(
+            i,
+            username="HotBot" if hot else f"user{i % 97}",
+            user_type="bot" if hot and i < 2997 else "user",
+            language=langs[i % 3] if not hot else langs[(i // 3) % 3],
+            title=f"page{i % 41}",
+            event_type="edit" if i % 5 else "new",
+        ))
+    df = events_df(spark, rows).repartition(7)
+    got = views.compute_views(df, ["lang", "user-type"], ["top_users", "edits"]).collect()
+    top = sorted((r["scope"], r["group_key"], r["rank"], r["name"], r["counter"], r["is_bot"])
+                 for r in got if r["metric"] == "top_users")
+    edits = {(r["scope"], r["group_key"]): r["counter"] for r in got if r["metric"] == "edits"}
+
+    expected_top, expected_edits = [], {}
+    for scope, key_of in (("lang", lambda r: r["language"]), ("user-type", lambda r: r["user_type"])):
+        groups = {}
+        for r in rows:
+            groups.setdefault(key_of(r), {}).setdefault(r["username"], []).append(r)
+            if r["event_type"] == "edit":
+                expected_edits[(scope, key_of(r))] = expected_edits.get((scope, key_of(r)), 0) + 1
+        for key, names in groups.items():
+            ranked = sorted(names.items(), key=lambda kv: (-len(kv[1]), kv[0]))[:5]
+            for rank, (name, evs) in enumerate(ranked, 1):
+                latest = max(evs, key=lambda r: r["arrival_seq"])
+                expected_top.append((scope, key, rank, name, len(evs), latest["user_type"] == "bot"))
+    assert top == sorted(expected_top)
+    assert edits == expected_edits
