@@ -208,9 +208,9 @@ class ViewStore:
 
     Each merge writes one generation folder holding the increment it merged
     (its rows carry their log positions, stored sorted) and the merged
-    tallies, then a commit marker. Readers and the positions ledger only see committed
-    generations, so a merge that fails half-way is simply redone: nothing is
-    counted twice and nothing is lost.
+    tallies, then a commit marker. Readers and the positions ledger only see
+    committed generations, so a merge that fails half-way is simply redone:
+    nothing is counted twice and nothing is lost.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -228,8 +228,8 @@ class ViewStore:
         """Positions merged so far; with ``within``, only those inside its offset range per log partition.
 
         Increments are stored sorted by position, so the range predicate,
-        built from one row per log partition, lets Parquet skip every row
-        group outside it and the ledger is never read whole.
+        built from one row per log partition, lets the ledger scan skip the
+        row groups outside it.
         """
         generations = self._generations()
         if not generations:
@@ -266,7 +266,8 @@ class ViewStore:
         snapshots.mark_committed(self.spark, generation)
         return self.spark.read.parquet(f"{generation}/tallies")
 
-    def views(self, k: int = schema.TOP_K) -> DataFrame:
+    def view_rows(self, k: int = schema.TOP_K) -> DataFrame:
+        """The stored views, leaderboards ranked from the full tallies."""
         stored = self.latest()
         if stored is None:
             raise FileNotFoundError(f"no stored tallies below {self.root}")
@@ -284,7 +285,7 @@ def merge_view_increment(spark: SparkSession, tables_dir: str, cut: Clock = MERG
     boundary = clock_column(cut)
     store.merge(events.where(F.col("log_time") < boundary))
     store.merge(events.where(F.col("log_time") >= boundary))
-    return store.views()
+    return store.view_rows()
 
 
 # --- the same answers in DuckDB SQL ---------------------------------------------

@@ -72,9 +72,9 @@ def test_increment_applied_twice_counts_once(spark, odd, scratch):
     store.merge(events.where("log_time < TIMESTAMP '2026-03-25 00:00:00'"))
     tail = events.where("log_time >= TIMESTAMP '2026-03-25 00:00:00'")
     store.merge(tail)
-    once = sorted(map(tuple, store.views().collect()), key=str)
+    once = sorted(map(tuple, store.view_rows().collect()), key=str)
     store.merge(tail)
-    assert sorted(map(tuple, store.views().collect()), key=str) == once
+    assert sorted(map(tuple, store.view_rows().collect()), key=str) == once
 
 
 def test_snapshot_scan_rejects_unknown_names(spark, sf001):
@@ -90,13 +90,13 @@ def test_uncommitted_generation_is_ignored(spark, odd, scratch):
     events = L.decode_log(read_event_log(spark, odd), f"{scratch}/work")
     store = L.ViewStore(spark, f"{scratch}/store")
     store.merge(events.where("log_time < TIMESTAMP '2026-03-25 00:00:00'"))
-    before = sorted(map(tuple, store.views().collect()), key=str)
+    before = sorted(map(tuple, store.view_rows().collect()), key=str)
     # A merge that died after writing its increment but before committing.
     events.where("log_time >= TIMESTAMP '2026-03-25 00:00:00'").write.parquet(
         f"{scratch}/store/generations/999999999999999-crashed/increment"
     )
-    assert sorted(map(tuple, store.views().collect()), key=str) == before
+    assert sorted(map(tuple, store.view_rows().collect()), key=str) == before
     store.merge(events.where("log_time >= TIMESTAMP '2026-03-25 00:00:00'"))
     full = L.ViewStore(spark, f"{scratch}/full")
     full.merge(events)
-    assert sorted(map(tuple, store.views().collect()), key=str) == sorted(map(tuple, full.views().collect()), key=str)
+    assert sorted(map(tuple, store.view_rows().collect()), key=str) == sorted(map(tuple, full.view_rows().collect()), key=str)
