@@ -67,6 +67,7 @@ def reject_invalid_records(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def url_host(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The network location, port included, of each valid payload's meta.uri."""
     fields = _valid_fields(spark, tables_dir)
     return fields.select("feed", "frame_id", F.col("meta_uri").alias("uri"), url_host_expression(F.col("meta_uri")).alias("host"))
 
@@ -76,10 +77,12 @@ def _normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalize_page_create(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid page-creation payloads as canonical events of type new."""
     return _normalized(spark, tables_dir).where(F.col("route") == "create").select(*EVENT_COLUMNS)
 
 
 def normalize_recent_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid change payloads as canonical edits, never reverts."""
     return _normalized(spark, tables_dir).where(F.col("route") == "change").select(*EVENT_COLUMNS)
 
 
@@ -117,6 +120,7 @@ def language_mislabel_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def namespace_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each valid payload's namespace number with its label (null when unlisted)."""
     fields = _valid_fields(spark, tables_dir)
     labelled = N.label_namespaces(fields, read_table(spark, tables_dir, "namespaces"))
     return labelled.select("feed", "frame_id", F.col("namespace_number").alias("namespace"), "label")
@@ -185,12 +189,11 @@ def produce_event_quota(spark: SparkSession, tables_dir: str, n: int = 1000, out
     out = out_dir or run_dir(spark, "produce_event_quota")
     events = N.normalize_payloads(read_feed_payloads(spark, tables_dir), _languages(spark, tables_dir))
     feed_rank = F.when(F.col("feed") == "create", F.lit(0)).otherwise(F.lit(1))
-    chosen = event_quota(events.select(*EVENT_COLUMNS), n).withColumn(
-        "publish_seq", feed_rank * F.lit(1 << 40) + F.col("frame_id")
-    )
+    chosen = event_quota(events.select(*EVENT_COLUMNS), n).withColumn("publish_rank", feed_rank)
     chosen.write.parquet(f"{out}/chosen")
     stored = spark.read.parquet(f"{out}/chosen")
-    write_keyed_records(encode_events(stored, keep=("publish_seq", "feed", "frame_id")), f"{out}/log", order_by=("publish_seq",))
+    records = encode_events(stored, keep=("publish_rank", "feed", "frame_id"))
+    write_keyed_records(records, f"{out}/log", order_by=("publish_rank", "frame_id"))
     return stored.select(*EVENT_COLUMNS)
 
 

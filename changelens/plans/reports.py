@@ -58,20 +58,24 @@ def leaderboard_report(events: DataFrame, metric: str, scope: str = "lang", as_o
 
 def report_count(spark: SparkSession, tables_dir: str, event_type: str = "edit", scope: str = "lang",
                  as_of: Clock = REPORT_CLOCK) -> DataFrame:
+    """The count route: edits or new pages per group of one scope, with shares."""
     return count_report(read_events(spark, tables_dir), event_type, scope, as_of)
 
 
 def report_revert(spark: SparkSession, tables_dir: str, scope: str = "lang", as_of: Clock = REPORT_CLOCK) -> DataFrame:
+    """The revert route: reverts per group of one scope, with shares of all reverts."""
     return revert_report(read_events(spark, tables_dir), scope, as_of)
 
 
 def report_top_users(spark: SparkSession, tables_dir: str, scope: str = "lang", as_of: Clock = REPORT_CLOCK,
                      k: int = TOP_K) -> DataFrame:
+    """The most-active-users route for one scope."""
     return leaderboard_report(read_events(spark, tables_dir), "top_users", scope, as_of, k)
 
 
 def report_top_pages(spark: SparkSession, tables_dir: str, scope: str = "lang", as_of: Clock = REPORT_CLOCK,
                      k: int = TOP_K) -> DataFrame:
+    """The most-active-pages route for one scope."""
     return leaderboard_report(read_events(spark, tables_dir), "top_pages", scope, as_of, k)
 
 

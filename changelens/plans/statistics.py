@@ -55,38 +55,47 @@ def _horizon_count(spark: SparkSession, tables_dir: str, metric: str, as_of: Clo
 
 
 def count_edit_by_lang(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edits per language."""
     return _dimension_count(spark, tables_dir, "lang", "edits")
 
 
 def count_new_by_lang(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New pages per language."""
     return _dimension_count(spark, tables_dir, "lang", "news")
 
 
 def count_revert_by_lang(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reverts per language."""
     return _dimension_count(spark, tables_dir, "lang", "reverts")
 
 
 def count_edit_by_user_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edits by bots and by people."""
     return _dimension_count(spark, tables_dir, "user-type", "edits")
 
 
 def count_new_by_user_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New pages by bots and by people."""
     return _dimension_count(spark, tables_dir, "user-type", "news")
 
 
 def count_revert_by_user_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reverts by bots and by people."""
     return _dimension_count(spark, tables_dir, "user-type", "reverts")
 
 
 def count_edit_by_horizon(spark: SparkSession, tables_dir: str, as_of: Clock = REPORT_CLOCK) -> DataFrame:
+    """Recent edits per record key for each trailing period."""
     return _horizon_count(spark, tables_dir, "edits", as_of)
 
 
 def count_new_by_horizon(spark: SparkSession, tables_dir: str, as_of: Clock = REPORT_CLOCK) -> DataFrame:
+    """Recent new pages per record key for each trailing period."""
     return _horizon_count(spark, tables_dir, "news", as_of)
 
 
 def count_revert_by_horizon(spark: SparkSession, tables_dir: str, as_of: Clock = REPORT_CLOCK) -> DataFrame:
+    """Recent reverts per record key for each trailing period."""
     return _horizon_count(spark, tables_dir, "reverts", as_of)
 
 
@@ -210,6 +219,7 @@ def event_time_fallback_table(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def filter_event_type(spark: SparkSession, tables_dir: str, event_type: str = "edit") -> DataFrame:
+    """Events of one type, matched exactly ('create' selects 'new')."""
     return filters.filter_event_type(read_events(spark, tables_dir), event_type)
 
 
@@ -217,6 +227,7 @@ FILTER_EVENT_TYPE_SQL = "SELECT * FROM wiki_events WHERE event_type = 'edit'"
 
 
 def filter_reverts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reverts of any event type."""
     return filters.filter_reverts(read_events(spark, tables_dir))
 
 
@@ -224,6 +235,7 @@ FILTER_REVERTS_SQL = "SELECT * FROM wiki_events WHERE is_revert"
 
 
 def filter_recency(spark: SparkSession, tables_dir: str, as_of: Clock = REPORT_CLOCK, horizon: str = "week") -> DataFrame:
+    """Events within a trailing period of the clock."""
     return filters.filter_recency(read_events(spark, tables_dir), as_of, horizon)
 
 
@@ -231,6 +243,7 @@ FILTER_RECENCY_SQL = f"SELECT * FROM wiki_events WHERE ts >= {SQL_CLOCK} - INTER
 
 
 def rekey_by_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The grouping key of each scope for every event."""
     events = read_events(spark, tables_dir).select("arrival_seq", "language", "user_type", "record_key")
     return views.rekey_by_scope(events).select("arrival_seq", "scope", "group_key")
 
@@ -246,6 +259,7 @@ WHERE group_key IS NOT NULL
 
 
 def project_user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each event as a user activity of one with a bot flag."""
     return activity.project_user_activity(read_events(spark, tables_dir))
 
 
@@ -256,6 +270,7 @@ FROM wiki_events WHERE username IS NOT NULL
 
 
 def project_page_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each event as a page activity of one."""
     return activity.project_page_activity(read_events(spark, tables_dir))
 
 
@@ -355,26 +370,32 @@ def _leaderboard(spark: SparkSession, tables_dir: str, scopes: list[str], metric
 
 
 def top_users_by_lang(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most active users per language."""
     return _leaderboard(spark, tables_dir, ["lang"], "top_users", None)
 
 
 def top_users_by_user_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most active bots and most active people."""
     return _leaderboard(spark, tables_dir, ["user-type"], "top_users", None)
 
 
 def top_users_by_horizon(spark: SparkSession, tables_dir: str, as_of: Clock = REPORT_CLOCK) -> DataFrame:
+    """Most active users per record key for each trailing period."""
     return _leaderboard(spark, tables_dir, list(TIME_SCOPES), "top_users", as_of)
 
 
 def top_pages_by_lang(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most active pages per language."""
     return _leaderboard(spark, tables_dir, ["lang"], "top_pages", None)
 
 
 def top_pages_by_user_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages most touched by bots and by people."""
     return _leaderboard(spark, tables_dir, ["user-type"], "top_pages", None)
 
 
 def top_pages_by_horizon(spark: SparkSession, tables_dir: str, as_of: Clock = REPORT_CLOCK) -> DataFrame:
+    """Most active pages per record key for each trailing period."""
     return _leaderboard(spark, tables_dir, list(TIME_SCOPES), "top_pages", as_of)
 
 
