@@ -11,9 +11,9 @@ a port, with the codes; the empty code is dropped and a code listed twice
 keeps its earliest entry. It is the rule to use for new data.
 
 Both fall back to English. The dictionary is a dimension table. When it is
-small (checked by counting it) the first-match rule becomes one array
-expression evaluated per row inside the scan stage; otherwise it runs as
-an equi-join of candidate substrings of each distinct host with the
+small (checked by a bounded collect) the first-match rule becomes one
+``CASE WHEN`` chain evaluated per row inside the scan stage; otherwise it
+runs as an equi-join of candidate substrings of each distinct host with the
 dictionary, which scales with neither side broadcast.
 """
 
@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 FALLBACK_LANGUAGE = "English"
 
-# Largest dictionary turned into an inline array expression.
-INLINE_DICTIONARY_LIMIT = 2000
+# Largest dictionary turned into an inline expression; larger ones are joined.
+INLINE_DICTIONARY_LIMIT = 500
 
 
 def dictionary_entries(languages: DataFrame, limit: int = INLINE_DICTIONARY_LIMIT) -> list[tuple[str, str]] | None:
@@ -37,15 +37,16 @@ def dictionary_entries(languages: DataFrame, limit: int = INLINE_DICTIONARY_LIMI
 
 
 def first_match_expression(host: Column, entries: list[tuple[str, str]]) -> Column:
-    """First-match label of ``host`` against an inline, priority-ordered dictionary."""
-    if not entries:
-        return F.lit(FALLBACK_LANGUAGE)
-    table = F.array(*[F.struct(F.lit(code).alias("code"), F.lit(language).alias("language")) for code, language in entries])
-    matches = F.filter(
-        table,
-        lambda e: F.contains(host, F.concat(e["code"], F.lit("."))) | F.contains(host, F.concat(F.lit("."), e["code"])),
-    )
-    return F.coalesce(F.get(matches, 0)["language"], F.lit(FALLBACK_LANGUAGE))
+    """First-match label of ``host`` against an inline, priority-ordered dictionary.
+
+    A ``CASE WHEN`` chain in priority order: code-generated, and it stops
+    at the first entry that matches.
+    """
+    label = None
+    for code, language in entries:
+        matches = F.contains(host, F.lit(code + ".")) | F.contains(host, F.lit("." + code))
+        label = F.when(matches, F.lit(language)) if label is None else label.when(matches, F.lit(language))
+    return F.lit(FALLBACK_LANGUAGE) if label is None else label.otherwise(F.lit(FALLBACK_LANGUAGE))
 
 
 def _host_candidates(host: Column) -> Column:

@@ -34,11 +34,12 @@ def sse_payloads(frames: DataFrame, feed: str) -> DataFrame:
     """(feed, frame_id, received_at, payload) for kept message frames of one feed."""
     lines = F.split(F.col("frame"), "\n")
     fields = F.transform(lines, lambda line: F.struct(_line_field(line).alias("f"), _line_value(line).alias("v")))
-    event_values = F.transform(F.filter(fields, lambda x: x["f"] == "event"), lambda x: x["v"])
-    data_values = F.transform(F.filter(fields, lambda x: x["f"] == "data"), lambda x: x["v"])
+    split = with_computed(frames.select("frame_id", "received_at", "frame"), {"_fields": fields})
+    event_values = F.transform(F.filter("_fields", lambda x: x["f"] == "event"), lambda x: x["v"])
+    data_values = F.transform(F.filter("_fields", lambda x: x["f"] == "data"), lambda x: x["v"])
     event_type = F.when(F.size(event_values) > 0, F.element_at(event_values, -1)).otherwise(F.lit("message"))
     payload = F.when(F.size(data_values) > 0, F.array_join(data_values, "\n"))
-    parsed = with_computed(frames.select("frame_id", "received_at", "frame"), {"_event": event_type, "payload": payload})
+    parsed = with_computed(split, {"_event": event_type, "payload": payload})
     return parsed.where((F.col("_event") == "message") & (F.length("payload") > 0)).select(
         F.lit(feed).alias("feed"), "frame_id", "received_at", "payload"
     )
