@@ -119,44 +119,75 @@ def sink_keyed_json(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return spark.read.parquet(f"{out}/log").select("arrival_seq", "key", "value")
 
 
+def _landing_runs(spark: SparkSession, runs_dir: str) -> tuple[list[str], list[str]]:
+    """(committed, unfinished) landing run folders; unfinished ones have complete staging only."""
+    committed = snapshots.committed_folders(spark, runs_dir)
+    fs_paths = snapshots.child_folders(spark, runs_dir)
+    unfinished = [
+        path for path in fs_paths
+        if path not in committed and snapshots.path_exists(spark, f"{path}/staged/_SUCCESS")
+    ]
+    return committed, unfinished
+
+
 def land_events(records: DataFrame, table_dir: str, rejects_dir: str) -> DataFrame:
     """Append newly decoded events to a table partitioned by event date; returns the table.
 
-    A log partition is appended in offset order, so what is already landed is
-    described by the greatest offset per log partition. That is read from the
-    table's two position columns (a pruned scan reduced map-side to one row
-    per log partition) and joined to the new records, so a record is landed
-    at most once however often the job runs. Positions are unique within a
-    log, so no shuffle is needed to deduplicate a run. Rows are rebalanced by
-    date before the write, so each date is written by a few tasks (AQE splits
-    a hot date into several) instead of every task writing a file per date.
+    Each run stages the records it takes, appends the decoded ones to the
+    table and the rest to the rejects (both tagged with the run's id), then
+    records the greatest offset it took per log partition and commits. A log
+    partition is appended in offset order, so the committed runs' offsets
+    say what is landed: a new run joins them (one row per log partition,
+    broadcast) and takes only later records. A run that died after staging
+    may have appended some of its rows; those are found by its run id, which
+    Parquet statistics locate without reading other files, and are not
+    landed again. Nothing ever scans the whole table.
+
+    Rows are rebalanced by date before the write, so each date is written by
+    a few tasks (AQE splits a hot date into several) instead of every task
+    writing a file per date.
     """
     spark = records.sparkSession
+    runs_dir = f"{table_dir}_runs"
+    run_id = uuid.uuid4().hex
+    run = f"{runs_dir}/{int(time.time() * 1000):015d}-{run_id}"
     decoded = K.decode_values(records)
-    if snapshots.path_exists(spark, table_dir):
-        landed = spark.read.schema(LANDED_EVENTS).parquet(table_dir)
-        high = landed.groupBy("log_partition").agg(F.max("log_offset").alias("_landed_to"))
-        if snapshots.path_exists(spark, rejects_dir):
-            rejected = spark.read.parquet(rejects_dir).groupBy("log_partition").agg(F.max("log_offset").alias("_landed_to"))
-            high = high.unionByName(rejected).groupBy("log_partition").agg(F.max("_landed_to").alias("_landed_to"))
+
+    committed, unfinished = _landing_runs(spark, runs_dir)
+    if committed:
+        high = (
+            spark.read.parquet(*[f"{path}/landed_to" for path in committed])
+            .groupBy("log_partition")
+            .agg(F.max("landed_to").alias("_landed_to"))
+        )
         decoded = decoded.join(F.broadcast(high), "log_partition", "left").where(
             F.col("_landed_to").isNull() | (F.col("log_offset") > F.col("_landed_to"))
         ).drop("_landed_to")
-    fresh = decoded
-    staging = f"{table_dir}_staging/{uuid.uuid4().hex}"
-    fresh.select(*DECODED_COLUMNS, "_reason").write.parquet(staging)
-    staged = spark.read.parquet(staging)
+    if unfinished:
+        ids = [path.rsplit("-", 1)[-1] for path in unfinished]
+        maybe = []
+        if snapshots.path_exists(spark, table_dir):
+            maybe.append(spark.read.parquet(table_dir).where(F.col("landing_run").isin(*ids)))
+        if snapshots.path_exists(spark, rejects_dir):
+            maybe.append(spark.read.parquet(rejects_dir).where(F.col("landing_run").isin(*ids)))
+        for landed in maybe:
+            decoded = decoded.join(landed.select("log_partition", "log_offset"), ["log_partition", "log_offset"], "left_anti")
+
+    decoded.select(*DECODED_COLUMNS, "_reason").write.parquet(f"{run}/staged")
+    staged = spark.read.parquet(f"{run}/staged").withColumn("landing_run", F.lit(run_id))
     (
         staged.where(F.col("_reason").isNull())
-        .select(*DECODED_COLUMNS, utc_date(F.col("ts")).alias("event_date"))
+        .select(*DECODED_COLUMNS, "landing_run", utc_date(F.col("ts")).alias("event_date"))
         .hint("rebalance", "event_date")
         .write.mode("append")
         .partitionBy("event_date")
         .parquet(table_dir)
     )
-    staged.where(F.col("_reason").isNotNull()).select("log_partition", "log_offset", F.col("_reason").alias("reason")).write.mode(
-        "append"
-    ).parquet(rejects_dir)
+    staged.where(F.col("_reason").isNotNull()).select(
+        "log_partition", "log_offset", F.col("_reason").alias("reason"), "landing_run"
+    ).write.mode("append").parquet(rejects_dir)
+    staged.groupBy("log_partition").agg(F.max("log_offset").alias("landed_to")).write.parquet(f"{run}/landed_to")
+    snapshots.mark_committed(spark, run)
     return spark.read.schema(LANDED_EVENTS).parquet(table_dir)
 
 

@@ -139,3 +139,13 @@ def committed_folders(spark: SparkSession, root: str) -> list[str]:
         key=lambda path: path.getName(),
     )
     return [path.toString() for path in folders if fs.exists(path.suffix(f"/{COMMIT_MARKER}"))]
+
+
+def child_folders(spark: SparkSession, root: str) -> list[str]:
+    """Subfolders of ``root`` in name order (none if it does not exist)."""
+    fs, hpath = _fs(spark, root)
+    if not fs.exists(hpath):
+        return []
+    folders = sorted((status.getPath() for status in fs.listStatus(hpath) if status.isDirectory()),
+                     key=lambda path: path.getName())
+    return [path.toString() for path in folders]

@@ -100,3 +100,30 @@ def test_uncommitted_generation_is_ignored(spark, odd, scratch):
     full = L.ViewStore(spark, f"{scratch}/full")
     full.merge(events)
     assert sorted(map(tuple, store.view_rows().collect()), key=str) == sorted(map(tuple, full.view_rows().collect()), key=str)
+
+
+def test_landing_after_an_unfinished_run_lands_each_record_once(spark, odd, scratch):
+    from changelens.sources.keyed_log import read_event_log
+
+    log = read_event_log(spark, odd)
+    table, rejects = f"{scratch}/events", f"{scratch}/rejects"
+    early = log.where("log_time < TIMESTAMP '2026-03-20 00:00:00'")
+    L.land_events(early, table, rejects)
+    # A run that staged and appended part of its records, then died before committing.
+    crashed = "999999999999999-deadbeefdeadbeefdeadbeefdeadbeef"
+    part = log.where("log_time >= TIMESTAMP '2026-03-20 00:00:00' AND log_partition = 1")
+    from changelens.sources.keyed_log import decode_values
+
+    staged = decode_values(part).select(*L.DECODED_COLUMNS, "_reason")
+    staged.write.parquet(f"{table}_runs/{crashed}/staged")
+    from changelens.functions.time import utc_date
+    from pyspark.sql import functions as F
+
+    (staged.where("_reason IS NULL").select(*L.DECODED_COLUMNS, F.lit(crashed.rsplit("-", 1)[-1]).alias("landing_run"),
+                                            utc_date(F.col("ts")).alias("event_date"))
+     .write.mode("append").partitionBy("event_date").parquet(table))
+    landed = L.land_events(log, table, rejects)
+    assert landed.count() == landed.select("log_partition", "log_offset").distinct().count()
+    assert_matches_sql(landed, L.LAND_EVENTS_BY_DATE_SQL, odd, "landing after a crash")
+    again = L.land_events(log, table, rejects)
+    assert again.count() == landed.count()
