@@ -49,3 +49,14 @@ def write_keyed_records(records: DataFrame, path: str, fmt: str = "parquet", opt
         writer.save()
     else:
         writer.save(path)
+
+
+def write_keyed_lines(records: DataFrame, path: str, order_by: tuple[str, ...] = ()) -> None:
+    """Append keyed records as text lines ``key|value``, the console loader's format.
+
+    A null key is written as empty text, so the line still splits at its
+    first pipe; ``order_by`` keeps the given order across and within files.
+    """
+    line = F.concat(F.coalesce(F.col("key").cast("string"), F.lit("")), F.lit("|"), F.col("value").cast("string"))
+    out = records.repartitionByRange(*order_by).sortWithinPartitions(*order_by) if order_by else records
+    out.select(line.alias("value")).write.mode("append").text(path)

@@ -91,6 +91,18 @@ def split_keyed_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
+def read_keyed_lines_text(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
+    """Loader text files as (line_no, line), batch or streaming.
+
+    Text files carry no line numbers, so ``line_no`` is a unique id that
+    increases with the position in each file (not dense across files).
+    """
+    reader = spark.readStream if stream else spark.read
+    return reader.text(path).select(
+        F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line")
+    )
+
+
 def read_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(schema.EVENT_LOG).parquet(table_path(tables_dir, "event_log"))
 

@@ -127,3 +127,18 @@ def test_landing_after_an_unfinished_run_lands_each_record_once(spark, odd, scra
     assert_matches_sql(landed, L.LAND_EVENTS_BY_DATE_SQL, odd, "landing after a crash")
     again = L.land_events(log, table, rejects)
     assert again.count() == landed.count()
+
+
+def test_keyed_lines_text_round_trip(spark, odd, scratch):
+    from changelens.sinks.keyed_log import encode_events, write_keyed_lines
+    from changelens.sources.keyed_log import decode_values, read_keyed_lines_text, split_keyed_lines
+
+    events = read_events(spark, odd).where("event_type IS NOT NULL")
+    records = encode_events(events, keep=("arrival_seq",), from_instant="ts")
+    write_keyed_lines(records, f"{scratch}/lines", order_by=("arrival_seq",))
+    lines = split_keyed_lines(read_keyed_lines_text(spark, f"{scratch}/lines")).drop("line")
+    back = decode_values(lines.withColumn("_text", F.col("value")), value_col="_text", key_col=None)
+    fields = ["record_key", "event_id", "event_type", "title", "username", "user_type", "language", "is_revert", "ts"]
+    got = sorted(map(tuple, back.select(*fields).collect()), key=str)
+    want = sorted(map(tuple, events.select(F.col("event_type").alias("record_key"), *fields[1:]).collect()), key=str)
+    assert got == want
