@@ -119,3 +119,57 @@ def test_report_bodies_agree_with_the_reports(spark, sf01):
     for r in reports.report_top_users(spark, sf01).orderBy("rank").collect():
         top.setdefault(r["group_key"], []).append({"name": r["name"], "counter": r["counter"], "is_bot": r["is_bot"]})
     assert users == top
+
+
+_HORIZON_SECONDS = {"hour": 3600, "week": 604800, "month": 2592000, "year": 31536000}
+_PREDICATES = {"edit": "event_type = 'edit'", "new": "event_type = 'new'", "create": "event_type = 'new'",
+               "revert": "coalesce(is_revert, false)"}
+
+
+def _report_sql(kind: str, scope: str) -> str:
+    where = _PREDICATES[kind]
+    if scope in _HORIZON_SECONDS:
+        key, where = "record_key", where + (
+            f" AND ts >= TIMESTAMPTZ '2026-04-01 00:00:00+00' - INTERVAL {_HORIZON_SECONDS[scope]} SECOND")
+    else:
+        key = {"lang": "language", "user-type": "user_type", "all": "'all'"}[scope]
+    return (f"SELECT {key} AS group_key, count(*) AS event_count, 100.0 * count(*) / sum(count(*)) OVER () AS pct "
+            f"FROM wiki_events WHERE {key} IS NOT NULL AND {where} GROUP BY {key}")
+
+
+def _top_sql(metric: str, scope: str, k: int) -> str:
+    name = "username" if metric == "top_users" else "title"
+    bot = ", arg_max(coalesce(user_type = 'bot', false), arrival_seq) AS is_bot" if metric == "top_users" else ""
+    where = f"{name} IS NOT NULL"
+    if scope in _HORIZON_SECONDS:
+        key = "record_key"
+        where += f" AND ts >= TIMESTAMPTZ '2026-04-01 00:00:00+00' - INTERVAL {_HORIZON_SECONDS[scope]} SECOND"
+    else:
+        key = {"lang": "language", "user-type": "user_type", "all": "'all'"}[scope]
+    return (f"SELECT group_key, rank, name, counter{', is_bot' if bot else ''} FROM ("
+            f" SELECT *, row_number() OVER (PARTITION BY group_key ORDER BY counter DESC, name ASC) AS rank FROM ("
+            f"  SELECT {key} AS group_key, {name} AS name, count(*) AS counter{bot} FROM wiki_events"
+            f"  WHERE {key} IS NOT NULL AND {where} GROUP BY ALL)) WHERE rank <= {k}")
+
+
+@pytest.mark.parametrize("scope", ["lang", "user-type", "hour", "week", "month", "year", "all"])
+def test_report_routes_for_every_scope(spark, sf01, scope):
+    for kind in ("edit", "new", "create"):
+        assert_matches_sql(reports.report_count(spark, sf01, kind, scope), _report_sql(kind, scope), sf01, f"{kind}/{scope}")
+    assert_matches_sql(reports.report_revert(spark, sf01, scope), _report_sql("revert", scope), sf01, f"revert/{scope}")
+    assert_matches_sql(reports.report_top_users(spark, sf01, scope, k=3), _top_sql("top_users", scope, 3), sf01, scope)
+    assert_matches_sql(reports.report_top_pages(spark, sf01, scope), _top_sql("top_pages", scope, 5), sf01, scope)
+
+
+@pytest.mark.parametrize("event_type,stored", [("new", "new"), ("create", "new")])
+def test_filter_event_type_arguments(spark, sf01, event_type, stored):
+    assert_matches_sql(S.filter_event_type(spark, sf01, event_type),
+                       f"SELECT * FROM wiki_events WHERE event_type = '{stored}'", sf01, event_type)
+    with pytest.raises(ValueError):
+        S.filter_event_type(spark, sf01, "log")
+
+
+@pytest.mark.parametrize("horizon,seconds", list(_HORIZON_SECONDS.items()))
+def test_filter_recency_horizons(spark, sf01, horizon, seconds):
+    sql = f"SELECT * FROM wiki_events WHERE ts >= TIMESTAMPTZ '2026-04-01 00:00:00+00' - INTERVAL {seconds} SECOND"
+    assert_matches_sql(S.filter_recency(spark, sf01, horizon=horizon), sql, sf01, horizon)
