@@ -175,3 +175,36 @@ def test_log_subscription_resumes_without_loss_or_repeats(spark, odd, scratch):
     run()
     got = spark.read.schema(schema.EVENT_LOG).parquet(f"{scratch}/records")
     assert_matches_sql(got, "SELECT * FROM event_log", odd, "log subscription restart")
+
+
+def test_latest_start_reads_only_records_that_arrive_later(spark, odd, scratch):
+    from changelens.streaming import sources as SS
+    from changelens.streaming import views as SV
+
+    staged, folder = f"{scratch}/staged", f"{scratch}/in"
+    os.makedirs(staged)
+    os.makedirs(folder)
+    names = _split_table(spark, odd, "event_log", staged, 2, ["log_partition", "log_offset"])
+
+    def run():
+        stream = SS.event_log_stream(spark, folder, start="latest", checkpoint=f"{scratch}/ck",
+                                     pattern="event_log-*.parquet")
+        query = (
+            stream.writeStream.format("parquet").option("path", f"{scratch}/records")
+            .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start()
+        )
+        SV.run_to_end(query)
+        return spark.read.schema(schema.EVENT_LOG).parquet(f"{scratch}/records")
+
+    os.link(f"{staged}/{names[0]}", f"{folder}/{names[0]}")
+    assert run().count() == 0
+    os.link(f"{staged}/{names[1]}", f"{folder}/{names[1]}")
+    got = run()
+    later = spark.read.schema(schema.EVENT_LOG).parquet(f"{staged}/{names[1]}")
+    first = spark.read.schema(schema.EVENT_LOG).parquet(f"{staged}/{names[0]}")
+    high = {r["log_partition"]: r["m"] for r in first.groupBy("log_partition").agg(F.max("log_offset").alias("m")).collect()}
+    expected = later.where(
+        F.coalesce(*[F.when(F.col("log_partition") == p, F.col("log_offset") > m) for p, m in high.items()], F.lit(True))
+    )
+    assert sorted(spark_rows(got), key=str) == sorted(spark_rows(expected), key=str)
+    assert run().count() == got.count()
