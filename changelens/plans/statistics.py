@@ -400,18 +400,19 @@ def top_pages_by_horizon(spark: SparkSession, tables_dir: str, as_of: Clock = RE
 
 
 def _top_sql(key: str, metric: str, horizon: bool = False) -> str:
+    """Top five per group of one leaderboard, by ``key`` (and by horizon if asked)."""
     name = "username" if metric == "top_users" else "title"
-    bot = f", arg_max({SQL_IS_BOT}, arrival_seq) AS is_bot" if metric == "top_users" else ""
+    bot_column = f", arg_max({SQL_IS_BOT}, arrival_seq) AS is_bot" if metric == "top_users" else ""
     bot_out = ", is_bot" if metric == "top_users" else ""
     if horizon:
         source = f"wiki_events e JOIN {SQL_HORIZONS} ON e.ts >= {SQL_CLOCK} - to_seconds(h.seconds)"
-        keys, part, lead = f"h.horizon, {key}", "horizon, group_key", "horizon, "
+        groups, partition, lead = f"h.horizon, {key} AS group_key", "horizon, group_key", "horizon, "
     else:
-        source, keys, part, lead = "wiki_events", key, "group_key", ""
+        source, groups, partition, lead = "wiki_events", f"{key} AS group_key", "group_key", ""
     return (
         f"SELECT {lead}group_key, rank, name, counter{bot_out} FROM ("
-        f" SELECT *, row_number() OVER (PARTITION BY {part} ORDER BY counter DESC, name ASC) AS rank FROM ("
-        f"  SELECT {keys.replace(key, key + ' AS group_key')}, {name} AS name, count(*) AS counter{bot}"
+        f" SELECT *, row_number() OVER (PARTITION BY {partition} ORDER BY counter DESC, name ASC) AS rank FROM ("
+        f"  SELECT {groups}, {name} AS name, count(*) AS counter{bot_column}"
         f"  FROM {source} WHERE {key} IS NOT NULL AND {name} IS NOT NULL"
         f"  GROUP BY ALL)) WHERE rank <= 5"
     )

@@ -130,9 +130,6 @@ COUNT_METRICS = ("edits", "news", "reverts")
 TOP_METRICS = ("top_users", "top_pages")
 METRICS = COUNT_METRICS + TOP_METRICS
 
-# Columns of every combined view result.
-VIEW_COLUMNS = ("scope", "metric", "group_key", "rank", "name", "counter", "is_bot")
-
 # Rows of the combined statistics views.
 VIEW_ROWS = T.StructType(
     [
