@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelens.functions.time import Clock, age_micros, horizon_flags
-from changelens.operators import activity, filters, views
-from changelens.operators.fallback import event_time_fallback
+from changelens.operators import activity, fallback, filters, views
 from changelens.plans.common import REPORT_CLOCK, SQL_CLOCK, SQL_HORIZONS, SQL_IS_BOT
 from changelens.schema import COUNT_METRICS, DIMENSION_SCOPES, TIME_SCOPES, TOP_K
 from changelens.sources.tables import read_events
@@ -180,7 +179,7 @@ GROUP BY h.horizon
 
 def repaired_horizon_counts(spark: SparkSession, tables_dir: str, as_of: Clock = REPORT_CLOCK) -> DataFrame:
     """Horizon counts after filling missing event times from the partition's stream time."""
-    repaired = event_time_fallback(read_events(spark, tables_dir))
+    repaired = fallback.event_time_fallback(read_events(spark, tables_dir))
     counts = views.count_views(repaired, TIME_SCOPES, COUNT_METRICS, as_of, ts_col="event_time")
     return counts.select(F.col("scope").alias("horizon"), "metric", "group_key", "event_count")
 
@@ -210,9 +209,10 @@ GROUP BY h.horizon, m.metric, r.record_key
 """
 
 
-def event_time_fallback_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def event_time_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every event's time: its own, else the greatest earlier time in its log partition."""
-    return event_time_fallback(read_events(spark, tables_dir)).select("arrival_seq", "event_time", "used_fallback")
+    events = read_events(spark, tables_dir)
+    return fallback.event_time_fallback(events).select("arrival_seq", "event_time", "used_fallback")
 
 
 # --- row filters and projections -----------------------------------------

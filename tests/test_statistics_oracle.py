@@ -22,7 +22,7 @@ CASES = [
     (S.share_of_total, S.SHARE_OF_TOTAL_SQL),
     (S.horizon_summary, S.HORIZON_SUMMARY_SQL),
     (S.repaired_horizon_counts, S.REPAIRED_HORIZON_COUNTS_SQL),
-    (S.event_time_fallback_table, S.EVENT_TIME_FALLBACK_SQL),
+    (S.event_time_fallback, S.EVENT_TIME_FALLBACK_SQL),
     (S.filter_event_type, S.FILTER_EVENT_TYPE_SQL),
     (S.filter_reverts, S.FILTER_REVERTS_SQL),
     (S.filter_recency, S.FILTER_RECENCY_SQL),
