@@ -125,6 +125,7 @@ def test_stream_time_fallback_matches_a_plain_window(spark, block_size):
 
 
 def test_sse_frames_follow_the_event_stream_rules(spark):
+    # Made-up frames for the test, one per rule.
     frames = [
         (1, AS_OF, ': keepalive'),
         (2, AS_OF, 'event: message\ndata: {"a": 1}'),
@@ -140,6 +141,8 @@ def test_sse_frames_follow_the_event_stream_rules(spark):
 
 
 def test_payload_validation_separates_missing_from_null(spark):
+    # Made-up payloads for the test: complete, missing id, null id, truncated,
+    # not an object, no $schema, null meta.
     base = '"$schema": "/wiki/recentchange/1.0.0", "meta": {"uri": "https://en.x.example/wiki/A", "dt": "2026-03-01T00:00:00Z"}'
     payloads = [
         ("change", 1, '{' + base + ', "id": 1, "title": "A", "user": "u", "bot": false}'),
@@ -277,6 +280,7 @@ def test_parse_event_time_accepts_only_iso_instants(spark):
 def test_namespace_numbers_must_be_integers(spark):
     from changelens.operators.normalize import label_namespaces, payload_fields
 
+    # Made-up payloads for the test, differing only in their namespace value.
     base = '"$schema": "/wiki/recentchange/1.0.0", "meta": {"uri": "https://en.x.example/", "dt": "d"}, "id": 1, "title": "A", "user": "u", "bot": false'
     payloads = [("change", i, "{" + base + f', "namespace": {v}' + "}") for i, v in enumerate(["0", "3.5", '"3"', "null", "99", "-1"])]
     payloads.append(("change", 6, "{" + base + "}"))
