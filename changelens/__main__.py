@@ -1,7 +1,7 @@
 """Run one job from the command line or ``spark-submit``.
 
     python -m changelens all_views /data/changes --as-of 2026-04-01T00:00:00Z --output /data/out/views
-    spark-submit --master yarn -m changelens maintain_views /data/changes
+    spark-submit --py-files changelens.zip changelens/__main__.py maintain_views /data/changes
 
 The job's result is written as Parquet to ``--output``, or a sample of it is
 shown when no output is given.
