@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 FALLBACK_LANGUAGE = "English"
 
-# Largest dictionary turned into an inline expression; larger ones are joined.
-INLINE_DICTIONARY_LIMIT = 500
+# Largest dictionary turned into an inline expression (a longer CASE chain
+# overflows the generated-code method size); larger ones are joined.
+INLINE_DICTIONARY_LIMIT = 300
 
 
 def dictionary_entries(languages: DataFrame, limit: int = INLINE_DICTIONARY_LIMIT) -> list[tuple[str, str]] | None:
