@@ -12,22 +12,30 @@ keeps its earliest entry. It is the rule to use for new data.
 
 Both fall back to English. The dictionary is a dimension table. When it is
 small (checked by a bounded collect) the first-match rule becomes one
-``CASE WHEN`` chain evaluated per row inside the scan stage; otherwise it
-runs as an equi-join of candidate substrings of each distinct host with the
-dictionary, which scales with neither side broadcast.
+``CASE WHEN`` chain evaluated per row inside the scan stage. A larger one
+labels each distinct host of a batch through an equi-join of the host's
+candidate substrings with the dictionary; a stream instead looks its
+hosts' candidates up in the dictionary folded into one constant map.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FALLBACK_LANGUAGE = "English"
 
-# Largest dictionary turned into an inline expression (a longer CASE chain
-# overflows the generated-code method size); larger ones are joined.
+# Largest dictionary turned into a CASE chain (a longer chain overflows the
+# generated-code method size).
 INLINE_DICTIONARY_LIMIT = 300
 
+# Largest dictionary carried as one constant map; larger ones are joined.
+MAP_DICTIONARY_LIMIT = 100_000
+
+MAP_TYPE = "map<string, struct<priority: int, language: string>>"
+
 
 def dictionary_entries(languages: DataFrame, limit: int = INLINE_DICTIONARY_LIMIT) -> list[tuple[str, str]] | None:
     """(code, language) in priority order if the dictionary has at most ``limit`` rows, else None."""
@@ -37,6 +45,32 @@ def dictionary_entries(languages: DataFrame, limit: int = INLINE_DICTIONARY_LIMI
     return [(r["code"], r["language"]) for r in head]
 
 
+def dictionary_map(languages: DataFrame, limit: int = MAP_DICTIONARY_LIMIT) -> Column | None:
+    """The dictionary as one constant map code -> (priority, language), or None above ``limit`` rows.
+
+    A repeated code keeps its earliest entry, the only one that can win. The
+    map is folded into a literal when the plan is built, so it costs no join
+    and works in streams as well as batch jobs.
+    """
+    first = (
+        languages.groupBy("code")
+        .agg(F.min_by(F.struct("priority", "language"), "priority").alias("entry"))
+        .limit(limit + 1)
+        .collect()
+    )
+    if len(first) > limit:
+        return None
+    mapping = {r["code"]: {"priority": r["entry"]["priority"], "language": r["entry"]["language"]} for r in first}
+    return F.from_json(F.lit(json.dumps(mapping)), MAP_TYPE)
+
+
+def first_match_by_map(host: Column, mapping: Column) -> Column:
+    """First-match label of ``host``: the lowest-priority dictionary code among its candidates."""
+    hits = F.filter(F.transform(_host_candidates(host), lambda code: F.try_element_at(mapping, code)),
+                    lambda entry: entry.isNotNull())
+    return F.coalesce(F.array_min(hits)["language"], F.lit(FALLBACK_LANGUAGE))
+
+
 def first_match_expression(host: Column, entries: list[tuple[str, str]]) -> Column:
     """First-match label of ``host`` against an inline, priority-ordered dictionary.
 
@@ -79,10 +113,22 @@ def first_match_by_join(hosts: DataFrame, languages: DataFrame, host_col: str =
 
 def with_first_match_language(df: DataFrame, languages: DataFrame, host_col: str = "host",
                               out_col: str = "language") -> DataFrame:
-    """Add the first-match label of ``host_col``."""
+    """Add the first-match label of ``host_col``.
+
+    Up to 300 dictionary entries: a code-generated CASE chain. Larger
+    dictionaries label the distinct hosts of a batch with an equi-join and
+    join the labels back (hosts are few, so Spark broadcasts them); a
+    stream cannot take distinct values, so it probes one constant map of up
+    to 100,000 codes with each host's candidate codes instead.
+    """
     entries = dictionary_entries(languages)
     if entries is not None:
         return df.withColumn(out_col, first_match_expression(F.col(host_col), entries))
+    if df.isStreaming:
+        mapping = dictionary_map(languages)
+        if mapping is None:
+            raise ValueError("a dictionary of more than 100,000 codes cannot label a stream; label a batch table instead")
+        return df.withColumn(out_col, first_match_by_map(F.col(host_col), mapping))
     labels = first_match_by_join(df.select(host_col), languages, host_col).withColumnRenamed("language", out_col)
     return df.join(labels, host_col, "left")
 

@@ -327,3 +327,30 @@ def test_a_hot_user_holding_a_third_of_all_rows(spark):
                 expected_top.append((scope, key, rank, name, len(evs), latest["user_type"] == "bot"))
     assert top == sorted(expected_top)
     assert edits == expected_edits
+
+
+def test_large_dictionaries_label_streams_and_batches_alike(spark, scratch):
+    from changelens.functions.language import INLINE_DICTIONARY_LIMIT, dictionary_map, first_match_by_map
+
+    # A made-up dictionary longer than the inline limit, with an empty code,
+    # a repeated code and a code hidden in common host names.
+    entries = [(i + 1, f"c{i:03d}", f"Lang{i}") for i in range(INLINE_DICTIONARY_LIMIT)]
+    entries += [(900, "ia", "Interlingua"), (901, "", "Empty"), (902, "c001", "Repeat"), (903, "en", "English")]
+    dictionary = spark.createDataFrame(entries, schema.LANGUAGES)
+    hosts = ["c001.wiki.example", "x.c002", ".c003", "en.wikipedia.org", "localhost", "", "ja.wikipedia.org", "c299."]
+    batch = spark.createDataFrame([(h,) for h in hosts], "host string")
+    by_join = {r["host"]: r["language"] for r in with_first_match_language(batch, dictionary).collect()}
+    mapping = dictionary_map(dictionary)
+    by_map = {r["host"]: r["l"] for r in batch.select("host", first_match_by_map(F.col("host"), mapping).alias("l")).collect()}
+    assert by_join == by_map
+    assert by_join["c001.wiki.example"] == "Lang1" and by_join["ja.wikipedia.org"] == "Interlingua"
+    assert by_join["localhost"] == "English" and by_join["en.wikipedia.org"] == "Interlingua"
+
+    folder = f"{scratch}/hosts"
+    batch.write.parquet(folder)
+    stream = spark.readStream.schema("host string").parquet(folder)
+    query = (with_first_match_language(stream, dictionary).writeStream.format("memory").queryName("labelled_hosts")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    streamed = {r["host"]: r["language"] for r in spark.table("labelled_hosts").collect()}
+    assert streamed == by_join
