@@ -4,9 +4,10 @@ A snapshot is one Parquet folder, ``<root>/snapshot=<id>/<attempt>``, holding
 every view row partitioned by metric and scope. Spark's output committer
 only writes the ``_SUCCESS`` marker once every task has committed, so
 readers take the newest id with a complete attempt: a failed or half-written
-run is never seen. Each attempt writes a fresh folder and nothing is ever
-deleted; an id that already has a complete attempt (a replayed micro-batch)
-is not written again, so a replay cannot add to its snapshot. Listing goes
+run is never seen. Each attempt writes a fresh folder; an id that already
+has a complete attempt (a replayed micro-batch) is not written again, so a
+replay cannot add to its snapshot. The only deletion is a streaming
+publisher retiring old snapshots it wrote itself in the same run. Listing goes
 through the Hadoop file system of the path, so the same code works on local
 disk, HDFS or object stores.
 """
