@@ -7,6 +7,8 @@ Kafka topic can be read instead (the connector is not bundled here).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,13 +33,17 @@ def start_positions(spark: SparkSession, existing: DataFrame, checkpoint: str) -
     """The log position each partition starts after, fixed at the first start.
 
     On the first start the greatest existing offset per log partition is
-    stored beside the checkpoint (one row per log partition); later starts
-    read it back, so a restart neither skips nor repeats records.
+    stored beside the checkpoint (one row per log partition, in its own
+    attempt folder so a start that dies mid-write is simply redone); later
+    starts read it back, so a restart neither skips nor repeats records.
     """
-    path = f"{checkpoint.rstrip('/')}_start_positions"
-    if not snapshots.path_exists(spark, f"{path}/_SUCCESS"):
-        existing.groupBy("log_partition").agg(F.max("log_offset").alias("_start_after")).write.parquet(path)
-    return spark.read.parquet(path)
+    root = f"{checkpoint.rstrip('/')}_start_positions"
+    complete = [p for p in snapshots.child_folders(spark, root) if snapshots.path_exists(spark, f"{p}/_SUCCESS")]
+    if not complete:
+        attempt = f"{root}/attempt-{uuid.uuid4().hex}"
+        existing.groupBy("log_partition").agg(F.max("log_offset").alias("_start_after")).write.parquet(attempt)
+        complete = [attempt]
+    return spark.read.parquet(complete[0])
 
 
 def event_log_stream(spark: SparkSession, folder: str, start: str = START_EARLIEST, checkpoint: str | None = None,
