@@ -13,12 +13,12 @@ def test_every_plan_is_a_job():
     assert len(names) >= 69
 
 
-def test_a_job_writes_its_result(spark, sf001, scratch):
-    main(["report_count", sf001, "--scope", "user-type", "--output", f"{scratch}/out"])
+def test_a_job_writes_its_result(spark, sf_0_001, scratch):
+    main(["report_count", sf_0_001, "--scope", "user-type", "--output", f"{scratch}/out"])
     rows = spark.read.parquet(f"{scratch}/out").collect()
     assert {r["group_key"] for r in rows} <= {"bot", "user"} and rows
 
 
-def test_options_a_job_does_not_take_are_refused(sf001):
+def test_options_a_job_does_not_take_are_refused(sf_0_001):
     with pytest.raises(SystemExit):
-        main(["count_by_key", sf001, "--scope", "lang"])
+        main(["count_by_key", sf_0_001, "--scope", "lang"])

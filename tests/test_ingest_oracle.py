@@ -24,7 +24,7 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("tables", ["sf01", "odd"])
+@pytest.mark.parametrize("tables", ["sf_0_01", "odd"])
 @pytest.mark.parametrize("plan,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_plan_matches_sql(spark, request, tables, plan, sql):
     tables_dir = request.getfixturevalue(tables)

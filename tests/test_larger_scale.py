@@ -20,5 +20,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("plan,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_composite_job_at_sf01(spark, sf1, plan, sql):
-    assert_matches_sql(plan(spark, sf1), sql, sf1, plan.__name__)
+def test_composite_job_on_the_largest_tables(spark, sf_0_1, plan, sql):
+    assert_matches_sql(plan(spark, sf_0_1), sql, sf_0_1, plan.__name__)

@@ -24,7 +24,7 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("tables", ["sf01", "odd"])
+@pytest.mark.parametrize("tables", ["sf_0_01", "odd"])
 @pytest.mark.parametrize("plan,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_plan_matches_sql(spark, request, tables, plan, sql):
     tables_dir = request.getfixturevalue(tables)
@@ -77,11 +77,11 @@ def test_increment_applied_twice_counts_once(spark, odd, scratch):
     assert sorted(map(tuple, store.view_rows().collect()), key=str) == once
 
 
-def test_snapshot_scan_rejects_unknown_names(spark, sf001):
+def test_snapshot_scan_rejects_unknown_names(spark, sf_0_001):
     with pytest.raises(ValueError):
-        L.scan_materialized_view(spark, sf001, metric="top_editors")
+        L.scan_materialized_view(spark, sf_0_001, metric="top_editors")
     with pytest.raises(ValueError):
-        L.scan_materialized_view(spark, sf001, scope="day")
+        L.scan_materialized_view(spark, sf_0_001, scope="day")
 
 
 def test_uncommitted_generation_is_ignored(spark, odd, scratch):

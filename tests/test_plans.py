@@ -20,37 +20,37 @@ LAZY_PLANS = [
 
 
 @pytest.mark.parametrize("plan", LAZY_PLANS, ids=[p.__name__ for p in LAZY_PLANS])
-def test_no_python_evaluation(spark, sf001, plan):
-    text = plan_text(plan(spark, sf001))
+def test_no_python_evaluation(spark, sf_0_001, plan):
+    text = plan_text(plan(spark, sf_0_001))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"):
         assert node not in text
 
 
-def test_all_views_scans_once_and_limits_before_the_shuffle(spark, sf001):
-    text = plan_text(S.all_views(spark, sf001))
+def test_all_views_scans_once_and_limits_before_the_shuffle(spark, sf_0_001):
+    text = plan_text(S.all_views(spark, sf_0_001))
     assert text.count("FileScan parquet") == 1
     assert "WindowGroupLimit" in text and "Partial" in text
     assert text.count("Exchange hashpartitioning") == 2
 
 
-def test_filters_reach_the_scan(spark, sf001):
-    recency = plan_text(S.filter_recency(spark, sf001))
+def test_filters_reach_the_scan(spark, sf_0_001):
+    recency = plan_text(S.filter_recency(spark, sf_0_001))
     assert "PushedFilters: [IsNotNull(ts), GreaterThanOrEqual(ts," in recency
-    edits = plan_text(S.filter_event_type(spark, sf001))
+    edits = plan_text(S.filter_event_type(spark, sf_0_001))
     assert "EqualTo(event_type,edit)" in edits
-    horizon = plan_text(S.count_edit_by_horizon(spark, sf001))
+    horizon = plan_text(S.count_edit_by_horizon(spark, sf_0_001))
     assert "GreaterThanOrEqual(ts," in horizon and "EqualTo(event_type,edit)" in horizon
 
 
-def test_only_needed_columns_are_read(spark, sf001):
-    text = plan_text(S.count_edit_by_lang(spark, sf001))
+def test_only_needed_columns_are_read(spark, sf_0_001):
+    text = plan_text(S.count_edit_by_lang(spark, sf_0_001))
     assert "ReadSchema: struct<event_type:string,language:string>" in text
 
 
-def test_landed_table_prunes_dates(spark, sf001, scratch):
+def test_landed_table_prunes_dates(spark, sf_0_001, scratch):
     from changelens.plans import log as L
     from changelens.operators import views
 
-    landed = L.land_events_by_date(spark, sf001, out_dir=scratch)
+    landed = L.land_events_by_date(spark, sf_0_001, out_dir=scratch)
     text = plan_text(views.count_views(landed, ["week"], ["edits"], "2026-04-01T00:00:00Z"))
     assert "PartitionFilters: [isnotnull(event_date" in text and "(event_date" in text

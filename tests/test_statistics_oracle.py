@@ -49,20 +49,20 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("tables", ["sf01", "odd"])
+@pytest.mark.parametrize("tables", ["sf_0_01", "odd"])
 @pytest.mark.parametrize("plan,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_plan_matches_sql(spark, request, tables, plan, sql):
     tables_dir = request.getfixturevalue(tables)
     assert_matches_sql(plan(spark, tables_dir), sql, tables_dir, plan.__name__)
 
 
-def test_shares_sum_to_100(spark, sf01):
-    sums = S.share_of_total(spark, sf01).groupBy("scope", "metric").agg(F.sum("pct").alias("s")).collect()
+def test_shares_sum_to_100(spark, sf_0_01):
+    sums = S.share_of_total(spark, sf_0_01).groupBy("scope", "metric").agg(F.sum("pct").alias("s")).collect()
     assert sums and all(abs(r["s"] - 100.0) < 1e-9 for r in sums)
 
 
-def test_horizons_nest(spark, sf01):
-    rows = {r["horizon"]: r for r in S.horizon_summary(spark, sf01).collect()}
+def test_horizons_nest(spark, sf_0_01):
+    rows = {r["horizon"]: r for r in S.horizon_summary(spark, sf_0_01).collect()}
     order = ["hour", "week", "month", "year"]
     for a, b in zip(order, order[1:]):
         for col in ("events", "edits", "new_pages", "reverts"):
@@ -71,52 +71,52 @@ def test_horizons_nest(spark, sf01):
         assert r["edits"] + r["new_pages"] <= r["events"]
 
 
-def test_all_views_counts_match_single_views(spark, sf01):
-    combined = S.all_views(spark, sf01).where("rank IS NULL")
-    single = S.count_edit_by_lang(spark, sf01)
+def test_all_views_counts_match_single_views(spark, sf_0_01):
+    combined = S.all_views(spark, sf_0_01).where("rank IS NULL")
+    single = S.count_edit_by_lang(spark, sf_0_01)
     a = sorted(spark_rows(combined.where("scope = 'lang' AND metric = 'edits'").select("group_key", "counter")))
     assert a == sorted(spark_rows(single))
 
 
-def test_results_ignore_partitioning(spark, sf01):
+def test_results_ignore_partitioning(spark, sf_0_01):
     from changelens.operators import views
     from changelens.sources.tables import read_events
 
-    events = read_events(spark, sf01)
+    events = read_events(spark, sf_0_01)
     one = views.compute_views(events.repartition(1), ["lang", "hour", "year"], as_of="2026-04-01T00:00:00Z")
     many = views.compute_views(events.repartition(13, "username"), ["lang", "hour", "year"], as_of="2026-04-01T00:00:00Z")
     assert sorted(spark_rows(one), key=str) == sorted(spark_rows(many), key=str)
 
 
-def test_report_arguments_are_checked(spark, sf001):
+def test_report_arguments_are_checked(spark, sf_0_001):
     with pytest.raises(ValueError):
-        reports.report_count(spark, sf001, "Edit", "lang")
+        reports.report_count(spark, sf_0_001, "Edit", "lang")
     with pytest.raises(ValueError):
-        reports.report_count(spark, sf001, "edit", "day")
+        reports.report_count(spark, sf_0_001, "edit", "day")
     with pytest.raises(ValueError):
-        reports.report_top_users(spark, sf001, "language")
-    alias = spark_rows(reports.report_count(spark, sf001, "create", "lang"))
-    assert sorted(alias) == sorted(spark_rows(reports.report_count(spark, sf001, "new", "lang")))
+        reports.report_top_users(spark, sf_0_001, "language")
+    alias = spark_rows(reports.report_count(spark, sf_0_001, "create", "lang"))
+    assert sorted(alias) == sorted(spark_rows(reports.report_count(spark, sf_0_001, "new", "lang")))
 
 
-def test_report_snapshot_renders_every_route(spark, sf001):
-    rendered = reports.publish_report_snapshot(spark, sf001)
+def test_report_snapshot_renders_every_route(spark, sf_0_001):
+    rendered = reports.publish_report_snapshot(spark, sf_0_001)
     routes = {r["route"] for r in rendered.select("route").distinct().collect()}
     assert len(routes) == 35
 
 
-def test_report_bodies_agree_with_the_reports(spark, sf01):
+def test_report_bodies_agree_with_the_reports(spark, sf_0_01):
     import json
 
-    bodies = reports.publish_report_snapshot(spark, sf01)
+    bodies = reports.publish_report_snapshot(spark, sf_0_01)
     counts = {r["group_key"]: json.loads(r["entry"]) for r in bodies.where("route = 'count/edit/lang'").collect()}
-    expected = {r["group_key"]: (r["event_count"], r["pct"]) for r in reports.report_count(spark, sf01).collect()}
+    expected = {r["group_key"]: (r["event_count"], r["pct"]) for r in reports.report_count(spark, sf_0_01).collect()}
     assert set(counts) == set(expected)
     for key, (n, pct) in expected.items():
         assert counts[key][0] == n and abs(counts[key][1] - pct) < 1e-9
     users = {r["group_key"]: json.loads(r["entry"]) for r in bodies.where("route = 'mostActiveUsers/lang'").collect()}
     top = {}
-    for r in reports.report_top_users(spark, sf01).orderBy("rank").collect():
+    for r in reports.report_top_users(spark, sf_0_01).orderBy("rank").collect():
         top.setdefault(r["group_key"], []).append({"name": r["name"], "counter": r["counter"], "is_bot": r["is_bot"]})
     assert users == top
 
@@ -153,23 +153,23 @@ def _top_sql(metric: str, scope: str, k: int) -> str:
 
 
 @pytest.mark.parametrize("scope", ["lang", "user-type", "hour", "week", "month", "year", "all"])
-def test_report_routes_for_every_scope(spark, sf01, scope):
+def test_report_routes_for_every_scope(spark, sf_0_01, scope):
     for kind in ("edit", "new", "create"):
-        assert_matches_sql(reports.report_count(spark, sf01, kind, scope), _report_sql(kind, scope), sf01, f"{kind}/{scope}")
-    assert_matches_sql(reports.report_revert(spark, sf01, scope), _report_sql("revert", scope), sf01, f"revert/{scope}")
-    assert_matches_sql(reports.report_top_users(spark, sf01, scope, k=3), _top_sql("top_users", scope, 3), sf01, scope)
-    assert_matches_sql(reports.report_top_pages(spark, sf01, scope), _top_sql("top_pages", scope, 5), sf01, scope)
+        assert_matches_sql(reports.report_count(spark, sf_0_01, kind, scope), _report_sql(kind, scope), sf_0_01, f"{kind}/{scope}")
+    assert_matches_sql(reports.report_revert(spark, sf_0_01, scope), _report_sql("revert", scope), sf_0_01, f"revert/{scope}")
+    assert_matches_sql(reports.report_top_users(spark, sf_0_01, scope, k=3), _top_sql("top_users", scope, 3), sf_0_01, scope)
+    assert_matches_sql(reports.report_top_pages(spark, sf_0_01, scope), _top_sql("top_pages", scope, 5), sf_0_01, scope)
 
 
 @pytest.mark.parametrize("event_type,stored", [("new", "new"), ("create", "new")])
-def test_filter_event_type_arguments(spark, sf01, event_type, stored):
-    assert_matches_sql(S.filter_event_type(spark, sf01, event_type),
-                       f"SELECT * FROM wiki_events WHERE event_type = '{stored}'", sf01, event_type)
+def test_filter_event_type_arguments(spark, sf_0_01, event_type, stored):
+    assert_matches_sql(S.filter_event_type(spark, sf_0_01, event_type),
+                       f"SELECT * FROM wiki_events WHERE event_type = '{stored}'", sf_0_01, event_type)
     with pytest.raises(ValueError):
-        S.filter_event_type(spark, sf01, "log")
+        S.filter_event_type(spark, sf_0_01, "log")
 
 
 @pytest.mark.parametrize("horizon,seconds", list(_HORIZON_SECONDS.items()))
-def test_filter_recency_horizons(spark, sf01, horizon, seconds):
+def test_filter_recency_horizons(spark, sf_0_01, horizon, seconds):
     sql = f"SELECT * FROM wiki_events WHERE ts >= TIMESTAMPTZ '2026-04-01 00:00:00+00' - INTERVAL {seconds} SECOND"
-    assert_matches_sql(S.filter_recency(spark, sf01, horizon=horizon), sql, sf01, horizon)
+    assert_matches_sql(S.filter_recency(spark, sf_0_01, horizon=horizon), sql, sf_0_01, horizon)
