@@ -187,6 +187,9 @@ def tally_views(
             keep = name.isNotNull()
         if FAMILY_KEYS[family] is not None:
             keep = keep & key.isNotNull()
+        if family == "time" and horizons:
+            # An event outside the widest period counts in no trailing view.
+            keep = keep & F.col(f"_in_{max(horizons, key=HORIZON_SECONDS.get)}")
         value = F.struct(
             F.lit(family).alias("family"),
             key.alias("group_key"),
