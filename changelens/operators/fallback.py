@@ -3,18 +3,21 @@
 The stream time of a record is the greatest event time seen earlier in its
 log partition. A log has only a handful of partitions, so a window over a
 whole partition would put a quarter of the data in one task. Instead the
-offsets are cut into blocks of at most ``block_size`` positions:
-
-1. the greatest time per (partition, block) is a small aggregate;
-2. a window over those block maxima gives the greatest time of all earlier
-   blocks (one row per block, so bounded by rows / block_size);
-3. a window per (partition, block), bounded by ``block_size`` rows because
-   offsets are unique in a partition, gives the greatest earlier time
-   inside the block.
-
-The answer is the greater of 2 and 3. Every window is bounded, and the
-block maxima rejoin on the same keys the per-block window is partitioned
-by, so the events are shuffled once.
+offsets are cut into blocks of at most ``block_size`` positions, and blocks
+into super-blocks of at most ``block_size`` blocks:
+
+1. inside a block, a window gives the greatest earlier time of the block
+   (bounded by ``block_size`` rows, since offsets are unique in a partition);
+2. over block maxima, a window per super-block gives the greatest time of
+   the earlier blocks of the same super-block (again at most ``block_size``
+   rows);
+3. over super-block maxima, one window per log partition gives the greatest
+   time of all earlier super-blocks (one row per ``block_size`` squared
+   offsets, a few rows even for a huge log).
+
+The stream time is the greatest of the three. The small block and
+super-block tables rejoin on the keys the big window is partitioned by, so
+the events are shuffled once.
 """
 
 from __future__ import annotations
@@ -33,24 +36,36 @@ def event_time_fallback(
     block_size: int = DEFAULT_BLOCK_SIZE,
 ) -> DataFrame:
     """Add ``event_time`` (own time, else stream time, else null) and ``used_fallback``."""
-    block = F.floor(F.col(offset_col) / F.lit(block_size)).cast("long")
-    blocked = events.withColumn("_block", block)
+    def earlier(*keys: str, order: str) -> Window:
+        return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+    size = F.lit(block_size)
+    blocked = events.withColumn("_block", F.floor(F.col(offset_col) / size).cast("long"))
 
-    block_max = blocked.groupBy(partition_col, "_block").agg(F.max(ts_col).alias("_block_max"))
-    earlier_blocks = Window.partitionBy(partition_col).orderBy("_block").rowsBetween(
-        Window.unboundedPreceding, -1
+    block_max = (
+        blocked.groupBy(partition_col, "_block")
+        .agg(F.max(ts_col).alias("_block_max"))
+        .withColumn("_super", F.floor(F.col("_block") / size).cast("long"))
     )
-    block_prefix = block_max.select(
-        partition_col, "_block", F.max("_block_max").over(earlier_blocks).alias("_before_block")
+    super_max = block_max.groupBy(partition_col, "_super").agg(F.max("_block_max").alias("_super_max"))
+    before_super = super_max.select(
+        partition_col, "_super", F.max("_super_max").over(earlier(partition_col, order="_super")).alias("_before_super")
     )
-
-    earlier_rows = Window.partitionBy(partition_col, "_block").orderBy(offset_col).rowsBetween(
-        Window.unboundedPreceding, -1
+    before_block = (
+        block_max.select(
+            partition_col,
+            "_block",
+            "_super",
+            F.max("_block_max").over(earlier(partition_col, "_super", order="_block")).alias("_in_super"),
+        )
+        .join(before_super, [partition_col, "_super"], "left")
+        .select(partition_col, "_block", F.greatest("_in_super", "_before_super").alias("_before_block"))
     )
-    within = blocked.withColumn("_before_row", F.max(ts_col).over(earlier_rows))
+
+    within = blocked.withColumn("_before_row", F.max(ts_col).over(earlier(partition_col, "_block", order=offset_col)))
     stream_time = F.greatest(F.col("_before_row"), F.col("_before_block"))
     return (
-        within.join(block_prefix, [partition_col, "_block"], "left")
+        within.join(before_block, [partition_col, "_block"], "left")
         .withColumn("event_time", F.coalesce(F.col(ts_col), stream_time))
         .withColumn("used_fallback", F.col(ts_col).isNull())
         .drop("_block", "_before_row", "_before_block")
