@@ -54,3 +54,10 @@ def test_landed_table_prunes_dates(spark, sf_0_001, scratch):
     landed = L.land_events_by_date(spark, sf_0_001, out_dir=scratch)
     text = plan_text(views.count_views(landed, ["week"], ["edits"], "2026-04-01T00:00:00Z"))
     assert "PartitionFilters: [isnotnull(event_date" in text and "(event_date" in text
+
+
+def test_shares_reuse_the_counts_instead_of_reading_twice(spark, sf_0_001):
+    df = reports.report_count(spark, sf_0_001)
+    df.collect()
+    final = plan_text(df)
+    assert "isFinalPlan=true" in final and "ReusedExchange" in final
