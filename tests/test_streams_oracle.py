@@ -208,3 +208,12 @@ def test_latest_start_reads_only_records_that_arrive_later(spark, odd, scratch):
     )
     assert sorted(spark_rows(got), key=str) == sorted(spark_rows(expected), key=str)
     assert run().count() == got.count()
+
+
+def test_admission_horizons_over_many_micro_batches(spark, odd, scratch):
+    folder = f"{scratch}/in"
+    os.makedirs(folder)
+    _split_events(spark, odd, folder, 5, "event_id")
+    rows = _many_batch_views(spark, folder, f"{scratch}/out", ["time"], schema.COUNT_METRICS, clock=F.col("ingest_ts"))
+    counts = rows.select(F.col("scope").alias("horizon"), "metric", "group_key", F.col("counter").alias("event_count"))
+    assert_matches_sql(counts, ST.STREAM_ADMISSION_COUNTS_SQL, odd, "admission over micro-batches")
