@@ -150,6 +150,9 @@ def test_normalize_stream_resumes_without_loss_or_repeats(spark, odd, scratch):
     got = SN.normalized_events(spark, f"{scratch}/log")
     assert got.count() == got.select("feed", "frame_id").distinct().count()
     assert_matches_sql(got, ingest.INGEST_FEEDS_SQL, odd, "stream_normalize restart")
+    rejects = SN.rejected_payloads(spark, f"{scratch}/log").select("feed", "frame_id", "reason")
+    assert_matches_sql(rejects, f"SELECT feed, frame_id, reason FROM ({ingest.CHECKED_SQL}) WHERE reason IS NOT NULL",
+                       odd, "stream_normalize rejects")
 
 
 def test_log_subscription_resumes_without_loss_or_repeats(spark, odd, scratch):
