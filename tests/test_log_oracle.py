@@ -142,3 +142,34 @@ def test_keyed_lines_text_round_trip(spark, odd, scratch):
     got = sorted(map(tuple, back.select(*fields).collect()), key=str)
     want = sorted(map(tuple, events.select(F.col("event_type").alias("record_key"), *fields[1:]).collect()), key=str)
     assert got == want
+
+
+def test_quarantines_hold_every_reject_with_its_reason(spark, odd, scratch):
+    from changelens.plans import ingest
+
+    ingest.ingest_feeds(spark, odd, out_dir=f"{scratch}/ingest")
+    rejects = spark.read.parquet(f"{scratch}/ingest/rejects")
+    assert rejects.where("payload IS NULL").count() == 0
+    assert_matches_sql(rejects.select("feed", "frame_id", "reason"),
+                       f"SELECT feed, frame_id, reason FROM ({ingest.CHECKED_SQL}) WHERE reason IS NOT NULL",
+                       odd, "ingest quarantine")
+
+    L.decode_events(spark, odd, out_dir=f"{scratch}/decode")
+    undecodable = spark.read.parquet(f"{scratch}/decode/decoded").where("status = 'rejected'")
+    assert_matches_sql(undecodable.select("log_partition", "log_offset", "reason"), """
+        SELECT log_partition, log_offset,
+               CASE WHEN value IS NULL THEN 'tombstone' ELSE 'not_json_object' END AS reason
+        FROM event_log
+        WHERE value IS NULL
+           OR NOT coalesce(json_type(CASE WHEN json_valid(decode(value)) THEN decode(value) END) = 'OBJECT', false)
+    """, odd, "log quarantine")
+
+    L.load_keyed_lines(spark, odd, out_dir=f"{scratch}/lines")
+    lines = spark.read.parquet(f"{scratch}/lines/lines").where("status = 'rejected'")
+    assert_matches_sql(lines.select("line_no", "reason"), """
+        SELECT line_no, CASE WHEN strpos(line, '|') = 0 THEN 'no_pipe' ELSE 'not_json_object' END AS reason
+        FROM keyed_lines
+        WHERE strpos(line, '|') = 0
+           OR NOT coalesce(json_type(CASE WHEN json_valid(substr(line, strpos(line, '|') + 1))
+                                          THEN substr(line, strpos(line, '|') + 1) END) = 'OBJECT', false)
+    """, odd, "loader quarantine")
