@@ -173,3 +173,25 @@ def test_quarantines_hold_every_reject_with_its_reason(spark, odd, scratch):
            OR NOT coalesce(json_type(CASE WHEN json_valid(substr(line, strpos(line, '|') + 1))
                                           THEN substr(line, strpos(line, '|') + 1) END) = 'OBJECT', false)
     """, odd, "loader quarantine")
+
+
+def _in_file_order(spark, path, columns):
+    rows = spark.read.parquet(path).select(F.input_file_name().alias("_file"), *columns).collect()
+    ordered = []
+    for file in sorted({r["_file"] for r in rows}):
+        ordered += [tuple(r[c] for c in columns) for r in rows if r["_file"] == file]
+    return ordered
+
+
+def test_published_logs_keep_their_order(spark, odd, scratch):
+    from changelens.plans import ingest
+
+    L.sink_keyed_json(spark, odd, out_dir=f"{scratch}/sink")
+    seq = [r[0] for r in _in_file_order(spark, f"{scratch}/sink/log", ["arrival_seq"])]
+    assert seq == sorted(seq) and len(seq) == read_events(spark, odd).count()
+
+    ingest.produce_event_quota(spark, odd, out_dir=f"{scratch}/quota")
+    published = _in_file_order(spark, f"{scratch}/quota/log", ["publish_rank", "frame_id", "feed"])
+    assert [(rank, frame) for rank, frame, _ in published] == sorted((rank, frame) for rank, frame, _ in published)
+    feeds = [feed for _, _, feed in published]
+    assert feeds == sorted(feeds, key=lambda f: f != "create")
