@@ -195,3 +195,30 @@ def test_published_logs_keep_their_order(spark, odd, scratch):
     assert [(rank, frame) for rank, frame, _ in published] == sorted((rank, frame) for rank, frame, _ in published)
     feeds = [feed for _, _, feed in published]
     assert feeds == sorted(feeds, key=lambda f: f != "create")
+
+
+def test_loader_publishes_value_text_unchanged(spark, odd, scratch):
+    accepted = L.load_keyed_lines(spark, odd, out_dir=f"{scratch}/lines")
+    log = spark.read.parquet(f"{scratch}/lines/log").select(
+        "line_no", F.col("key").cast("string").alias("k"), F.col("value").cast("string").alias("v")
+    )
+    assert log.count() == accepted.count()
+    assert_matches_sql(log, """
+        SELECT line_no, split_part(line, '|', 1) AS k, substr(line, strpos(line, '|') + 1) AS v
+        FROM keyed_lines
+        WHERE strpos(line, '|') > 0
+          AND coalesce(json_type(CASE WHEN json_valid(substr(line, strpos(line, '|') + 1))
+                                      THEN substr(line, strpos(line, '|') + 1) END) = 'OBJECT', false)
+    """, odd, "published loader lines")
+
+
+def test_an_incomplete_snapshot_is_never_read(spark, sf_0_001, scratch):
+    from changelens.sinks import snapshots
+
+    rows = L.maintain_views(spark, sf_0_001, out_dir=scratch)
+    expected = sorted(map(tuple, rows.where("metric = 'edits' AND scope = 'lang'").collect()), key=str)
+    # A newer attempt that died before its commit: data files but no _SUCCESS marker.
+    broken = f"{snapshots.snapshot_path(scratch + '/views', 10 ** 13)}/attempt-broken/metric=edits/scope=lang"
+    rows.limit(1).drop("metric", "scope").write.parquet(broken)
+    got = sorted(map(tuple, snapshots.scan_view(spark, f"{scratch}/views", "edits", "lang").collect()), key=str)
+    assert got == expected
