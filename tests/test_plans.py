@@ -61,3 +61,11 @@ def test_shares_reuse_the_counts_instead_of_reading_twice(spark, sf_0_001):
     df.collect()
     final = plan_text(df)
     assert "isFinalPlan=true" in final and "ReusedExchange" in final
+
+
+def test_each_payload_is_parsed_once(spark, sf_0_001):
+    from changelens.plans import log
+
+    # One parse site above the union of both feeds, not one per filter or column.
+    assert plan_text(ingest.normalize_page_create(spark, sf_0_001)).count("parseJson") == 1
+    assert plan_text(log.parse_event_time(spark, sf_0_001)).count("parseJson") == 1
