@@ -36,6 +36,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("tables_dir", help="folder holding the input tables")
     parser.add_argument("--as-of", help="reporting clock, ISO-8601 (jobs that take one)")
     parser.add_argument("--scope", help="report scope (report jobs)")
+    parser.add_argument("--event-type", help="event type: edit or new (count reports, type filter)")
+    parser.add_argument("--horizon", help="trailing period: hour, week, month or year (recency filter)")
+    parser.add_argument("--k", type=int, help="leaderboard length (leaderboard jobs)")
+    parser.add_argument("--start", help="earliest or latest (log subscription)")
     parser.add_argument("--out-dir", help="working folder for jobs that write (default: below spark.checkpoint.dir)")
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to show when no --output is given")
@@ -44,7 +48,9 @@ def main(argv: list[str] | None = None) -> None:
     job = available[args.job]
     params = inspect.signature(job).parameters
     kwargs = {}
-    for option, name in (("as_of", "as_of"), ("scope", "scope"), ("out_dir", "out_dir")):
+    options = (("as_of", "as_of"), ("scope", "scope"), ("out_dir", "out_dir"), ("event_type", "event_type"),
+               ("horizon", "horizon"), ("k", "k"), ("start", "start"))
+    for option, name in options:
         value = getattr(args, option)
         if value is not None:
             if name not in params:
