@@ -21,12 +21,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changelens.llm import text
 from changelens.llm.components import connected_components
-from changelens.llm.work import Workspace
+from changelens.llm.work import Workspace, if_small
 
 ROWS_PER_BAND = 5
 _GOLDEN = 0x9E3779B97F4A7C15
@@ -148,10 +148,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     Equal sets are first merged into one representative, so a group of exact
     copies costs one row from there on. Within a band's bucket every member is
     compared with the bucket's hub, the member that shares buckets with the
-    most others; only pairs that are in one bucket but still in different
-    components are then compared with each other. So a large group of near
-    copies costs about one comparison per member and bucket, and yet no link
-    between candidates that joins two components is lost.
+    most others. Members that are then still in different components are
+    compared with each other through their rarest shingles. So a large group
+    of near copies costs about one comparison per member and hub, and yet no
+    link between candidates that joins two components is lost.
     """
     spark = docs.sparkSession
     work = Workspace(spark, "near_duplicates")
@@ -177,15 +177,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     busy = members.groupBy("id").agg(F.sum("count").alias("busy"))
     hubs = members.join(busy, "id").groupBy("bucket").agg(F.max(F.struct("busy", -F.col("id"), "id", "n_shingles", "digest")).alias("hub")).select("bucket", "hub.*")
     stars = members.alias("m").join(hubs.alias("h"), "bucket").where("m.id != h.id").where(_may_link("m", "h", bins, percent))
-    links = _confirmed(texts, stars.select(F.col("h.id").alias("a"), F.col("m.id").alias("b")), width, percent, work, "hub")
+    stars = work.keep(stars.select(F.col("h.id").alias("a"), F.col("m.id").alias("b")).distinct(), "stars")
+    ids = stars.select(F.col("a").alias("doc_id")).union(stars.select("b")).distinct()
+    links = _confirmed(_sets(texts, ids, width, work, "hub"), stars, percent, work, "hub")
     joined = work.keep(connected_components(links, work, "hub-components"), "hub-joined")
 
-    # Candidates that are in one bucket but not yet in one component.
+    # Texts that share a bucket with one that is not yet in their component.
     placed = members.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
     split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
-    placed = placed.join(split, "bucket")
-    across = placed.alias("x").join(placed.alias("y"), (F.col("x.bucket") == F.col("y.bucket")) & F.expr("x.component < y.component") & _may_link("x", "y", bins, percent))
-    late = _confirmed(texts, across.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")), width, percent, work, "across")
+    apart = work.keep(placed.join(split, "bucket").select("id", "component").distinct(), "apart")
+    sets = _sets(texts, apart.select(F.col("id").alias("doc_id")), width, work, "apart")
+    late = _confirmed(sets, _across(apart, sets, percent), percent, work, "across")
     component = connected_components(links.union(late), work) if not late.isEmpty() else joined
 
     of_class = classes.join(component, "id", "left").select(*same_set, F.coalesce("component", "id").alias("component_id"))
@@ -197,14 +199,36 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     )
 
 
-def _confirmed(texts: DataFrame, pairs: DataFrame, width: int, percent: int, work: Workspace, name: str) -> DataFrame:
+def _sets(texts: DataFrame, ids: DataFrame, width: int, work: Workspace, name: str) -> DataFrame:
+    """``(doc_id, shingles)`` of the texts with these ids."""
+    chosen = texts.join(if_small(work.keep(ids, f"{name}-ids")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return work.keep(chosen.mapInArrow(lambda batches: _set_batches(batches, width), "doc_id long, shingles array<long>"), f"{name}-sets")
+
+
+def _across(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of different components that may be similar enough, from ``apart(id, component)``.
+
+    Shingles are put in order of how many of these texts have them, rarest
+    first. If the first shingle that two sets share stands at places i and j,
+    they share at most 1 + min(|x| - i, |y| - j). A text edited in many places
+    starts with many shingles of its own, so this rules it out against a whole
+    group of copies at once, and no pair that is similar enough is lost.
+    """
+    entries = sets.select(F.col("doc_id").alias("id"), F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    common = entries.groupBy("shingle").agg(F.count("*").alias("texts"))
+    place = F.row_number().over(Window.partitionBy("id").orderBy("texts", "shingle"))
+    # A set shares at least this part of itself with any similar one.
+    early = entries.join(common, "shingle").withColumn("place", place).where(f"texts > 1 and (n - place + 1) * 100 >= n * {percent}")
+    early = early.join(apart, "id").select("shingle", "id", "component", "n", "place")
+    mixed = early.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
+    early = early.join(mixed, "shingle")
+    shared = f"(1 + least(x.n - x.place, y.n - y.place)) * {100 + percent} >= (x.n + y.n) * {percent}"
+    pairs = early.alias("x").join(early.alias("y"), F.expr(f"x.shingle = y.shingle AND x.component < y.component AND {shared}"))
+    return pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+
+
+def _confirmed(sets: DataFrame, pairs: DataFrame, percent: int, work: Workspace, name: str) -> DataFrame:
     """Those of the candidate pairs ``(a, b)`` whose full shingle sets are similar enough."""
-    pairs = work.keep(pairs.distinct(), f"{name}-pairs")
-    if pairs.isEmpty():
-        return pairs
-    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = texts.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(lambda batches: _set_batches(batches, width), "doc_id long, shingles array<long>")
-    sets = work.keep(sets, f"{name}-sets")
     left, right = (sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"{side}_set")) for side in "ab")
     both = pairs.join(right, "b").join(left, "a").select("a", "b", "a_set", "b_set")
     return work.keep(both.mapInArrow(lambda batches: _confirm_batches(batches, percent), "a long, b long"), f"{name}-links")

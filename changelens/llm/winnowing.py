@@ -13,14 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changelens.functions.once import with_computed
-from changelens.llm.work import Workspace
+from changelens.llm.work import Workspace, if_small
 
 # Consecutive words that count as a shared passage.
 SPAN = 10
 GRAM = 4
 WINDOW = SPAN - GRAM + 1
-# A table of hashes with at most so many rows is sent to all executors; a larger one is shuffled.
-BROADCAST_ROWS = 1_000_000
 
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -42,10 +40,6 @@ def kept_hashes(df: DataFrame, array: str = "words") -> DataFrame:
     return with_computed(grams, {"kept": F.array_distinct(_runs("grams", WINDOW, f"array_min(slice(grams, i, {WINDOW}))"))}).drop("grams")
 
 
-def _small(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``(doc_id, n_words, n_hit, items)`` for every row of ``docs(doc_id, text)``, given ``benchmark(item_id, text)``.
 
@@ -75,7 +69,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     # The null mark counts the row itself, so that repeated rows are not lost.
     entries = kept_hashes(counted).select("doc_id", F.size("words").alias("n_words"), F.explode(F.concat(F.array(F.lit(None).cast("long")), kept)).alias("mark"))
-    found = entries.join(_small(marks), "mark", "left").groupBy("doc_id", "n_words")
+    found = entries.join(if_small(marks), "mark", "left").groupBy("doc_id", "n_words")
     found = work.keep(found.agg(F.max("hit").alias("hit"), F.count_if(F.col("mark").isNull()).alias("rows")), "found")
 
     suspects = found.where("hit and doc_id is not null").select("doc_id").distinct()
@@ -83,11 +77,11 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for length in lengths:
         windows = windows.union(_windows(items.where(F.size("words") == length), "item_id", length))
     windows = work.keep(windows.groupBy("length", "high", "low").agg(F.collect_set("item_id").alias("items")), "windows")
-    again = with_computed(texts.join(_small(suspects), "doc_id", "left_semi"), {"words": words("text")})
+    again = with_computed(texts.join(if_small(suspects), "doc_id", "left_semi"), {"words": words("text")})
     places = _windows(again, "doc_id", SPAN)
     for length in lengths:
         places = places.union(_windows(again, "doc_id", length))
-    spans = work.keep(places.join(_small(windows), ["length", "high", "low"]).select("doc_id", "start", "length", "items"), "spans")
+    spans = work.keep(places.join(if_small(windows), ["length", "high", "low"]).select("doc_id", "start", "length", "items"), "spans")
 
     end = F.col("start") + F.col("length")
     before = F.max(end).over(Window.partitionBy("doc_id").orderBy("start", "length").rowsBetween(Window.unboundedPreceding, -1))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from changelens.session import run_dir
 
@@ -21,3 +22,12 @@ class Workspace:
     def keep(self, df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{self.path}/{name}")
         return self.spark.read.schema(df.schema).parquet(f"{self.path}/{name}")
+
+
+# A table of ids or hashes with at most so many rows is sent whole to the executors.
+BROADCAST_ROWS = 1_000_000
+
+
+def if_small(df: DataFrame) -> DataFrame:
+    """``df``, a narrow table that is cheap to count, marked for broadcast if it is small; else Spark shuffles it."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
