@@ -25,12 +25,12 @@ from pyspark.sql import functions as F
 from changelens.llm import text
 from changelens.llm.work import Workspace
 
-DEPTH = 5
+DEPTH = 4
 # Nodes that saw fewer than one in this many of the training bytes are not kept
 # in the model, which then stops at shorter contexts. As every byte passes one
 # node per bit and depth, a model has 8 * (DEPTH + 1) times as many nodes at
 # most, of 16 bytes each.
-SHARE = 150_000
+SHARE = 600_000
 # Words that make up more than one in this many tokens are counted where the
 # texts are read; there are no more than this many. All others are joined.
 FREQUENT = 100_000
