@@ -21,7 +21,7 @@ Clock = dt.datetime | str | Column
 # ISO-8601 instants accepted as event times: date, 'T', hours and minutes,
 # optional seconds with a 1-9 digit fraction, then 'Z' or a +HH:MM / -HH:MM
 # offset. 'T' and 'Z' may be in either case.
-ISO_INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?([Zz]|[+-][0-9]{2}:[0-9]{2})$"
+ISO_INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?([Zz]|[+-][0-9]{2}:[0-9]{2})\z"
 
 
 def to_utc_datetime(value: dt.datetime | str) -> dt.datetime:

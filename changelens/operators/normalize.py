@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from changelens.functions.language import with_first_match_language
 from changelens.functions.once import with_computed
 from changelens.functions.text import url_host, user_type_of
+from changelens.sources.keyed_log import with_json_object
 
 # The payload fields read, with their JSON path and SQL type.
 PAYLOAD_FIELDS = (
@@ -77,8 +78,7 @@ def parse_payloads(payloads: DataFrame, payload_col: str = "payload") -> DataFra
     The payload is parsed once per row, and route and reason are computed
     once from the parsed value, however many filters use them later.
     """
-    text = F.col(payload_col)
-    parsed = with_computed(payloads, {"_v": F.when(text.rlike(r"^\s*\{"), F.try_parse_json(text))})
+    parsed = with_json_object(payloads, payload_col, "_v")
     schema_text = is_text('$["$schema"]')
     route = F.when(
         F.col("_v").isNotNull() & schema_text,
@@ -108,12 +108,16 @@ def parse_payloads(payloads: DataFrame, payload_col: str = "payload") -> DataFra
 # "3" or a fraction such as 3.5 gives null instead of being converted.
 STRICT_INTEGER_FIELDS = ("page_namespace", "namespace")
 INTEGER_VARIANT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+# Only JSON true marks a bot, not the text "true" or the number 1.
+STRICT_BOOLEAN_FIELDS = ("performer_user_is_bot", "bot")
 
 
 def _field(name: str, path: str, sql_type: str) -> Column:
     value = F.try_variant_get(F.col("_v"), path, sql_type)
     if name in STRICT_INTEGER_FIELDS:
         value = F.when(F.schema_of_variant(_variant_at(path)).isin(*INTEGER_VARIANT_TYPES), value)
+    if name in STRICT_BOOLEAN_FIELDS:
+        value = F.when(F.schema_of_variant(_variant_at(path)) == "BOOLEAN", value)
     return value.alias(name)
 
 

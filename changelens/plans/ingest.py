@@ -16,6 +16,7 @@ from changelens.functions.language import with_first_match_language, with_subdom
 from changelens.functions.text import url_host as url_host_expression
 from changelens.operators import normalize as N
 from changelens.session import run_dir
+from changelens.sinks import snapshots
 from changelens.sinks.keyed_log import encode_events, write_keyed_records
 from changelens.sources.sse import read_feed_payloads
 from changelens.sources.tables import read_table
@@ -61,8 +62,7 @@ def reject_invalid_records(spark: SparkSession, tables_dir: str, out_dir: str |
     quarantine is the ``status=rejected`` folder with each reject's text.
     """
     out = out_dir or run_dir(spark, "reject_invalid_records")
-    classify_payloads(read_feed_payloads(spark, tables_dir)).write.partitionBy("status").parquet(f"{out}/classified")
-    stored = spark.read.parquet(f"{out}/classified")
+    stored = snapshots.write_and_read(classify_payloads(read_feed_payloads(spark, tables_dir)), f"{out}/classified", ("status",))
     return stored.select("feed", "frame_id", (F.col("status") == "valid").alias("valid"), "reason")
 
 
@@ -151,12 +151,11 @@ def ingest(payloads: DataFrame, languages: DataFrame, out_dir: str) -> DataFrame
         "feed", "frame_id", _status().alias("status"), "reason", *canonical,
         F.when(~F.col("valid"), F.col("payload")).alias("payload"),
     )
-    classified.write.partitionBy("status").parquet(f"{out_dir}/classified")
-    stored = spark.read.parquet(f"{out_dir}/classified")
+    stored = snapshots.write_and_read(classified, f"{out_dir}/classified", ("status",))
     events = stored.where(F.col("status") == "valid").select(*EVENT_COLUMNS)
-    write_keyed_records(encode_events(events, keep=("feed", "frame_id")), f"{out_dir}/log")
+    write_keyed_records(encode_events(events, keep=("feed", "frame_id")), snapshots.unused_path(spark, f"{out_dir}/log"))
     stored.where(F.col("status") == "rejected").select("feed", "frame_id", "reason", "payload").write.parquet(
-        f"{out_dir}/rejects"
+        snapshots.unused_path(spark, f"{out_dir}/rejects")
     )
     return events
 
@@ -190,10 +189,9 @@ def produce_event_quota(spark: SparkSession, tables_dir: str, n: int = 1000, out
     events = N.normalize_payloads(read_feed_payloads(spark, tables_dir), _languages(spark, tables_dir))
     feed_rank = F.when(F.col("feed") == "create", F.lit(0)).otherwise(F.lit(1))
     chosen = event_quota(events.select(*EVENT_COLUMNS), n).withColumn("publish_rank", feed_rank)
-    chosen.write.parquet(f"{out}/chosen")
-    stored = spark.read.parquet(f"{out}/chosen")
+    stored = snapshots.write_and_read(chosen, f"{out}/chosen")
     records = encode_events(stored, keep=("publish_rank", "feed", "frame_id"))
-    write_keyed_records(records, f"{out}/log", order_by=("publish_rank", "frame_id"))
+    write_keyed_records(records, snapshots.unused_path(spark, f"{out}/log"), order_by=("publish_rank", "frame_id"))
     return stored.select(*EVENT_COLUMNS)
 
 

@@ -57,13 +57,11 @@ def decode_log(records: DataFrame, out_dir: str) -> DataFrame:
 
     The rejects are the ``status=rejected`` part, with position and reason.
     """
-    spark = records.sparkSession
     decoded = K.decode_values(records)
     staged = decoded.select(
         *[c for c in DECODED_COLUMNS], F.col("_reason").alias("reason"), _status().alias("status")
     )
-    staged.write.partitionBy("status").parquet(f"{out_dir}/decoded")
-    stored = spark.read.parquet(f"{out_dir}/decoded")
+    stored = snapshots.write_and_read(staged, f"{out_dir}/decoded", ("status",))
     return stored.where(F.col("status") == "decoded").select(*DECODED_COLUMNS)
 
 
@@ -99,15 +97,14 @@ def load_keyed_lines(spark: SparkSession, tables_dir: str, out_dir: str | None =
     staged = decoded.select(
         "line_no", "record_key", "value", *schema.CANONICAL_FIELDS, "ts", reason.alias("reason")
     ).withColumn("status", _status("reason"))
-    staged.write.partitionBy("status").parquet(f"{out}/lines")
-    stored = spark.read.parquet(f"{out}/lines")
+    stored = snapshots.write_and_read(staged, f"{out}/lines", ("status",))
     accepted = stored.where(F.col("status") == "decoded")
     records = accepted.select(
         "line_no",
         F.encode(F.col("record_key"), "UTF-8").alias("key"),
         F.encode(F.col("value"), "UTF-8").alias("value"),
     )
-    write_keyed_records(records, f"{out}/log", order_by=("line_no",))
+    write_keyed_records(records, snapshots.unused_path(spark, f"{out}/log"), order_by=("line_no",))
     return accepted.select(*LINE_COLUMNS)
 
 
@@ -115,8 +112,9 @@ def sink_keyed_json(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Canonical events encoded as keyed records, written to the log in arrival order."""
     out = out_dir or run_dir(spark, "sink_keyed_json")
     records = encode_events(read_events(spark, tables_dir), keep=("arrival_seq",), from_instant="ts")
-    write_keyed_records(records, f"{out}/log", order_by=("arrival_seq",))
-    return spark.read.parquet(f"{out}/log").select("arrival_seq", "key", "value")
+    path = snapshots.unused_path(spark, f"{out}/log")
+    write_keyed_records(records, path, order_by=("arrival_seq",))
+    return spark.read.schema(records.schema).parquet(path).select("arrival_seq", "key", "value")
 
 
 def _landing_runs(spark: SparkSession, runs_dir: str) -> tuple[list[str], list[str]]:
@@ -130,15 +128,32 @@ def _landing_runs(spark: SparkSession, runs_dir: str) -> tuple[list[str], list[s
     return committed, unfinished
 
 
+POSITIONS = "log_partition int, log_offset long"
+
+
+def positions_near(ledger: DataFrame, within: DataFrame) -> DataFrame:
+    """The rows of ``ledger`` inside the offset range that ``within`` has in each log partition.
+
+    The ranges, one row per log partition, become a predicate, which lets
+    Parquet skip row groups outside them where the ledger is stored in order.
+    """
+    ranges = within.groupBy("log_partition").agg(F.min("log_offset").alias("lo"), F.max("log_offset").alias("hi")).collect()
+    inside = F.lit(False)
+    for row in ranges:
+        inside = inside | ((F.col("log_partition") == row["log_partition"]) & F.col("log_offset").between(row["lo"], row["hi"]))
+    return ledger.where(inside).select("log_partition", "log_offset")
+
+
 def land_events(records: DataFrame, table_dir: str, rejects_dir: str) -> DataFrame:
     """Append newly decoded events to a table partitioned by event date; returns the table.
 
     Each run stages the records it takes, appends the decoded ones to the
     table and the rest to the rejects (both tagged with the run's id), then
-    records the greatest offset it took per log partition and commits. A log
-    partition is appended in offset order, so the committed runs' offsets
-    say what is landed: a new run joins them (one row per log partition,
-    broadcast) and takes only later records. A run that died after staging
+    records the log positions it took and commits. A new run takes exactly
+    the positions that no committed run has, so slices of the log may be
+    landed in any order and may overlap. Positions are stored in order, and
+    only those within the slice's offsets are read. One run at a time may land
+    into a table. A run that died after staging
     may have appended some of its rows; those are found by its run id, which
     Parquet statistics locate without reading other files, and are not
     landed again. Nothing ever scans the whole table.
@@ -155,14 +170,8 @@ def land_events(records: DataFrame, table_dir: str, rejects_dir: str) -> DataFra
 
     committed, unfinished = _landing_runs(spark, runs_dir)
     if committed:
-        high = (
-            spark.read.parquet(*[f"{path}/landed_to" for path in committed])
-            .groupBy("log_partition")
-            .agg(F.max("landed_to").alias("_landed_to"))
-        )
-        decoded = decoded.join(F.broadcast(high), "log_partition", "left").where(
-            F.col("_landed_to").isNull() | (F.col("log_offset") > F.col("_landed_to"))
-        ).drop("_landed_to")
+        landed = spark.read.schema(POSITIONS).parquet(*[f"{path}/positions" for path in committed])
+        decoded = decoded.join(positions_near(landed, records), ["log_partition", "log_offset"], "left_anti")
     if unfinished:
         ids = [path.rsplit("-", 1)[-1] for path in unfinished]
         maybe = []
@@ -173,8 +182,9 @@ def land_events(records: DataFrame, table_dir: str, rejects_dir: str) -> DataFra
         for landed in maybe:
             decoded = decoded.join(landed.select("log_partition", "log_offset"), ["log_partition", "log_offset"], "left_anti")
 
-    decoded.select(*DECODED_COLUMNS, "_reason").write.parquet(f"{run}/staged")
-    staged = spark.read.parquet(f"{run}/staged").withColumn("landing_run", F.lit(run_id))
+    decoded = decoded.select(*DECODED_COLUMNS, "_reason")
+    decoded.write.parquet(f"{run}/staged")
+    staged = spark.read.schema(decoded.schema).parquet(f"{run}/staged").withColumn("landing_run", F.lit(run_id))
     (
         staged.where(F.col("_reason").isNull())
         .select(*DECODED_COLUMNS, "landing_run", utc_date(F.col("ts")).alias("event_date"))
@@ -186,7 +196,7 @@ def land_events(records: DataFrame, table_dir: str, rejects_dir: str) -> DataFra
     staged.where(F.col("_reason").isNotNull()).select(
         "log_partition", "log_offset", F.col("_reason").alias("reason"), "landing_run"
     ).write.mode("append").parquet(rejects_dir)
-    staged.groupBy("log_partition").agg(F.max("log_offset").alias("landed_to")).write.parquet(f"{run}/landed_to")
+    staged.select("log_partition", "log_offset").sortWithinPartitions("log_partition", "log_offset").write.parquet(f"{run}/positions")
     snapshots.mark_committed(spark, run)
     return spark.read.schema(LANDED_EVENTS).parquet(table_dir)
 
@@ -217,10 +227,14 @@ def maintain_views(spark: SparkSession, tables_dir: str, as_of: Clock = REPORT_C
 
 def scan_materialized_view(spark: SparkSession, tables_dir: str, metric: str = "top_users", scope: str = "lang",
                            out_dir: str | None = None) -> DataFrame:
-    """One view of the newest complete snapshot, found by metric and scope."""
+    """One view of the newest complete snapshot, found by metric and scope.
+
+    The views are computed first only where ``out_dir`` has no snapshot yet.
+    """
     snapshots.check_view_name(metric, scope)
     out = out_dir or run_dir(spark, "scan_materialized_view")
-    maintain_views(spark, tables_dir, out_dir=out)
+    if snapshots.latest_snapshot(spark, f"{out}/views") is None:
+        maintain_views(spark, tables_dir, out_dir=out)
     return snapshots.scan_view(spark, f"{out}/views", metric, scope)
 
 
@@ -256,27 +270,12 @@ class ViewStore:
         return None if not generations else self.spark.read.parquet(f"{generations[-1]}/tallies")
 
     def merged_positions(self, within: DataFrame | None = None) -> DataFrame | None:
-        """Positions merged so far; with ``within``, only those inside its offset range per log partition.
-
-        Increments are stored sorted by position, so the range predicate,
-        built from one row per log partition, lets the ledger scan skip the
-        row groups outside it.
-        """
+        """Positions merged so far; with ``within``, only those inside its offset range per log partition."""
         generations = self._generations()
         if not generations:
             return None
         ledger = self.spark.read.parquet(*[f"{g}/increment" for g in generations]).select("log_partition", "log_offset")
-        if within is None:
-            return ledger
-        ranges = within.groupBy("log_partition").agg(F.min("log_offset").alias("lo"), F.max("log_offset").alias("hi"))
-        bounds = ranges.collect()
-        if not bounds:
-            return ledger.limit(0)
-        predicate = None
-        for row in bounds:
-            part = (F.col("log_partition") == row["log_partition"]) & F.col("log_offset").between(row["lo"], row["hi"])
-            predicate = part if predicate is None else predicate | part
-        return ledger.where(predicate)
+        return ledger if within is None else positions_near(ledger, within)
 
     def merge(self, events: DataFrame) -> DataFrame:
         """Upsert decoded events not merged before; returns the new tallies.
@@ -290,12 +289,12 @@ class ViewStore:
         if seen is not None:
             fresh = fresh.join(seen, ["log_partition", "log_offset"], "left_anti")
         fresh.sortWithinPartitions("log_partition", "log_offset").write.parquet(f"{generation}/increment")
-        increment = dimension_tallies(self.spark.read.parquet(f"{generation}/increment"))
+        increment = dimension_tallies(self.spark.read.schema(fresh.schema).parquet(f"{generation}/increment"))
         stored = self.latest()
         tallies = increment if stored is None else views.merge_tallies(stored, increment)
         tallies.write.parquet(f"{generation}/tallies")
         snapshots.mark_committed(self.spark, generation)
-        return self.spark.read.parquet(f"{generation}/tallies")
+        return self.spark.read.schema(tallies.schema).parquet(f"{generation}/tallies")
 
     def view_rows(self, k: int = schema.TOP_K) -> DataFrame:
         """The stored views, leaderboards ranked from the full tallies."""

@@ -15,6 +15,8 @@ are ``lang``, ``user-type``, ``hour``, ``week``, ``month``, ``year`` and
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -182,6 +184,6 @@ def publish_report_snapshot(spark: SparkSession, tables_dir: str, as_of: Clock =
     """
     out = out_dir or run_dir(spark, "publish_report_snapshot")
     rows = views.compute_views(read_events(spark, tables_dir), list(REPORT_SCOPES), as_of=as_of)
-    stored = snapshots.read_snapshot(spark, snapshots.write_snapshot(rows, f"{out}/views", 0))
-    render_report_entries(spark, stored).hint("rebalance", "route").write.partitionBy("route").parquet(f"{out}/bodies")
-    return spark.read.parquet(f"{out}/bodies").select("route", "group_key", "entry")
+    stored = snapshots.read_snapshot(spark, snapshots.write_snapshot(rows, f"{out}/views", int(time.time() * 1000)))
+    bodies = snapshots.write_and_read(render_report_entries(spark, stored).hint("rebalance", "route"), f"{out}/bodies", ("route",))
+    return bodies.select("route", "group_key", "entry")

@@ -19,7 +19,7 @@ from changelens.plans.ingest import INGEST_FEEDS_SQL
 from changelens.plans.log import DECODE_EVENTS_SQL, LANDED_EVENTS, arrival_order
 from changelens.plans.statistics import ALL_COUNT_VIEWS_SQL, views_sql
 from changelens.session import run_dir
-from changelens.sources.keyed_log import decode_values
+from changelens.sources.keyed_log import decode_values, read_event_log
 from changelens.sources.tables import read_table
 from changelens.streaming import normalize as SN
 from changelens.streaming import sources as SS
@@ -191,3 +191,24 @@ _LOG_EVENTS_SQL = f"""
 STREAM_ALL_VIEWS_SQL = views_sql(_LOG_EVENTS_SQL, clock="e.log_time")
 
 STREAM_LANDED_EVENTS_SQL = f"SELECT *, CAST(timezone('UTC', ts) AS DATE) AS event_date FROM ({DECODE_EVENTS_SQL})"
+
+
+def stream_restart(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All thirty views of a stream that was stopped halfway through the log and then started again.
+
+    The log lands in two installments, split near the median of its times. The
+    stream takes the first and stops, and a second start takes the rest. The
+    result equals that of one uninterrupted run.
+    """
+    out = out_dir or run_dir(spark, "stream_restart")
+    log_dir = f"{out}/log"
+    records = read_event_log(spark, tables_dir)
+    cuts = records.select(F.unix_micros("log_time").alias("t")).approxQuantile("t", [0.5], 0.01)
+    early = F.unix_micros("log_time") < F.lit(int(cuts[0]) if cuts else 0)
+    records.where(early).write.parquet(log_dir)
+    all_views_stream(spark, log_dir, f"{out}/stream", pattern="part-*.parquet")
+    records.where(~early).write.mode("append").parquet(log_dir)
+    return all_views_stream(spark, log_dir, f"{out}/stream", pattern="part-*.parquet")
+
+
+STREAM_RESTART_SQL = STREAM_ALL_VIEWS_SQL

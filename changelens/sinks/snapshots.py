@@ -36,6 +36,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
+def unused_path(spark: SparkSession, path: str) -> str:
+    """``path``, or a new folder beside it where an earlier run has used it already."""
+    return f"{path}-{uuid.uuid4().hex}" if path_exists(spark, path) else path
+
+
+def write_and_read(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` to ``path``, or beside it if that is in use, and read it back with its schema.
+
+    So a job may run again into the same folder, and an empty table stays readable.
+    """
+    path = unused_path(df.sparkSession, path)
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def snapshot_path(root: str, snapshot_id: int) -> str:
     return f"{root.rstrip('/')}/{SNAPSHOT_PREFIX}{snapshot_id:012d}"
 

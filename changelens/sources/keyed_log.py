@@ -24,9 +24,20 @@ REASON_NO_PIPE = "no_pipe"
 DECODED_FIELDS = ("record_key",) + schema.CANONICAL_FIELDS + ("ts",)
 
 
-def _parse_object(text: Column) -> Column:
-    """The parsed VARIANT of text holding one JSON object (white space around it allowed), else null."""
-    return F.when(text.rlike(r"^\s*\{"), F.try_parse_json(text))
+def with_json_object(df: DataFrame, text_col: str, name: str) -> DataFrame:
+    """Add the parsed VARIANT of a text holding one JSON object (white space around it allowed), else null.
+
+    Spark's parser stops at the end of the first value and ignores what
+    follows. Inside another object, only text that starts with a closing brace
+    could follow unnoticed; texts with two closing braces in a row are
+    therefore parsed a second time inside an array. Of a repeated key the last
+    value counts, which Spark allows by a session setting only.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    text = F.col(text_col)
+    inside = F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))), "$.v", "variant")
+    whole = ~text.rlike(r"\}\s*\}") | F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+    return with_computed(df, {name: F.when(text.rlike(r"^\s*\{") & whole, inside)})
 
 
 def decode_values(records: DataFrame, value_col: str = "value", key_col: str | None = "record_key") -> DataFrame:
@@ -44,9 +55,8 @@ def decode_values(records: DataFrame, value_col: str = "value", key_col: str | N
     if key_col is not None:
         raw_key = F.col(key_col)
         key = [(raw_key.cast("string") if types[key_col] == "binary" else raw_key).alias("record_key")]
-    staged = with_computed(
-        records.select(*keep, *key, value.isNull().alias("_null_value"), text.alias("_text")),
-        {"_v": _parse_object(F.col("_text"))},
+    staged = with_json_object(
+        records.select(*keep, *key, value.isNull().alias("_null_value"), text.alias("_text")), "_text", "_v"
     )
     reason = F.when(F.col("_null_value"), F.lit(REASON_TOMBSTONE)).when(
         F.col("_v").isNull(), F.lit(REASON_NOT_JSON_OBJECT)

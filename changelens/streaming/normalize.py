@@ -13,13 +13,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from changelens.operators import normalize as N
+from changelens.schema import WIRE_EVENT
 from changelens.sinks.keyed_log import encode_record
 from changelens.sources.sse import FEED_TABLES, sse_payloads
 from changelens.streaming.sources import table_stream
 
+STORED = T.StructType(
+    [
+        T.StructField("feed", T.StringType()),
+        T.StructField("frame_id", T.LongType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("record_key", T.StringType()),
+        *WIRE_EVENT.fields,
+        T.StructField("key", T.BinaryType()),
+        T.StructField("value", T.BinaryType()),
+        T.StructField("payload", T.StringType()),
+        T.StructField("status", T.StringType()),
+    ]
+)
 EVENT_COLUMNS = ("feed", "frame_id") + N.CANONICAL_OUTPUT
 
 
@@ -65,12 +80,12 @@ def start_normalize_stream(payloads: DataFrame, languages: DataFrame, table: str
 
 def normalized_events(spark: SparkSession, table: str) -> DataFrame:
     """Valid events committed so far by the normalize stream."""
-    stored = spark.read.parquet(table)
+    stored = spark.read.schema(STORED).parquet(table)
     return stored.where(F.col("status") == "valid").select(*EVENT_COLUMNS)
 
 
 def rejected_payloads(spark: SparkSession, table: str) -> DataFrame:
-    stored = spark.read.parquet(table)
+    stored = spark.read.schema(STORED).parquet(table)
     return stored.where(F.col("status") == "rejected").select("feed", "frame_id", "reason", "payload")
 
 

@@ -10,11 +10,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from changelens import schema
 from changelens.sinks import snapshots
 from changelens.sources.keyed_log import read_event_log_stream
+from changelens.sources.tables import table_path
 
 START_EARLIEST = "earliest"
 START_LATEST = "latest"
@@ -22,28 +22,33 @@ START_LATEST = "latest"
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None,
                  pattern: str | None = None) -> DataFrame:
-    """Stream the files of table ``name`` in ``folder`` (``<name>.parquet`` or ``pattern``)."""
-    reader = spark.readStream.schema(schema.TABLES[name]).option("pathGlobFilter", pattern or f"{name}.parquet")
+    """Stream the files of table ``name`` in ``folder``: those matching ``pattern``, else ``<name>.parquet``.
+
+    The latter may be one file or a folder of part files.
+    """
+    reader = spark.readStream.schema(schema.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    path = table_path(folder, name)
+    if pattern is None and snapshots.is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", pattern or f"{name}.parquet").parquet(folder)
 
 
 def start_positions(spark: SparkSession, existing: DataFrame, checkpoint: str) -> DataFrame:
-    """The log position each partition starts after, fixed at the first start.
+    """The log positions present when the stream first started.
 
-    On the first start the greatest existing offset per log partition is
-    stored beside the checkpoint (one row per log partition, in its own
-    attempt folder so a start that dies mid-write is simply redone); later
-    starts read it back, so a restart neither skips nor repeats records.
+    On the first start they are stored beside the checkpoint, in an attempt
+    folder of their own so that a start that dies mid-write is simply redone;
+    later starts read them back, so a restart neither skips nor repeats records.
     """
     root = f"{checkpoint.rstrip('/')}_start_positions"
     complete = [p for p in snapshots.child_folders(spark, root) if snapshots.path_exists(spark, f"{p}/_SUCCESS")]
     if not complete:
         attempt = f"{root}/attempt-{uuid.uuid4().hex}"
-        existing.groupBy("log_partition").agg(F.max("log_offset").alias("_start_after")).write.parquet(attempt)
+        existing.select("log_partition", "log_offset").distinct().write.parquet(attempt)
         complete = [attempt]
-    return spark.read.parquet(complete[0])
+    return spark.read.schema("log_partition int, log_offset long").parquet(complete[0])
 
 
 def event_log_stream(spark: SparkSession, folder: str, start: str = START_EARLIEST, checkpoint: str | None = None,
@@ -65,10 +70,6 @@ def event_log_stream(spark: SparkSession, folder: str, start: str = START_EARLIE
         return stream
     if checkpoint is None:
         raise ValueError("start='latest' needs the checkpoint folder to remember where it started")
-    existing = spark.read.schema(schema.EVENT_LOG).option("pathGlobFilter", pattern or "event_log.parquet").parquet(folder)
-    positions = F.broadcast(start_positions(spark, existing, checkpoint))
-    return (
-        stream.join(positions, "log_partition", "left")
-        .where(F.col("_start_after").isNull() | (F.col("log_offset") > F.col("_start_after")))
-        .drop("_start_after")
-    )
+    existing = spark.read.schema(schema.EVENT_LOG)
+    existing = existing.option("pathGlobFilter", pattern).parquet(folder) if pattern else existing.parquet(table_path(folder, "event_log"))
+    return stream.join(start_positions(spark, existing, checkpoint), ["log_partition", "log_offset"], "left_anti")

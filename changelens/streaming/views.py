@@ -36,13 +36,14 @@ KEYS = ["scope", "metric", "group_key", "name"]
 class SnapshotPublisher:
     """``foreachBatch`` function merging changed tallies into the previous snapshot.
 
-    ``retain`` bounds storage on a long-running stream: once more than that
+    All snapshots are kept unless ``retain`` is given, as a reader may still
+    hold any of them. It bounds storage on a long-running stream: once more than that
     many snapshots written by this publisher exist, the oldest of *its own*
     snapshots is removed (snapshots from earlier runs are never touched).
     Readers always have the newest ``retain`` snapshots to read.
     """
 
-    def __init__(self, root: str, horizons: Sequence[str] = (), k: int = TOP_K, retain: int | None = 8):
+    def __init__(self, root: str, horizons: Sequence[str] = (), k: int = TOP_K, retain: int | None = None):
         self.root = root
         self.horizons = tuple(horizons)
         self.k = k
@@ -59,7 +60,11 @@ class SnapshotPublisher:
             candidates = updated
         else:
             kept = views.rows_from_views(snapshots.read_snapshot(spark, previous))
-            candidates = kept.join(updated.select(*KEYS), KEYS, "left_anti").unionByName(updated)
+            # One grouping keeps the newer of both rows, so that the batch, and the stateful work behind it, is used once.
+            both = kept.withColumn("_new", F.lit(0)).unionByName(updated.withColumn("_new", F.lit(1)))
+            others = [c for c in updated.columns if c not in KEYS]
+            newest = both.groupBy(*KEYS).agg(F.max_by(F.struct(*others), "_new").alias("_row"))
+            candidates = newest.select(*[F.col("_row")[c].alias(c) if c in others else F.col(c) for c in updated.columns])
         self._written.append(snapshots.write_snapshot(views.rank_rows(candidates, self.k), self.root, batch_id))
         while self.retain is not None and len(self._written) > self.retain:
             snapshots.remove_own_snapshot(spark, self._written.pop(0))
@@ -76,7 +81,7 @@ def start_view_stream(
     order_col: str | Column = "arrival_seq",
     k: int = TOP_K,
     trigger: dict | None = None,
-    retain: int | None = 8,
+    retain: int | None = None,
 ) -> StreamingQuery:
     """Start a stream keeping the requested views; returns the running query.
 
