@@ -1,4 +1,4 @@
-"""A hand-checked scenario of eighteen events with known answers."""
+"""A small scenario whose answers were worked out by hand."""
 
 from __future__ import annotations
 
@@ -11,42 +11,30 @@ from changelens.operators import views
 from changelens.plans import reports
 
 UTC = dt.timezone.utc
-NEWEST = dt.datetime(2022, 6, 15, 20, 32, 44, tzinfo=UTC)
-MIN, DAY = dt.timedelta(minutes=1), dt.timedelta(days=1)
+NEWEST = dt.datetime(2031, 3, 10, 12, 0, tzinfo=UTC)
+MINUTE, HOUR, DAY = dt.timedelta(minutes=1), dt.timedelta(hours=1), dt.timedelta(days=1)
 
-# Made up for the test: user N only touches page N, each event has its own
-# record key, and an event is a non-reverting edit unless marked.
+# Made up for the test: who, author kind, page, language, age, event type, revert.
 SCENARIO = [
-    (1, "Hebrew", 0 * MIN, "revert"),
-    (2, "English", 0 * MIN, "revert"),
-    (2, "English", 5 * MIN, "revert"),
-    (3, "Hebrew", 20 * MIN, ""),
-    (3, "Hebrew", 3 * DAY, "revert"),
-    (3, "English", 12 * MIN, "revert"),
-    (4, "Hebrew", 2 * DAY, ""),
-    (4, "Hebrew", 1 * DAY, ""),
-    (4, "Hebrew", 5 * DAY, ""),
-    (4, "English", 14 * DAY, "create"),
-    (5, "Hebrew", 19 * DAY, ""),
-    (5, "Hebrew", 10 * DAY, ""),
-    (5, "Hebrew", 3 * DAY, ""),
-    (5, "English", 13 * DAY, ""),
-    (5, "English", 13 * DAY, "create"),
-    (6, "Hebrew", 61 * DAY, ""),
-    (6, "Hebrew", 61 * DAY, "create"),
-    (6, "Hebrew", 730 * DAY, "create"),
+    ("Mora", "user", "Lake", "Norse", 10 * MINUTE, "edit", False),
+    ("Mora", "user", "Lake", "Norse", 2 * DAY, "edit", True),
+    ("Mora", "user", "River", "Tamil", 40 * DAY, "new", False),
+    ("Pell", "bot", "River", "Norse", 3 * HOUR, "edit", False),
+    ("Pell", "bot", "Lake", "Tamil", 30 * MINUTE, "new", False),
+    ("Quill", "user", "River", "Tamil", 8 * DAY, "edit", True),
+    ("Quill", "user", "River", "Tamil", 400 * DAY, "edit", False),
 ]
 
 
 @pytest.fixture(scope="module")
 def events(spark):
-    rows = []
-    for i, (user, language, age, mark) in enumerate(SCENARIO, start=1):
-        rows.append(dict(
-            arrival_seq=i, log_partition=0, log_offset=i, ingest_ts=NEWEST, record_key=str(i), event_id=i,
-            event_type="create" if mark == "create" else "edit", title=f"page{user}", username=f"User{user}",
-            user_type="user", language=language, is_revert=mark == "revert", ts=NEWEST - age,
-        ))
+    rows = [
+        dict(
+            arrival_seq=i, log_partition=0, log_offset=i, ingest_ts=NEWEST, record_key=kind, event_id=i, event_type=kind,
+            title=page, username=name, user_type=author, language=language, is_revert=revert, ts=NEWEST - age,
+        )
+        for i, (name, author, page, language, age, kind, revert) in enumerate(SCENARIO, start=1)
+    ]
     return spark.createDataFrame(rows, schema.WIKI_EVENTS)
 
 
@@ -62,27 +50,20 @@ def leaders(df):
 
 
 def test_counts_and_shares(events):
-    assert shares(reports.count_report(events, "edit", "lang", NEWEST)) == {
-        "Hebrew": (10, 71.4286), "English": (4, 28.5714)}
-    assert shares(reports.revert_report(events, "lang", NEWEST)) == {"English": (3, 60.0), "Hebrew": (2, 40.0)}
-    assert shares(reports.count_report(events, "edit", "user-type", NEWEST)) == {"user": (14, 100.0)}
-    assert shares(reports.revert_report(events, "user-type", NEWEST)) == {"user": (5, 100.0)}
-    for scope in ("lang", "user-type", "hour", "year", "all"):
-        assert reports.count_report(events, "create", scope, NEWEST).count() == 0
+    assert shares(reports.count_report(events, "edit", "lang", NEWEST)) == {"Norse": (3, 60.0), "Tamil": (2, 40.0)}
+    assert shares(reports.count_report(events, "new", "lang", NEWEST)) == {"Tamil": (2, 100.0)}
+    assert shares(reports.revert_report(events, "lang", NEWEST)) == {"Norse": (1, 50.0), "Tamil": (1, 50.0)}
+    assert shares(reports.count_report(events, "edit", "user-type", NEWEST)) == {"user": (4, 80.0), "bot": (1, 20.0)}
 
 
 def test_leaderboards(events):
-    users = leaders(reports.leaderboard_report(events, "top_users", "lang", NEWEST))
-    assert users == {
-        "Hebrew": [("User4", 3), ("User5", 3), ("User6", 3), ("User3", 2), ("User1", 1)],
-        "English": [("User2", 2), ("User5", 2), ("User3", 1), ("User4", 1)],
-    }
-    assert leaders(reports.leaderboard_report(events, "top_users", "user-type", NEWEST)) == {
-        "user": [("User5", 5), ("User4", 4), ("User3", 3), ("User6", 3), ("User2", 2)]}
+    users = lambda scope: leaders(reports.leaderboard_report(events, "top_users", scope, NEWEST))
+    assert users("lang") == {"Norse": [("Mora", 2), ("Pell", 1)], "Tamil": [("Quill", 2), ("Mora", 1), ("Pell", 1)]}
+    assert users("user-type") == {"user": [("Mora", 3), ("Quill", 2)], "bot": [("Pell", 2)]}
     pages = leaders(reports.leaderboard_report(events, "top_pages", "lang", NEWEST))
-    assert pages == {key: [(name.replace("User", "page"), n) for name, n in board] for key, board in users.items()}
+    assert pages == {"Norse": [("Lake", 2), ("River", 1)], "Tamil": [("River", 3), ("Lake", 1)]}
 
 
 def test_horizon_totals(events):
     rows = {r["horizon"]: (r["events"], r["edits"], r["reverts"]) for r in views.horizon_summary(events, NEWEST).collect()}
-    assert rows == {"hour": (5, 5, 4), "week": (10, 10, 5), "month": (15, 13, 5), "year": (17, 14, 5)}
+    assert rows == {"hour": (2, 1, 0), "week": (4, 3, 1), "month": (5, 4, 2), "year": (6, 4, 2)}

@@ -197,35 +197,24 @@ def test_empty_views_give_no_rows_and_empty_bodies(spark):
 
 
 def test_language_rules(spark):
-    # A made-up dictionary in priority order, with an empty code and a code that
-    # is a substring of common host names.
+    # Codes and names made up for the test: one code is empty, one stands twice,
+    # and one is the beginning of other host names.
     dictionary = spark.createDataFrame(
-        [(1, "ar", "Arabic"), (2, "en", "English"), (3, "de", "German"), (4, "he", "Hebrew (modern)"),
-         (5, "ia", "Interlingua"), (6, "ja", "Japanese"), (7, "", "Montenegrin"), (8, "ru", "Russian"),
-         (9, "es", "Spanish"), (10, "de", "Deutsch")],
+        [(1, "qa", "Qarin"), (2, "zor", "Zorish"), (3, "lo", "Loan"), (4, "", "Plain"), (5, "vix", "Vixen"), (6, "zor", "Second Zorish")],
         schema.LANGUAGES,
     )
-    hosts = spark.createDataFrame(
-        [(h,) for h in ["en.wikipedia.org", "de.wikipedia.org", "he.wikipedia.org", "ja.wikipedia.org",
-                        "es.wikipedia.org", "commons.wikimedia.org", "war.wikipedia.org", "ja.wiktionary.org",
-                        "ru.wiktionary.org", "localhost", "DE.wikipedia.org:443", "localhost:8080"]],
-        "host string",
-    )
+    expected = {  # host: first code found beside a dot, code of the first label
+        "qa.site.example": ("Qarin", "Qarin"),
+        "zor.site.example": ("Zorish", "Zorish"),
+        "vix.site.example": ("Plain", "Vixen"),
+        "aqua.lotus.example": ("Loan", "English"),
+        "QA.site.example:443": ("Plain", "Qarin"),
+        "localhost": ("English", "English"),
+    }
+    hosts = spark.createDataFrame([(h,) for h in expected], "host string")
     first = {r["host"]: r["language"] for r in with_first_match_language(hosts, dictionary).collect()}
     label = {r["host"]: r["language"] for r in with_subdomain_language(hosts, dictionary).collect()}
-    assert first == {
-        "en.wikipedia.org": "English", "de.wikipedia.org": "German", "he.wikipedia.org": "Hebrew (modern)",
-        "ja.wikipedia.org": "Interlingua", "es.wikipedia.org": "Interlingua",
-        "commons.wikimedia.org": "Interlingua", "war.wikipedia.org": "Arabic",
-        "ja.wiktionary.org": "Japanese", "ru.wiktionary.org": "Montenegrin", "localhost": "English",
-        "DE.wikipedia.org:443": "Interlingua", "localhost:8080": "English",
-    }
-    assert label == {
-        "en.wikipedia.org": "English", "de.wikipedia.org": "German", "he.wikipedia.org": "Hebrew (modern)",
-        "ja.wikipedia.org": "Japanese", "es.wikipedia.org": "Spanish", "commons.wikimedia.org": "English",
-        "war.wikipedia.org": "English", "ja.wiktionary.org": "Japanese", "ru.wiktionary.org": "Russian",
-        "localhost": "English", "DE.wikipedia.org:443": "German", "localhost:8080": "English",
-    }
+    assert {h: (first[h], label[h]) for h in expected} == expected
 
 
 def test_first_match_join_path_equals_inline_path(spark):
