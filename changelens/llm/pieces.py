@@ -43,7 +43,9 @@ def build(model: bytes):
     pieces = [(p.piece, p.score) for p in proto.pieces]
     unknown = next(i for i, p in enumerate(proto.pieces) if p.type == _UNKNOWN)
     if trained.model_type == _UNIGRAM:
-        inner = models.Unigram(pieces, unknown, trained.byte_fallback)
+        # Text never stands for a control piece, so these get names with a character that no text has.
+        named = [(f"\uFFFF{piece}" if p.type == _CONTROL else piece, score) for p, (piece, score) in zip(proto.pieces, pieces)]
+        inner = models.Unigram(named, unknown, trained.byte_fallback)
     elif trained.model_type == _BPE:
         inner = models.BPE(
             vocab={piece: i for i, (piece, _) in enumerate(pieces)},
