@@ -17,9 +17,8 @@ from changelens.sources.tables import table_path
 
 def drop_poor(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    labels = spark.read.parquet(table_path(tables_dir, "labels")).select("doc_id")
-    marked = quality.document_statistics(docs.join(labels, "doc_id", "left_semi"))
-    score = quality.text_scorer(queries.quality_model(spark, tables_dir, marked))
+    # Labels are joined with the statistics, so that no text is shuffled.
+    score = quality.text_scorer(queries.quality_model(spark, tables_dir, quality.document_statistics(docs)))
     return docs.where(score(F.coalesce("text", F.lit(""))) >= queries.GOOD)
 
 
