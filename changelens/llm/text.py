@@ -14,8 +14,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Texts are handled in slices of about this many bytes, which bounds the
-# memory of the arrays derived from them. A longer text forms its own slice.
-SLICE_BYTES = 2_000_000
+# memory of the arrays derived from them: up to a hundred bytes for each one
+# of text. A longer text forms its own slice.
+SLICE_BYTES = 500_000
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 2**64)
