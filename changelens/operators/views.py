@@ -302,6 +302,15 @@ def rows_from_views(view_rows: DataFrame) -> DataFrame:
     )
 
 
+def _view_entries(events: DataFrame, scopes: Sequence[str], metrics: Sequence[str], as_of: Clock | None,
+                  order_col: str | Column, ts_col: str) -> DataFrame:
+    """Unranked entries of the requested views, as ``unpivot_tallies`` gives them."""
+    scopes = list(dict.fromkeys(scopes))
+    families = list(dict.fromkeys(family_of(s) for s in scopes))
+    horizons = [h for h, _ in HORIZONS if h in scopes]
+    return unpivot_tallies(tally_views(events, families, metrics, as_of, horizons, order_col, ts_col), horizons)
+
+
 def compute_views(
     events: DataFrame,
     scopes: Sequence[str],
@@ -315,31 +324,24 @@ def compute_views(
 
     Counts carry their count in ``counter`` and null rank, name and is_bot.
     """
-    scopes = list(dict.fromkeys(scopes))
-    families = list(dict.fromkeys(family_of(s) for s in scopes))
-    horizons = [h for h, _ in HORIZONS if h in scopes]
-    tallies = tally_views(events, families, metrics, as_of, horizons, order_col, ts_col)
-    return rank_tallies(tallies, horizons, k)
+    return rank_rows(_view_entries(events, scopes, metrics, as_of, order_col, ts_col), k)
 
 
 def count_view(events: DataFrame, scope: str, metric: str, as_of: Clock | None = None, ts_col: str = "ts") -> DataFrame:
     """One count view as (scope, metric, group_key, event_count)."""
-    if metric not in COUNT_METRICS:
-        raise ValueError(f"unknown count metric {metric!r}")
-    return (
-        compute_views(events, [scope], [metric], as_of, ts_col=ts_col)
-        .select("scope", "metric", "group_key", F.col("counter").alias("event_count"))
-    )
+    return count_views(events, [scope], [metric], as_of, ts_col)
 
 
 def count_views(events: DataFrame, scopes: Sequence[str], metrics: Sequence[str] = COUNT_METRICS,
                 as_of: Clock | None = None, ts_col: str = "ts") -> DataFrame:
-    """Several count views in one pass as (scope, metric, group_key, event_count)."""
+    """Several count views in one pass as (scope, metric, group_key, event_count).
+
+    Counts need no ranking, so the events are shuffled once, already counted.
+    """
     if not set(metrics) <= set(COUNT_METRICS):
         raise ValueError("count_views takes count metrics only")
-    return compute_views(events, scopes, metrics, as_of, ts_col=ts_col).select(
-        "scope", "metric", "group_key", F.col("counter").alias("event_count")
-    )
+    entries = _view_entries(events, scopes, metrics, as_of, "arrival_seq", ts_col)
+    return entries.select("scope", "metric", "group_key", F.col("counter").alias("event_count"))
 
 
 def share_of_total(counts: DataFrame, view_cols: Sequence[str] = ("scope", "metric")) -> DataFrame:

@@ -33,6 +33,12 @@ def test_all_views_scans_once_and_limits_before_the_shuffle(spark, sf_0_001):
     assert text.count("Exchange hashpartitioning") == 2
 
 
+@pytest.mark.parametrize("plan", [S.count_edit_by_lang, S.count_revert_by_user_type, S.count_new_by_horizon], ids=lambda p: p.__name__)
+def test_counts_shuffle_once(spark, sf_0_001, plan):
+    text = plan_text(plan(spark, sf_0_001))
+    assert text.count("Exchange") == 1 and "Window" not in text and "SortAggregate" not in text
+
+
 def test_filters_reach_the_scan(spark, sf_0_001):
     recency = plan_text(S.filter_recency(spark, sf_0_001))
     assert "PushedFilters: [IsNotNull(ts), GreaterThanOrEqual(ts," in recency
