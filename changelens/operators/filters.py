@@ -55,3 +55,19 @@ def filter_recency(events: DataFrame, as_of: Clock, horizon: str = "week", ts_co
         # On a table partitioned by UTC event date this prunes whole folders.
         condition = condition & (F.col("event_date") >= utc_date(bound))
     return events.where(condition)
+
+
+# What makes two rows deliveries of the same event; null equals null.
+EVENT_CONTENT = ("record_key", "event_id", "event_type", "title", "username", "user_type", "language", "is_revert", "ts")
+
+
+def drop_replays(events: DataFrame) -> DataFrame:
+    """The first delivery of each event by ``arrival_seq``, with ``deliveries``, the number of its rows.
+
+    Every value is kept by its own ``min_by`` over fixed-width columns, so the
+    rows are combined before the shuffle in a hash aggregate, however often
+    one event was delivered.
+    """
+    order = F.coalesce("arrival_seq", F.lit(2**63 - 1))
+    delivery = [F.min_by(c, order).alias(c) for c in events.columns if c not in EVENT_CONTENT]
+    return events.groupBy(*EVENT_CONTENT).agg(*delivery, F.count("*").alias("deliveries")).select(*events.columns, "deliveries")

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from changelens import schema
 from changelens.functions.time import Clock, clock_column, epoch_millis, utc_date
-from changelens.operators import views
+from changelens.operators import filters, views
 from changelens.plans.common import REPORT_CLOCK
 from changelens.plans.statistics import views_sql
 from changelens.session import run_dir
@@ -238,6 +238,26 @@ def scan_materialized_view(spark: SparkSession, tables_dir: str, metric: str = "
     return snapshots.scan_view(spark, f"{out}/views", metric, scope)
 
 
+def drop_replayed_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Events that the log delivered several times, once each, with their number of deliveries.
+
+    The clean events are also written as a table ``wiki_events`` below
+    ``out_dir``, which any job over events can then read in place of the first.
+    """
+    out = out_dir or run_dir(spark, "drop_replayed_events")
+    kept = snapshots.write_and_read(filters.drop_replays(read_events(spark, tables_dir)), f"{out}/deliveries")
+    snapshots.write_and_read(kept.drop("deliveries"), f"{out}/wiki_events.parquet")
+    return kept
+
+
+DROP_REPLAYED_EVENTS_SQL = """
+SELECT *, count(*) OVER (PARTITION BY record_key, event_id, event_type, title, username, user_type, language, is_revert, ts) AS deliveries
+FROM wiki_events
+QUALIFY row_number() OVER (
+  PARTITION BY record_key, event_id, event_type, title, username, user_type, language, is_revert, ts ORDER BY arrival_seq) = 1
+"""
+
+
 # --- incremental views ----------------------------------------------------------
 
 DIMENSION_FAMILIES = ("lang", "user-type")

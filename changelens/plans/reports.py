@@ -16,15 +16,17 @@ are ``lang``, ``user-type``, ``hour``, ``week``, ``month``, ``year`` and
 from __future__ import annotations
 
 import time
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelens.functions.time import Clock
 from changelens.operators import views
 from changelens.operators.filters import resolve_event_type
+from changelens.plans import log
 from changelens.plans.common import REPORT_CLOCK
-from changelens.schema import REPORT_SCOPES, TOP_K
+from changelens.schema import COUNT_METRICS, REPORT_SCOPES, TOP_K, VIEW_SCOPES
 from changelens.session import run_dir
 from changelens.sinks import snapshots
 from changelens.sources.tables import read_events
@@ -111,79 +113,122 @@ WHERE rank <= 5
 """
 
 
+ANSWER_ROUTES_FROM_STORE_SQL = f"""
+WITH stored AS ({log.MAINTAIN_VIEWS_SQL}),
+routes(metric, route) AS (VALUES ('edits', 'count/edit/'), ('news', 'count/new/'), ('reverts', 'count-revert/'),
+                                 ('top_users', 'mostActiveUsers/'), ('top_pages', 'mostActivePages/'))
+SELECT route || scope AS path, group_key, rank, name, counter, is_bot,
+       CASE WHEN rank IS NULL THEN 100.0 * counter / sum(counter) OVER (PARTITION BY metric, scope) END AS pct
+FROM stored JOIN routes USING (metric)
+"""
+
+
 # --- rendering -----------------------------------------------------------------
 
+# Path of each kind of route below which the scopes stand, and the metric behind it.
+ROUTES = {"count/edit": "edits", "count/new": "news", "count-revert": "reverts", "mostActiveUsers": "top_users", "mostActivePages": "top_pages"}
+# Groups in one part of a body.
+PART_GROUPS = 10_000
 
-def route_catalog(spark: SparkSession) -> DataFrame:
+
+def route_catalog(spark: SparkSession, scopes: Sequence[str] = REPORT_SCOPES) -> DataFrame:
     """Every valid route with the scope and metric behind it (a fixed, small table)."""
-    rows = []
-    for scope in REPORT_SCOPES:
-        rows.append((f"count/edit/{scope}", scope, "edits"))
-        rows.append((f"count/new/{scope}", scope, "news"))
-        rows.append((f"count-revert/{scope}", scope, "reverts"))
-        rows.append((f"mostActiveUsers/{scope}", scope, "top_users"))
-        rows.append((f"mostActivePages/{scope}", scope, "top_pages"))
+    rows = [(f"{route}/{scope}", scope, metric) for route, metric in ROUTES.items() for scope in scopes]
     return spark.createDataFrame(rows, "route string, scope string, metric string")
 
 
-def render_report_entries(spark: SparkSession, view_rows: DataFrame) -> DataFrame:
-    """Render view rows as the members of each route's JSON body.
+def _json_text(value: str) -> Column:
+    """A string column as a JSON string."""
+    return F.regexp_replace(F.to_json(F.array(value)), r"^\[|\]$", "")
+
+
+def _users_or_pages(with_bots: bool) -> Column:
+    """The JSON list of one group's ranked rows, as an aggregate."""
+    item = F.struct("name", "counter", *([F.col("is_bot").alias("isBot")] if with_bots else []))
+    ranked = F.sort_array(F.collect_list(F.struct("rank", F.to_json(item).alias("item"))))
+    return F.concat(F.lit("["), F.array_join(ranked["item"], ","), F.lit("]"))
+
+
+def _members(view_rows: DataFrame) -> DataFrame:
+    """``(scope, metric, group_key, member)``: each group as a member of its view's JSON object."""
+    counts = view_rows.where(F.col("metric").isin(*COUNT_METRICS)).withColumnRenamed("counter", "event_count")
+    pair = F.to_json(F.array(F.col("event_count").cast("double"), "pct"))
+    entries = views.share_of_total(counts).select("scope", "metric", "group_key", pair.alias("entry"))
+    for metric in ("top_users", "top_pages"):
+        top = view_rows.where(F.col("metric") == metric).groupBy("scope", "metric", "group_key")
+        entries = entries.unionByName(top.agg(_users_or_pages(metric == "top_users").alias("entry")))
+    return entries.select("scope", "metric", "group_key", F.concat(_json_text("group_key"), F.lit(":"), "entry").alias("member"))
+
 
-    A body maps each group to ``[count, percent]`` for count routes and to an
-    ordered list of ``{name, counter[, is_bot]}`` for leaderboards. One row
-    per (route, group_key) holds that member's value as JSON text, so a view
-    with many groups is rendered in parallel, and a server assembles the
-    document by streaming one route's members in group order. A route with no rows gets one
-    row with a null group and its whole empty body: ``{}``, or for reverts
-    the text the service answers with.
+def route_bodies(view_rows: DataFrame, scopes: Sequence[str] = REPORT_SCOPES) -> DataFrame:
+    """``(route, part, body)``: the whole JSON response of every route.
+
+    A body maps each group to ``[count, percent]`` for count routes and to the
+    ordered list of ``{name, counter[, isBot]}`` for leaderboards. Without
+    groups it is ``{}``, or for reverts the text the service answers with.
+
+    Views by record key can have any number of groups, so a large body comes
+    in parts of about ``PART_GROUPS`` groups. Joined by ascending ``part``
+    they form one document.
     """
-    counts = view_rows.where(F.col("rank").isNull()).select(
-        "scope", "metric", "group_key", F.col("counter").alias("event_count")
-    )
-    shares = views.share_of_total(counts)
-    count_entries = shares.select(
-        "scope",
-        "metric",
-        "group_key",
-        F.to_json(F.array(F.col("event_count").cast("double"), F.col("pct"))).alias("entry"),
+    view, members = ["scope", "metric"], _members(view_rows)
+    # One row per view. Its first group opens the body and its last one closes it.
+    sizes = members.groupBy(*view).agg(
+        F.ceil(F.count("*") / PART_GROUPS).cast("int").alias("parts"), F.min("group_key").alias("first"), F.max("group_key").alias("last")
     )
-    ranked = view_rows.where(F.col("rank").isNotNull())
-    item = F.when(
-        F.col("metric") == "top_users",
-        F.to_json(F.struct("name", "counter", "is_bot")),
-    ).otherwise(F.to_json(F.struct("name", "counter")))
-    top_entries = (
-        ranked.groupBy("scope", "metric", "group_key")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", item.alias("item")))).alias("items"))
-        .select(
-            "scope",
-            "metric",
-            "group_key",
-            F.concat(F.lit("["), F.array_join(F.transform("items", lambda x: x["item"]), ","), F.lit("]")).alias("entry"),
-        )
+    part = (
+        F.when(F.col("group_key") == F.col("first"), 0)
+        .when(F.col("group_key") == F.col("last"), F.col("parts") - 1)
+        .otherwise(F.pmod(F.xxhash64("group_key"), "parts").cast("int"))
     )
-    entries = count_entries.unionByName(top_entries)
-    catalog = F.broadcast(route_catalog(spark))
-    present = catalog.join(entries, ["scope", "metric"]).select("route", "group_key", "entry")
-    empty = catalog.join(entries.select("scope", "metric").distinct(), ["scope", "metric"], "left_anti").select(
-        "route",
-        F.lit(None).cast("string").alias("group_key"),
-        F.when(F.col("metric") == "reverts", F.lit(f'"{NO_REVERTS_BODY}"')).otherwise(F.lit("{}"))
-        .alias("entry"),
-    )
-    return present.unionByName(empty)
+    ordered = F.sort_array(F.collect_list(F.struct("group_key", "member")))
+    parts = members.join(F.broadcast(sizes), view).groupBy(*view, "parts", part.alias("part")).agg(F.array_join(ordered["member"], ",").alias("text"))
+    opening = F.when(F.col("part") == 0, "{").otherwise(",")
+    closing = F.when(F.col("part") == F.col("parts") - 1, "}").otherwise("")
+    empty = F.when(F.col("metric") == "reverts", f'"{NO_REVERTS_BODY}"').otherwise("{}")
+    routes = F.broadcast(route_catalog(view_rows.sparkSession, scopes))
+    found = parts.select(*view, "part", F.concat(opening, "text", closing).alias("body"))
+    return found.join(routes, view, "right").select("route", F.coalesce("part", F.lit(0)).alias("part"), F.coalesce("body", empty).alias("body"))
+
+
+def report_top_users_json(spark: SparkSession, tables_dir: str, scope: str = "lang", as_of: Clock = REPORT_CLOCK,
+                          k: int = TOP_K) -> DataFrame:
+    """The most-active-users route as one JSON text, groups in code point order.
+
+    The text is a single value and so must fit into one task; ``route_bodies``
+    has no such bound.
+    """
+    groups = report_top_users(spark, tables_dir, scope, as_of, k).groupBy("group_key").agg(_users_or_pages(True).alias("entry"))
+    members = F.sort_array(F.collect_list(F.struct("group_key", F.concat(_json_text("group_key"), F.lit(":"), "entry").alias("member"))))
+    return groups.agg(F.concat(F.lit("{"), F.array_join(members["member"], ","), F.lit("}")).alias("body"))
 
 
 def publish_report_snapshot(spark: SparkSession, tables_dir: str, as_of: Clock = REPORT_CLOCK,
                             out_dir: str | None = None) -> DataFrame:
-    """Every route for every valid scope and type, rendered as JSON body members.
+    """The JSON response of every route for every valid scope and type.
 
     The views are computed in one pass and stored as a snapshot; the bodies
-    are rendered from the stored rows and written beside them, partitioned
-    by route, so a server reads one route's folder per request.
+    are rendered from the stored rows and written beside them.
     """
     out = out_dir or run_dir(spark, "publish_report_snapshot")
     rows = views.compute_views(read_events(spark, tables_dir), list(REPORT_SCOPES), as_of=as_of)
     stored = snapshots.read_snapshot(spark, snapshots.write_snapshot(rows, f"{out}/views", int(time.time() * 1000)))
-    bodies = snapshots.write_and_read(render_report_entries(spark, stored).hint("rebalance", "route"), f"{out}/bodies", ("route",))
-    return bodies.select("route", "group_key", "entry")
+    return snapshots.write_and_read(route_bodies(stored), f"{out}/bodies")
+
+
+def answer_routes_from_store(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The rows behind every route, read from the newest stored views instead of counting events again.
+
+    ``out_dir`` is the folder that ``maintain_views`` publishes to; the views
+    are computed first only where it has no snapshot yet. The JSON responses
+    are written to ``bodies`` below it.
+    """
+    out = out_dir or run_dir(spark, "answer_routes_from_store")
+    if snapshots.latest_snapshot(spark, f"{out}/views") is None:
+        log.maintain_views(spark, tables_dir, out_dir=out)
+    stored = snapshots.read_snapshot(spark, snapshots.latest_snapshot(spark, f"{out}/views"))
+    snapshots.write_and_read(route_bodies(stored, VIEW_SCOPES), f"{out}/bodies")
+    totals = stored.where(F.col("metric").isin(*COUNT_METRICS)).groupBy("scope", "metric").agg(F.sum("counter").alias("total"))
+    routes = route_catalog(spark, VIEW_SCOPES).withColumnRenamed("route", "path")
+    answers = stored.join(F.broadcast(routes), ["scope", "metric"]).join(F.broadcast(totals), ["scope", "metric"], "left")
+    return answers.select("path", "group_key", "rank", "name", "counter", "is_bot", (F.lit(100.0) * F.col("counter") / F.col("total")).alias("pct"))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
-from changelens.plans import reports, statistics as S
+from changelens.plans import log, reports, statistics as S
 from support import assert_matches_sql, spark_rows
 
 CASES = [
@@ -99,26 +101,75 @@ def test_report_arguments_are_checked(spark, sf_0_001):
     assert sorted(alias) == sorted(spark_rows(reports.report_count(spark, sf_0_001, "new", "lang")))
 
 
-def test_report_snapshot_renders_every_route(spark, sf_0_001):
-    rendered = reports.publish_report_snapshot(spark, sf_0_001)
-    routes = {r["route"] for r in rendered.select("route").distinct().collect()}
-    assert len(routes) == 35
+@pytest.mark.parametrize("tables", ["sf_0_001", "odd"])
+def test_stored_answers_and_replays_match_sql(spark, request, tables):
+    tables_dir = request.getfixturevalue(tables)
+    for plan, sql in ((reports.answer_routes_from_store, reports.ANSWER_ROUTES_FROM_STORE_SQL), (log.drop_replayed_events, log.DROP_REPLAYED_EVENTS_SQL)):
+        assert_matches_sql(plan(spark, tables_dir), sql, tables_dir, plan.__name__)
+
+
+def test_dropping_replays_twice_drops_nothing_more(spark, odd, scratch):
+    once = log.drop_replayed_events(spark, odd, scratch)
+    assert once.agg(F.sum("deliveries")).first()[0] == reports.read_events(spark, odd).count() > once.count()
+    twice = log.drop_replayed_events(spark, scratch)
+    assert sorted(map(str, twice.drop("deliveries").collect())) == sorted(map(str, once.drop("deliveries").collect()))
+
 
+def _documents(bodies) -> dict:
+    parts = {}
+    for r in bodies.orderBy("route", "part").collect():
+        parts[r["route"]] = parts.get(r["route"], "") + r["body"]
+    return {route: json.loads(body) for route, body in parts.items()}
 
-def test_report_bodies_agree_with_the_reports(spark, sf_0_01):
-    import json
 
-    bodies = reports.publish_report_snapshot(spark, sf_0_01)
-    counts = {r["group_key"]: json.loads(r["entry"]) for r in bodies.where("route = 'count/edit/lang'").collect()}
-    expected = {r["group_key"]: (r["event_count"], r["pct"]) for r in reports.report_count(spark, sf_0_01).collect()}
-    assert set(counts) == set(expected)
-    for key, (n, pct) in expected.items():
-        assert counts[key][0] == n and abs(counts[key][1] - pct) < 1e-9
-    users = {r["group_key"]: json.loads(r["entry"]) for r in bodies.where("route = 'mostActiveUsers/lang'").collect()}
+def _users(rows) -> dict:
     top = {}
-    for r in reports.report_top_users(spark, sf_0_01).orderBy("rank").collect():
-        top.setdefault(r["group_key"], []).append({"name": r["name"], "counter": r["counter"], "is_bot": r["is_bot"]})
-    assert users == top
+    for r in rows.orderBy("rank").collect():
+        top.setdefault(r["group_key"], []).append({"name": r["name"], "counter": r["counter"], "isBot": r["is_bot"]})
+    return top
+
+
+@pytest.mark.parametrize("part_groups", [10_000, 3])
+def test_report_bodies_agree_with_the_reports(spark, sf_0_001, monkeypatch, part_groups):
+    monkeypatch.setattr(reports, "PART_GROUPS", part_groups)
+    bodies = _documents(reports.publish_report_snapshot(spark, sf_0_001))
+    assert len(bodies) == 35
+    for scope in ("lang", "year", "all"):
+        expected = {r["group_key"]: [r["event_count"], pytest.approx(r["pct"])] for r in reports.report_count(spark, sf_0_001, scope=scope).collect()}
+        assert bodies[f"count/edit/{scope}"] == expected
+        assert bodies[f"mostActiveUsers/{scope}"] == _users(reports.report_top_users(spark, sf_0_001, scope))
+
+
+def test_bodies_of_empty_views(spark, sf_0_001):
+    rows = reports.views.compute_views(reports.read_events(spark, sf_0_001).limit(0), ["lang"])
+    bodies = _documents(reports.route_bodies(rows, ["lang"]))
+    assert bodies.pop("count-revert/lang") == "No Revert actions recorded"
+    assert list(bodies.values()) == [{}] * 4
+
+
+def test_leaderboard_as_one_json_text(spark, sf_0_001, odd, tmp_path):
+    for tables in (sf_0_001, odd):
+        (row,) = reports.report_top_users_json(spark, tables).collect()
+        expected = _users(reports.report_top_users(spark, tables))
+        assert row["body"] == json.dumps(dict(sorted(expected.items())), ensure_ascii=False, separators=(",", ":"))
+    # Made up for the test: a name with every kind of character that JSON escapes.
+    events = reports.read_events(spark, sf_0_001).limit(1).withColumns({"username": F.lit('a"\\/\n\x1fé😀'), "language": F.lit("[x]")})
+    events.write.parquet(f"{tmp_path}/wiki_events.parquet")
+    (row,) = reports.report_top_users_json(spark, str(tmp_path)).collect()
+    assert row["body"].startswith('{"[x]":[{"name":"a\\"\\\\/\\n\\u001Fé😀","counter":1,"isBot":')
+    events.limit(0).write.parquet(f"{tmp_path}/none/wiki_events.parquet")
+    assert reports.report_top_users_json(spark, f"{tmp_path}/none").first()["body"] == "{}"
+
+
+def test_routes_are_answered_from_stored_views(spark, sf_0_001, scratch):
+    first = reports.answer_routes_from_store(spark, sf_0_001, scratch)
+    # Without tables to read, the answers can only come from the store.
+    again = reports.answer_routes_from_store(spark, f"{scratch}/no-tables", scratch)
+    assert sorted(map(str, first.collect())) == sorted(map(str, again.collect()))
+    stored = spark_rows(log.maintain_views(spark, sf_0_001))
+    assert first.count() == len(stored)
+    sums = first.where("path like 'count%'").groupBy("path").agg(F.sum("pct").alias("pct")).collect()
+    assert sums and all(r["pct"] == pytest.approx(100) for r in sums)
 
 
 _HORIZON_SECONDS = {"hour": 3600, "week": 604800, "month": 2592000, "year": 31536000}
