@@ -71,6 +71,26 @@ def decode_events(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return decode_log(K.read_event_log(spark, tables_dir), out)
 
 
+def screen_event_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Log records that would stop a consumer, with one row per fault.
+
+    Such a record has no value that decodes (fault ``value``), or lacks a
+    usable ``timestamp``, ``event_type``, ``user_type`` or ``is_revert``.
+
+    All records are written, unchanged, to ``screened`` below ``out_dir`` in
+    one folder per set of faults: ``faults=none`` is a log that can be
+    consumed, the others hold what is to be repaired.
+    """
+    out = out_dir or run_dir(spark, "screen_event_log")
+    records = K.read_event_log(spark, tables_dir)
+    decoded = K.decode_values(records.select(F.struct(*records.columns).alias("record"), "record_key", "value"))
+    required = {"timestamp": "ts", "event_type": "event_type", "user_type": "user_type", "is_revert": "is_revert"}
+    lacking = F.concat_ws(",", *[F.when(F.col(column).isNull(), fault) for fault, column in required.items()])
+    faults = F.when(F.col("_reason").isNotNull(), "value").when(lacking == "", "none").otherwise(lacking)
+    screened = snapshots.write_and_read(decoded.select("record.*", faults.alias("faults")), f"{out}/screened", ("faults",))
+    return screened.where("faults != 'none'").select("log_partition", "log_offset", F.explode(F.split("faults", ",")).alias("fault"))
+
+
 def parse_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each decoded record's event time as an instant and as epoch milliseconds."""
     events, _ = K.decode_events(K.read_event_log(spark, tables_dir))
@@ -371,6 +391,18 @@ DECODE_EVENTS_SQL = _decoded_sql(
     "log_partition, log_offset, log_time, decode(record_key) AS record_key",
 )
 
+SCREEN_EVENT_LOG_SQL = f"""
+SELECT log_partition, log_offset, 'value' AS fault FROM (SELECT *, decode(value) AS text FROM event_log)
+WHERE json_type(CASE WHEN json_valid(text) THEN text END) IS DISTINCT FROM 'OBJECT'
+UNION ALL
+SELECT log_partition, log_offset, fault FROM (
+  SELECT log_partition, log_offset, unnest([
+    CASE WHEN ts IS NULL THEN 'timestamp' END, CASE WHEN event_type IS NULL THEN 'event_type' END,
+    CASE WHEN user_type IS NULL THEN 'user_type' END, CASE WHEN is_revert IS NULL THEN 'is_revert' END]) AS fault
+  FROM ({DECODE_EVENTS_SQL}))
+WHERE fault IS NOT NULL
+"""
+
 PARSE_EVENT_TIME_SQL = f"""
 SELECT log_partition, log_offset, ts, CAST(floor(epoch_us(ts) / 1000) AS BIGINT) AS epoch_ms
 FROM ({DECODE_EVENTS_SQL})

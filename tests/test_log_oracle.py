@@ -31,6 +31,20 @@ def test_plan_matches_sql(spark, request, tables, plan, sql):
     assert_matches_sql(plan(spark, tables_dir), sql, tables_dir, plan.__name__)
 
 
+@pytest.mark.parametrize("tables", ["sf_0_001", "odd"])
+def test_screening_splits_the_whole_log(spark, request, tables, scratch):
+    from changelens.sources.keyed_log import read_event_log
+
+    tables_dir = request.getfixturevalue(tables)
+    faults = L.screen_event_log(spark, tables_dir, scratch)
+    assert_matches_sql(faults, L.SCREEN_EVENT_LOG_SQL, tables_dir, "screen_event_log")
+    log = read_event_log(spark, tables_dir)
+    parts = spark.read.parquet(f"{scratch}/screened").select(*log.columns)
+    assert log.exceptAll(parts).isEmpty() and parts.count() == log.count()
+    usable = spark.read.parquet(f"{scratch}/screened/faults=none")
+    assert usable.columns == log.columns
+
+
 def test_sink_round_trips_every_event(spark, odd):
     events = read_events(spark, odd)
     records = L.sink_keyed_json(spark, odd)

@@ -190,7 +190,7 @@ def test_empty_views_give_no_rows_and_empty_bodies(spark):
     assert reports.count_report(df, "new", "lang").count() == 0
     assert reports.revert_report(df, "lang").count() == 0
     rows = views.compute_views(df, ["lang"], as_of=AS_OF)
-    bodies = {r["route"]: r["entry"] for r in reports.render_report_entries(spark, rows).collect()}
+    bodies = {r["route"]: r["body"] for r in reports.route_bodies(rows).collect()}
     assert bodies["count/new/lang"] == "{}"
     assert bodies["count-revert/lang"] == '"No Revert actions recorded"'
     assert bodies["mostActiveUsers/lang"] != "{}"
