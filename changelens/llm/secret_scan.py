@@ -21,7 +21,15 @@ from changelens.llm import text
 from changelens.llm.work import Workspace
 
 # Raise this whenever a rule changes: blobs are then scanned anew.
-RULES_VERSION = 1
+RULES_VERSION = 2
+
+# A private key reaches from its heading to its end line. Where that is missing,
+# also because another heading comes first, it takes in the encryption headers
+# and the base64 lines that follow, the last of which may be short. Line breaks
+# may be written as \n or have become spaces.
+_BREAK = r"(?:\s|\\[rn])++"
+_KEY_LINES = rf"(?:{_BREAK}(?:Proc-Type|DEK-Info):[^\n\\]*+)*+(?:(?:{_BREAK}[A-Za-z0-9+/]{{16,}}+=*+)++(?:{_BREAK}[A-Za-z0-9+/]++=*+(?=[\x20\t\r]*+(?:[\n\\\"']|\Z)))?)?"
+_PRIVATE_KEY = rf"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?:[^-]|-(?!----(?:BEGIN|END) ))*+-----END [A-Z ]*PRIVATE KEY-----|{_KEY_LINES})"
 
 # Each kind with its pattern, the group that holds the secret itself, the fewest
 # characters of that group, and words of which a text must hold one for the
@@ -33,7 +41,7 @@ RULES = {
     # Shorter runs of hex digits would be dropped, so the pattern asks for 16 at once.
     "hex": (r"[0-9a-f]{16,}", 0, 16, ("",)),
     # Kinds beyond the three counted ones.
-    "private_key": (r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1, ("private key",)),
+    "private_key": (_PRIVATE_KEY, 0, 1, ("private key",)),
     "jwt": (r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", 0, 1, ("eyj",)),
     "hosting": (r"gh[pousr]_[A-Za-z0-9]{30,}", 0, 1, ("ghp_", "gho_", "ghu_", "ghs_", "ghr_")),
 }
