@@ -7,10 +7,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from changelens.llm import minhash, sentence_spans, simhash, winnowing
+from changelens.llm import minhash, sentence_spans, simhash, text, winnowing
 
 
 def _words(value, pattern=r"[^\x20\x09-\x0D]+"):
@@ -112,3 +113,23 @@ def test_repeated_passages_go_from_all_but_the_first_text(spark, odd_docs):
     rows = sentence_spans.remove_repeats(odd_docs).collect()
     assert len(rows) == odd_docs.count() and {r.doc_id: r.text for r in rows}[3] is None
     assert sentence_spans.remove_repeats(odd_docs.where(F.lit(False))).count() == 0
+
+
+def test_any_shared_passage_of_over_fifty_words_loses_a_part(spark):
+    draw = random.Random(4)
+    some = lambda n: [f"s{draw.randrange(10**6)}" for _ in range(n)]
+    docs = []
+    for k in range(400):
+        # Made up for the test: 51 shared words, with or without sentence ends, cut out of two different texts.
+        passage = [w + draw.choice([".***", '."', "!"]) if k % 4 and draw.random() < 0.03 * (k % 4) else w for w in some(51)]
+        texts = [" ".join(some(draw.randrange(30)) + passage + some(draw.randrange(30))) for _ in range(2)]
+        docs += [(2 * k, texts[0]), (2 * k + 1, texts[1])]
+    one = " ".join(some(60))
+    docs += [(1000, one), (1001, one), (1002, "w " * 5000), (1003, "w " * 60)]
+    found = {r.doc_id: r for r in sentence_spans.remove_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert all(found[2 * k].n_removed == 0 and found[2 * k + 1].n_removed > 0 for k in range(400))
+    assert all(len(found[2 * k + 1].text.split()) <= len(docs[2 * k + 1][1].split()) - 25 for k in range(400))
+    assert (found[1000].text, found[1001].text, found[1001].n_sentences, found[1001].n_removed) == (one, "", 1, 1)
+    assert found[1003].text == "" and 0 < len(found[1002].text.split()) < 60
+    data, bounds = text.flat_bytes(pa.array(["one two.*** three four.) five 3.5 six"]))
+    assert len(sentence_spans.pieces(data, bounds)[0]) == 4
