@@ -37,12 +37,23 @@ FULL_WIDTH = {0xFF01 + i: 0x21 + i for i in range(94)}
 SPELLED = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
 
 _ODD_LETTER = re.compile("[Ͱ-ӿ！-～]")
-_WORD_DIGITS = re.compile(rf"\b(?:{'|'.join(SPELLED)})(?:[ ,-]{{1,2}}(?:{'|'.join(SPELLED)})\b){{6,}}", re.I | re.A)
+_WORD = f"(?:{'|'.join(SPELLED)})"
+_WORD_DIGITS = re.compile(rf"\b{_WORD}(?:[ ,-]{{1,3}}{_WORD}\b)*\b", re.I | re.A)
 _ONE_DIGIT = re.compile("|".join(SPELLED), re.I | re.A)
 _AT = r"(?: ?[(\[{<] ?at ?[)\]}>] ?| at |@)"
 _DOT = r"(?: ?[(\[{<] ?dot ?[)\]}>] ?| dot |\.)"
 _DISGUISED = re.compile(rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{{1,64}}(?:{_DOT}[A-Za-z0-9_%+-]{{1,64}}){{0,3}}?{_AT}[A-Za-z0-9-]{{1,63}}(?:{_DOT}[A-Za-z0-9-]{{1,63}}){{1,5}}", re.I | re.A)
 _AT_OR_DOT = re.compile(rf"({_AT})|({_DOT})", re.I | re.A)
+# What may stand between two digits of an identifier, on either side of digits in words.
+_BETWEEN = rf"(?:[ ().,-]{{1,3}}|{_DOT})"
+_DIGIT_BEFORE = re.compile(rf"(?:(?:[0-9]|\b{_WORD}){_BETWEEN}|\+[ (]?)\Z", re.I | re.A)
+_DIGIT_AFTER = re.compile(rf"{_BETWEEN}(?:[0-9]|{_WORD}\b)", re.I | re.A)
+_NUMBER_DOT = re.compile(r"(?<=[0-9])(?: ?[(\[{<] ?dot ?[)\]}>] ?| dot )(?=[0-9])", re.I | re.A)
+# Before " at " and a plain domain, a word alone is rarely an address ("look at example.com"),
+# but one with a dot, an underscore or a plus inside, or a digit behind a letter, is.
+_PLAIN_AT = re.compile(
+    r"(?<![A-Za-z0-9._%+-])(?=[A-Za-z0-9%-]*(?:[A-Za-z0-9][._+][A-Za-z0-9]|[A-Za-z][0-9]))[A-Za-z0-9._%+-]{1,64}(?<!\.) at (?=(?:[A-Za-z0-9-]{1,63}\.)+[A-Za-z]{2,63}\b)", re.I | re.A
+)
 _HINT = re.compile(r"[(\[{<] ?(?:at|dot) ?[)\]}>]| dot ", re.I | re.A)
 
 
@@ -89,12 +100,15 @@ class Rewritten:
         self.pieces: list[tuple[int, int, bool]] = [(0, 0, True)]
         self.length = len(value)
 
-    def replace(self, pattern: re.Pattern, new: Callable[[re.Match], str]) -> Rewritten:
+    def replace(self, pattern: re.Pattern, new: Callable[[re.Match], str | None]) -> Rewritten:
+        """The text with each match replaced, but for those where ``new`` gives None."""
         out = Rewritten("")
         out.length, out.pieces, parts, size, at = self.length, [], [], 0, 0
         for m in pattern.finditer(self.value):
-            size = out._copy(self, parts, size, at, m.start())
             piece = new(m)
+            if piece is None:
+                continue
+            size = out._copy(self, parts, size, at, m.start())
             if piece:
                 out.pieces.append((size, self.source(m.start(), m.start() + 1)[0], False))
                 parts.append(piece)
@@ -127,14 +141,25 @@ class Rewritten:
         return begin, self.pieces[last + 1][1] if last + 1 < len(self.pieces) else self.length
 
 
+def _digits(m: re.Match) -> str | None:
+    """The digits that a run of words spells, if it is long or stands next to other digits."""
+    digits = "".join(SPELLED[d.lower()] for d in _ONE_DIGIT.findall(m[0]))
+    beside = _DIGIT_AFTER.match(m.string, m.end()) or _DIGIT_BEFORE.search(m.string[max(0, m.start() - 16) : m.start()])
+    return digits if len(digits) >= 7 or beside else None
+
+
 def undisguise(value: str) -> Rewritten | None:
     """The text with disguises undone, or None where there are none."""
     plain = value.translate(FULL_WIDTH).translate(LOOKALIKES) if _ODD_LETTER.search(value) else value
     out = Rewritten(plain)
     if _WORD_DIGITS.search(plain):
-        out = out.replace(_WORD_DIGITS, lambda m: "".join(SPELLED[d.lower()] for d in _ONE_DIGIT.findall(m[0])))
+        out = out.replace(_WORD_DIGITS, _digits)
+    if _NUMBER_DOT.search(out.value):
+        out = out.replace(_NUMBER_DOT, lambda m: ".")
+    if " at " in out.value.lower() and _PLAIN_AT.search(out.value):
+        out = out.replace(_PLAIN_AT, lambda m: m[0][:-4] + "@")
     if _HINT.search(out.value):
-        out = out.replace(_DISGUISED, lambda m: _AT_OR_DOT.sub(lambda s: "@" if s[1] else ".", m[0]))
+        out = out.replace(_DISGUISED, lambda m: _AT_OR_DOT.sub(lambda s: "@" if s[1] else ".", m[0]) if _HINT.search(m[0]) else None)
     return out if out.value != value else None
 
 
