@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelens.llm import context_tree, minhash, pieces, pii, quality, secret_scan, sentence_spans, sharding, simhash, winnowing
+from changelens.llm import context_tree, minhash, periodic_runs, pieces, pii, quality, secret_scan, sentence_spans, sharding, simhash, spelling, token_counts, winnowing
 from changelens.llm.work import Workspace
 from changelens.sources.tables import table_path
 
 # A document counts as good from this score on.
 GOOD = 0.3
+# Tokens that fit into one training sequence.
+SEQUENCE = 2048
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,3 +120,32 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the passages that an earlier document, or an earlier part of it, already has."""
     return sentence_spans.remove_repeats(documents(spark, tables_dir))
+
+
+def token_budgets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document, whether they exceed one training sequence, and how many characters of it fit."""
+    docs = documents(spark, tables_dir)
+    sizes = docs.select(F.struct("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes")).alias("doc_id"), "text")
+    counts = F.col("prefix_tokens")
+    found = token_counts.prefix_token_counts(sizes, token_counts.read_definition()).select("doc_id.*", F.element_at(counts, -1).cast("long").alias("n_tokens"), counts)
+    over = F.col("n_tokens") > SEQUENCE
+    fitting = F.when(over, token_counts.longest_prefix(counts, SEQUENCE)).otherwise(F.size(counts) - 1)
+    return found.select("doc_id", "n_bytes", "n_tokens", over.alias("over_limit"), fitting.cast("long").alias("fitting_chars"))
+
+
+def repeated_word_runs(docs: DataFrame) -> DataFrame:
+    """The periodic runs of words in every text: how many, the longest, and digests of all of them and of the text without their repeats."""
+    found = periodic_runs.periodic_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    length, start, period = longest["length"], -longest["col2"], -longest["col3"]
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    digest = lambda text: F.sha2(F.encode(text, "UTF-8"), 256)
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), start.alias("start"), length.alias("length"), period.alias("period"),
+        F.floor(length * 1000 / period).alias("exponent_milli"), digest(lines).alias("runs_sha256"), digest(F.col("collapsed")).alias("collapsed_sha256"),
+    )
+
+
+def spelling_groups(docs: DataFrame) -> DataFrame:
+    """The words of all texts, each with the more frequent word it is a likely misspelling of."""
+    return spelling.spelling_variants(spelling.count_words(docs))
