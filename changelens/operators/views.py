@@ -139,6 +139,7 @@ def tally_views(
     horizons: Sequence[str] = TIME_SCOPES,
     order_col: str | Column = "arrival_seq",
     ts_col: str = "ts",
+    period: Column | None = None,
 ) -> DataFrame:
     """Full, untrimmed tallies per (family, group_key, metric, name).
 
@@ -146,6 +147,9 @@ def tally_views(
     per horizon when the time family is asked for, and for leaderboards the
     bot flag of the latest entry by ``order_col`` (overall and per horizon)
     with ``last_order``, the greatest order seen, so tallies can be merged.
+
+    With ``period``, such as the hour of the event time, the "record" family is
+    tallied per period too, in a column of that name (null for the others).
     """
     families = list(dict.fromkeys(families))
     metrics = list(dict.fromkeys(metrics))
@@ -175,6 +179,7 @@ def tally_views(
         is_bot_flag().alias("_bot"),
         order.alias("_order"),
         *[flag.alias(name) for name, flag in flags.items()],
+        *([] if period is None else [period.alias("_period")]),
     )
 
     def entry(family: str, metric: str) -> tuple[Column, Column]:
@@ -199,7 +204,7 @@ def tally_views(
         return keep, value
 
     pairs = [entry(f, m) for f in families for m in metrics]
-    passthrough = ["_bot", "_order", *flags]
+    passthrough = ["_bot", "_order", *flags, *([] if period is None else ["_period"])]
     if len(pairs) == 1:
         keep, value = pairs[0]
         fanned = prepared.where(keep).select(value.alias("_e"), *passthrough)
@@ -220,7 +225,11 @@ def tally_views(
             for h in horizons
         ]
         aggregates.append(F.max("_order").alias("last_order"))
-    tallies = fanned.groupBy("family", "group_key", "metric", "name").agg(*aggregates)
+    keys = ["family", "group_key", "metric", "name"]
+    if period is not None:
+        fanned = fanned.withColumn("period", F.when(F.col("family") == "record", F.col("_period")))
+        keys.append("period")
+    tallies = fanned.groupBy(*keys).agg(*aggregates)
     if not with_bots:
         tallies = tallies.withColumn("is_bot", F.lit(None).cast("boolean"))
         for h in horizons:
@@ -388,8 +397,8 @@ def horizon_summary(events: DataFrame, as_of: Clock, ts_col: str = "ts") -> Data
     return totals.select(F.inline(rows))
 
 
-def merge_tallies(stored: DataFrame, increment: DataFrame) -> DataFrame:
-    """Add an increment's tallies to stored ones, keyed by (family, group_key, metric, name).
+def merge_tallies(stored: DataFrame, increment: DataFrame, more_keys: Sequence[str] = ()) -> DataFrame:
+    """Add an increment's tallies to stored ones, keyed by (family, group_key, metric, name) and ``more_keys``.
 
     Counters add; the bot flag is taken from whichever side saw the later
     entry (``last_order``), which is exact for tallies without horizons. Both inputs need the same columns, as produced by
@@ -397,7 +406,7 @@ def merge_tallies(stored: DataFrame, increment: DataFrame) -> DataFrame:
     """
     columns = stored.columns
     counters = [c for c in columns if c == "n" or c.startswith("n_")]
-    keys = ["family", "group_key", "metric", "name"]
+    keys = ["family", "group_key", "metric", "name", *more_keys]
     aggregates = [F.sum(c).alias(c) for c in counters]
     aggregates.append(F.max("is_count").alias("is_count"))
     if "last_order" in columns:

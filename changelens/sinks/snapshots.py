@@ -94,17 +94,27 @@ def latest_snapshot(spark: SparkSession, root: str, before: int | None = None) -
     return None
 
 
-def write_snapshot(rows: DataFrame, root: str, snapshot_id: int) -> str:
-    """Write view rows as snapshot ``snapshot_id`` unless it is already complete."""
-    spark = rows.sparkSession
-    existing = complete_attempt(spark, root, snapshot_id)
+def write_once(rows: DataFrame, root: str, snapshot_id: int, partition_by: tuple[str, ...] = ()) -> str:
+    """Write rows as snapshot ``snapshot_id`` unless it is already complete; returns its path."""
+    existing = complete_attempt(rows.sparkSession, root, snapshot_id)
     if existing is not None:
         return existing
     path = f"{snapshot_path(root, snapshot_id)}/attempt-{uuid.uuid4().hex}"
-    rows.hint("rebalance", "metric", "scope").write.mode("errorifexists").partitionBy("metric", "scope").parquet(path)
+    rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     return path
 
 
+def write_snapshot(rows: DataFrame, root: str, snapshot_id: int) -> str:
+    """Write view rows as snapshot ``snapshot_id`` unless it is already complete."""
+    return write_once(rows.hint("rebalance", "metric", "scope"), root, snapshot_id, ("metric", "scope"))
+
+
+def complete_snapshots(spark: SparkSession, root: str) -> list[str]:
+    """Paths of all complete snapshots, oldest first."""
+    found = (complete_attempt(spark, root, snapshot_id) for snapshot_id in snapshot_ids(spark, root))
+    return [path for path in found if path is not None]
+
+
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(VIEW_ROWS).parquet(path).select(*VIEW_ROWS.fieldNames())
 
