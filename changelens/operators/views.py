@@ -54,6 +54,9 @@ TOP_NAME_COLUMNS = {"top_users": "username", "top_pages": "title"}
 # Name carried by count entries so that they share the tally's grouping.
 COUNT_NAME = ""
 
+# What tells one ranked list from another.
+VIEW_KEYS = ("scope", "metric", "group_key")
+
 
 def family_of(scope: str) -> str:
     if scope in TIME_SCOPES:
@@ -280,7 +283,10 @@ def rank_rows(rows: DataFrame, k: int = TOP_K) -> DataFrame:
     first; counts and leaderboards therefore go through the same ranking and
     come out of one aggregate, with rank, name and is_bot cleared for counts.
     """
-    ranked = top_k_per_group(rows, k, ("scope", "metric", "group_key"))
+    return _cleared(top_k_per_group(rows, k, VIEW_KEYS))
+
+
+def _cleared(ranked: DataFrame) -> DataFrame:
     is_count = F.col("is_count")
     return ranked.select(
         "scope",
@@ -293,6 +299,31 @@ def rank_rows(rows: DataFrame, k: int = TOP_K) -> DataFrame:
     )
 
 
+def in_rank_order(rows: DataFrame) -> DataFrame:
+    """Unpivoted tallies in the order of their ranks, each with the number of its ``part``.
+
+    Parts are cut by sampled ranges of the whole order, so a group of any size
+    spreads over many. Write the result before using it: a part's number holds
+    only for this one computation.
+    """
+    order = [*(F.col(c).asc() for c in VIEW_KEYS), F.col("counter").desc(), F.col("name").asc()]
+    return rows.repartitionByRange(*order).withColumn("part", F.spark_partition_id())
+
+
+def rank_all_names(stored: DataFrame) -> DataFrame:
+    """View rows with every name ranked, from the stored output of ``in_rank_order``.
+
+    A name's rank is its place in its part plus the sizes of the group's
+    earlier parts, so no task ever holds a whole group.
+    """
+    place = F.row_number().over(Window.partitionBy(*VIEW_KEYS, "part").orderBy(F.col("counter").desc(), F.col("name").asc()))
+    sizes = stored.groupBy(*VIEW_KEYS, "part").agg(F.count("*").alias("_size"))
+    earlier = F.sum("_size").over(Window.partitionBy(*VIEW_KEYS).orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    before = sizes.select(*VIEW_KEYS, "part", F.coalesce(earlier, F.lit(0)).alias("_before"))
+    ranked = stored.withColumn("rank", place.cast("long")).join(before, [*VIEW_KEYS, "part"]).withColumn("rank", F.col("rank") + F.col("_before"))
+    return _cleared(ranked)
+
+
 def rank_tallies(tallies: DataFrame, horizons: Sequence[str] = (), k: int = TOP_K) -> DataFrame:
     """Turn tallies into view rows: counts as they are, leaderboards ranked to k."""
     return rank_rows(unpivot_tallies(tallies, horizons), k)

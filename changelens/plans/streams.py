@@ -9,38 +9,49 @@ folders, a job resumes from its checkpoint.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from changelens import schema
 from changelens.functions.time import utc_date
+from changelens.operators import views
 from changelens.plans.common import SQL_HORIZONS
 from changelens.plans.ingest import INGEST_FEEDS_SQL
 from changelens.plans.log import DECODE_EVENTS_SQL, LANDED_EVENTS, arrival_order
 from changelens.plans.statistics import ALL_COUNT_VIEWS_SQL, views_sql
 from changelens.session import run_dir
+from changelens.sinks import snapshots
 from changelens.sources.keyed_log import decode_values, read_event_log
 from changelens.sources.tables import read_table
 from changelens.streaming import normalize as SN
 from changelens.streaming import sources as SS
 from changelens.streaming import views as SV
+from changelens.streaming.event_time import repaired_times, start_time_repair
 
 DIMENSIONS = ["lang", "user-type"]
+FAMILIES = [*DIMENSIONS, "time"]
 
 
 def source_event_stream(spark: SparkSession, tables_dir: str, start: str = SS.START_EARLIEST,
                         out_dir: str | None = None) -> DataFrame:
-    """The keyed log read as a stream and copied unchanged to a file table."""
+    """The keyed log read as a stream and copied unchanged to a file table.
+
+    With ``start='latest'``, only records appended after the first run into
+    ``out_dir`` are copied.
+    """
     out = out_dir or run_dir(spark, "source_event_stream")
-    stream = SS.event_log_stream(spark, tables_dir, start, checkpoint=f"{out}/checkpoint")
-    query = (
-        stream.writeStream.format("parquet")
-        .option("path", f"{out}/records")
-        .option("checkpointLocation", f"{out}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    SV.run_to_end(query)
+
+    def copy(records: DataFrame, trigger: dict) -> StreamingQuery:
+        writer = records.writeStream.format("parquet").option("path", f"{out}/records")
+        return writer.option("checkpointLocation", f"{out}/checkpoint").trigger(**trigger).start()
+
+    stream = SS.event_log_stream(spark, tables_dir, start)
+    if start == SS.START_LATEST:
+        SS.skip_present_files(copy, stream, f"{out}/checkpoint")
+    SV.run_to_end(copy(stream, {"availableNow": True}))
     return spark.read.schema(schema.EVENT_LOG).parquet(f"{out}/records")
 
 
@@ -105,11 +116,11 @@ def stream_admission_counts(spark: SparkSession, tables_dir: str, out_dir: str |
 def decoded_log_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
                        pattern: str | None = None) -> DataFrame:
     """The keyed log stream decoded into canonical events; undecodable records dropped."""
-    records = SS.event_log_stream(
-        spark, folder, SS.START_EARLIEST, max_files_per_trigger=max_files_per_trigger, pattern=pattern
-    )
-    decoded = decode_values(records)
-    return decoded.where(F.col("_reason").isNull()).drop("_reason")
+    return _decoded(SS.event_log_stream(spark, folder, max_files_per_trigger=max_files_per_trigger, pattern=pattern))
+
+
+def _decoded(records: DataFrame) -> DataFrame:
+    return decode_values(records).where(F.col("_reason").isNull()).drop("_reason")
 
 
 def all_views_stream(spark: SparkSession, folder: str, out_dir: str, max_files_per_trigger: int | None = None,
@@ -122,11 +133,55 @@ def all_views_stream(spark: SparkSession, folder: str, out_dir: str, max_files_p
     once more log files have landed in ``folder``.
     """
     events = decoded_log_stream(spark, folder, max_files_per_trigger, pattern)
-    families = ["lang", "user-type", "time"]
-    return _run_views(spark, events, families, schema.METRICS, "stream_all_views", out_dir,
+    return _run_views(spark, events, FAMILIES, schema.METRICS, "stream_all_views", out_dir,
                       clock=F.col("log_time"), order_col=arrival_order())
 
 
+def keep_views(records: DataFrame, out_dir: str, trigger: dict) -> StreamingQuery:
+    """Start the thirty-view stream over log records; it publishes a snapshot after every micro-batch until it is stopped."""
+    return SV.start_view_stream(_decoded(records), FAMILIES, f"{out_dir}/views", f"{out_dir}/checkpoint", schema.METRICS,
+                                F.col("log_time"), order_col=arrival_order(), trigger=trigger)
+
+
+def follow_log(spark: SparkSession, folder: str, out_dir: str, interval: str = "10 seconds", pattern: str | None = None) -> StreamingQuery:
+    """Subscribe to the log files in ``folder`` from their end and keep all thirty views of what is appended.
+
+    Looks for new files every ``interval`` and runs until the returned query is
+    stopped. ``latest_views(spark, f"{out_dir}/views")`` reads the newest
+    snapshot at any time. Started again with the same ``out_dir``, it goes on
+    where it stopped, including what was appended in between.
+    """
+    records = SS.event_log_stream(spark, folder, pattern=pattern)
+    SS.skip_present_files(lambda new, trigger: keep_views(new, out_dir, trigger), records, f"{out_dir}/checkpoint")
+    return keep_views(records, out_dir, {"processingTime": interval})
+
+
+def ask_stream(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The views of a stream started by ``keep_views`` or ``follow_log``, with every name in the leaderboards.
+
+    Answers from the state that the stream has committed last, whether it is
+    running or stopped; neither the log nor the published snapshots are read.
+    The answer is written below ``out_dir``, so later micro-batches don't change it.
+    """
+    rows = views.unpivot_tallies(SV.stored_tallies(spark, f"{out_dir}/checkpoint", schema.TIME_SCOPES), schema.TIME_SCOPES)
+    stored = snapshots.write_and_read(views.in_rank_order(rows), f"{out_dir}/answers/{uuid.uuid4().hex}")
+    return views.rank_all_names(stored)
+
+
+def event_times_stream(spark: SparkSession, folder: str, out_dir: str, max_files_per_trigger: int | None = None,
+                       pattern: str | None = None) -> DataFrame:
+    """An event time for every record of the log files in ``folder``, streamed until caught up.
+
+    A record without a time of its own gets the greatest one seen earlier in
+    its log partition. The files must bring each partition in offset order. Run
+    it again with the same ``out_dir`` once more files have landed; what was
+    emitted never changes.
+    """
+    records = SS.event_log_stream(spark, folder, max_files_per_trigger=max_files_per_trigger, pattern=pattern)
+    SV.run_to_end(start_time_repair(records, out_dir, f"{out_dir}/checkpoint"))
+    return repaired_times(spark, out_dir)
+
+
 def stream_landed_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The keyed log landed continuously into a table partitioned by UTC event date.
 

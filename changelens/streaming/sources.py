@@ -7,9 +7,10 @@ Kafka topic can be read instead (the connector is not bundled here).
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from changelens import schema
 from changelens.sinks import snapshots
@@ -35,41 +36,32 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trig
     return reader.option("pathGlobFilter", pattern or f"{name}.parquet").parquet(folder)
 
 
-def start_positions(spark: SparkSession, existing: DataFrame, checkpoint: str) -> DataFrame:
-    """The log positions present when the stream first started.
+def skip_present_files(start: Callable[[DataFrame, dict], StreamingQuery], records: DataFrame, checkpoint: str) -> None:
+    """Let a query begin at the log's end, like a new consumer of a broker.
 
-    On the first start they are stored beside the checkpoint, in an attempt
-    folder of their own so that a start that dies mid-write is simply redone;
-    later starts read them back, so a restart neither skips nor repeats records.
+    ``start(records, trigger)`` starts the query. On its first start, the query
+    runs once with a filter that no record passes and that Parquet statistics
+    decide, so it reads no records but notes all files present as processed.
+    Whatever is appended later then counts, whatever its position in the log.
+    Later starts do nothing here: a restart neither skips nor repeats records.
     """
-    root = f"{checkpoint.rstrip('/')}_start_positions"
-    complete = [p for p in snapshots.child_folders(spark, root) if snapshots.path_exists(spark, f"{p}/_SUCCESS")]
-    if not complete:
-        attempt = f"{root}/attempt-{uuid.uuid4().hex}"
-        existing.select("log_partition", "log_offset").distinct().write.parquet(attempt)
-        complete = [attempt]
-    return spark.read.schema("log_partition int, log_offset long").parquet(complete[0])
+    spark, begun = records.sparkSession, f"{checkpoint.rstrip('/')}_begun"
+    if not snapshots.path_exists(spark, f"{begun}/{snapshots.COMMIT_MARKER}"):
+        query = start(records.where("log_partition < 0"), {"availableNow": True})
+        query.awaitTermination()
+        snapshots.mark_committed(spark, begun)
 
 
-def event_log_stream(spark: SparkSession, folder: str, start: str = START_EARLIEST, checkpoint: str | None = None,
-                     max_files_per_trigger: int | None = None, kafka_options: dict | None = None,
-                     pattern: str | None = None) -> DataFrame:
+def event_log_stream(spark: SparkSession, folder: str, start: str = START_EARLIEST, max_files_per_trigger: int | None = None,
+                     kafka_options: dict | None = None, pattern: str | None = None) -> DataFrame:
     """The keyed log as a stream of raw records with their positions.
 
-    ``start='latest'`` skips everything present when the stream first
-    starts, like a new consumer of a broker; ``'earliest'`` reads it all.
     With ``kafka_options`` the records come from a topic and ``start`` is
-    passed on as ``startingOffsets``.
+    passed on as ``startingOffsets``. A stream of files always brings all of
+    them; ``skip_present_files`` makes a query begin at the end.
     """
     if start not in (START_EARLIEST, START_LATEST):
         raise ValueError(f"start must be {START_EARLIEST!r} or {START_LATEST!r}")
     if kafka_options is not None:
         return read_event_log_stream(spark, folder, "kafka", {**kafka_options, "startingOffsets": start})
-    stream = table_stream(spark, folder, "event_log", max_files_per_trigger, pattern)
-    if start == START_EARLIEST:
-        return stream
-    if checkpoint is None:
-        raise ValueError("start='latest' needs the checkpoint folder to remember where it started")
-    existing = spark.read.schema(schema.EVENT_LOG)
-    existing = existing.option("pathGlobFilter", pattern).parquet(folder) if pattern else existing.parquet(table_path(folder, "event_log"))
-    return stream.join(start_positions(spark, existing, checkpoint), ["log_partition", "log_offset"], "left_anti")
+    return table_stream(spark, folder, "event_log", max_files_per_trigger, pattern)

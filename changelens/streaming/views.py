@@ -21,8 +21,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from changelens.functions.time import Clock
@@ -98,6 +99,22 @@ def start_view_stream(
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def stored_tallies(spark: SparkSession, checkpoint: str, horizons: Sequence[str] = ()) -> DataFrame:
+    """The full tallies that a view stream with all metrics keeps in its state, as of its last committed micro-batch.
+
+    Spark's state reader names the values for the aggregates' buffers, some
+    alike, so they are taken by their order in ``tally_views``.
+    """
+    state = spark.read.format("statestore").load(checkpoint)
+    bots = [name for h in ("", *(f"_{h}" for h in horizons)) for name in (f"is_bot{h}", f"bot_order{h}")]
+    names = ["n", "is_count", *(f"n_{h}" for h in horizons), *bots, "last_order"]
+    buffers = state.schema["value"].dataType.fields
+    if len(buffers) != len(names):
+        raise ValueError(f"the state below {checkpoint} holds {len(buffers)} values per name, not the {len(names)} of a view stream with these horizons")
+    named = T.StructType([T.StructField(name, buffer.dataType) for name, buffer in zip(names, buffers)])
+    return state.select("key.*", F.col("value").cast(named).alias("value")).select("family", "group_key", "metric", "name", "value.*")
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for a stream started with an available-now trigger and surface its error."""
     query.awaitTermination()

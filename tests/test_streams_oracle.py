@@ -180,37 +180,101 @@ def test_log_subscription_resumes_without_loss_or_repeats(spark, odd, scratch):
     assert_matches_sql(got, "SELECT * FROM event_log", odd, "log subscription restart")
 
 
-def test_latest_start_reads_only_records_that_arrive_later(spark, odd, scratch):
-    from changelens.streaming import sources as SS
-    from changelens.streaming import views as SV
-
-    staged, folder = f"{scratch}/staged", f"{scratch}/in"
+def test_latest_start_reads_all_records_that_arrive_later(spark, odd, scratch):
+    staged, folder = f"{scratch}/staged", f"{scratch}/event_log.parquet"
     os.makedirs(staged)
     os.makedirs(folder)
-    names = _split_table(spark, odd, "event_log", staged, 2, ["log_partition", "log_offset"])
+    # The later files repeat positions of the first one and come before it in the log.
+    names = _split_table(spark, odd, "event_log", staged, 3, [F.desc("log_offset"), "log_partition"])
 
     def run():
-        stream = SS.event_log_stream(spark, folder, start="latest", checkpoint=f"{scratch}/ck",
-                                     pattern="event_log-*.parquet")
-        query = (
-            stream.writeStream.format("parquet").option("path", f"{scratch}/records")
-            .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start()
-        )
-        SV.run_to_end(query)
-        return spark.read.schema(schema.EVENT_LOG).parquet(f"{scratch}/records")
+        return ST.source_event_stream(spark, scratch, start="latest", out_dir=f"{scratch}/out")
 
     os.link(f"{staged}/{names[0]}", f"{folder}/{names[0]}")
     assert run().count() == 0
-    os.link(f"{staged}/{names[1]}", f"{folder}/{names[1]}")
-    got = run()
-    later = spark.read.schema(schema.EVENT_LOG).parquet(f"{staged}/{names[1]}")
-    first = spark.read.schema(schema.EVENT_LOG).parquet(f"{staged}/{names[0]}")
-    high = {r["log_partition"]: r["m"] for r in first.groupBy("log_partition").agg(F.max("log_offset").alias("m")).collect()}
-    expected = later.where(
-        F.coalesce(*[F.when(F.col("log_partition") == p, F.col("log_offset") > m) for p, m in high.items()], F.lit(True))
-    )
-    assert sorted(spark_rows(got), key=str) == sorted(spark_rows(expected), key=str)
-    assert run().count() == got.count()
+    for name in names[1:]:
+        os.link(f"{staged}/{name}", f"{folder}/{name}")
+    os.link(f"{staged}/{names[0]}", f"{folder}/again-{names[0]}")
+    expected = sorted(spark_rows(spark.read.schema(schema.EVENT_LOG).parquet(*[f"{staged}/{name}" for name in names])), key=str)
+    assert sorted(spark_rows(run()), key=str) == expected
+    assert sorted(spark_rows(run()), key=str) == expected
+
+
+def test_following_the_log_goes_on_after_a_stop(spark, odd, scratch):
+    from changelens.streaming import views as SV
+
+    staged, folder = f"{scratch}/staged", f"{scratch}/in"
+    os.makedirs(staged)
+    os.makedirs(folder)
+    names = _split_table(spark, odd, "event_log", staged, 4, ["log_time", "log_partition", "log_offset"])
+    os.link(f"{staged}/{names[0]}", f"{folder}/{names[0]}")
+
+    def follow(new):
+        query = ST.follow_log(spark, folder, f"{scratch}/out", "0 seconds", "event_log-*.parquet")
+        for name in new:
+            os.link(f"{staged}/{name}", f"{folder}/{name}")
+            query.processAllAvailable()
+            assert query.isActive
+        query.stop()
+
+    follow(names[1:3])
+    os.link(f"{staged}/{names[3]}", f"{folder}/{names[3]}")
+    follow([])
+    query = ST.follow_log(spark, folder, f"{scratch}/out", "0 seconds", "event_log-*.parquet")
+    query.processAllAvailable()
+    query.stop()
+    for name in names[1:]:
+        os.makedirs(f"{scratch}/later/event_log.parquet", exist_ok=True)
+        os.link(f"{staged}/{name}", f"{scratch}/later/event_log.parquet/{name}")
+    whole = ST.stream_all_views(spark, f"{scratch}/later")
+    assert sorted(spark_rows(SV.latest_views(spark, f"{scratch}/out/views")), key=str) == sorted(spark_rows(whole), key=str)
+
+
+def test_a_stopped_stream_answers_with_every_name(spark, odd, scratch):
+    published = ST.all_views_stream(spark, odd, scratch)
+    answer = ST.ask_stream(spark, scratch)
+    top = answer.where("rank is null or rank <= 5")
+    assert sorted(spark_rows(top), key=str) == sorted(spark_rows(published), key=str)
+    lists = answer.where("rank is not null").groupBy("scope", "metric", "group_key").agg(F.count("*").alias("n"), F.max("rank").alias("last"), F.countDistinct("rank").alias("ranks"))
+    assert lists.where("n != last or n != ranks").count() == 0 and lists.where("n > 5").count() > 0
+    with pytest.raises(ValueError):
+        from changelens.streaming import views as SV
+
+        SV.stored_tallies(spark, f"{scratch}/checkpoint", ["hour"])
+
+
+def test_event_times_do_not_depend_on_batches_or_restarts(spark, odd, scratch, monkeypatch):
+    from changelens.operators.fallback import event_time_fallback
+    from changelens.sources.keyed_log import decode_values, read_event_log
+    from changelens.streaming import event_time
+
+    staged, folder = f"{scratch}/staged", f"{scratch}/in"
+    os.makedirs(staged)
+    os.makedirs(folder)
+    names = _split_table(spark, odd, "event_log", staged, 5, ["log_offset", "log_partition"])
+    run = lambda: ST.event_times_stream(spark, folder, f"{scratch}/out", 1, "event_log-*.parquet")
+    for name in names[:3]:
+        os.link(f"{staged}/{name}", f"{folder}/{name}")
+    first = sorted(spark_rows(run()), key=str)
+    for name in names[3:]:
+        os.link(f"{staged}/{name}", f"{folder}/{name}")
+
+    # A batch that fails after it has written its times is replayed.
+    write_once = event_time.snapshots.write_once
+
+    def fail(rows, root, batch):
+        if root.endswith("carried"):
+            raise OSError("made up for the test")
+        return write_once(rows, root, batch)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(event_time.snapshots, "write_once", fail)
+        with pytest.raises(Exception):
+            run()
+    found = sorted(spark_rows(run()), key=str)
+    assert not set(first) - set(found)
+    whole = event_time_fallback(decode_values(read_event_log(spark, odd)).select("log_partition", "log_offset", "ts"))
+    assert found == sorted(spark_rows(whole.select("log_partition", "log_offset", "event_time", "used_fallback")), key=str)
 
 
 def test_admission_horizons_over_many_micro_batches(spark, odd, scratch):
