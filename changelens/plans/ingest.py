@@ -9,6 +9,8 @@ stage with no shuffle; the only side input is the language dictionary.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from changelens.operators import normalize as N
 from changelens.session import run_dir
 from changelens.sinks import snapshots
 from changelens.sinks.keyed_log import encode_events, write_keyed_records
-from changelens.sources.sse import read_feed_payloads
+from changelens.sources.sse import read_capture_text, read_feed_payloads, sse_payloads
 from changelens.sources.tables import read_table
 
 EVENT_COLUMNS = ("feed", "frame_id") + N.CANONICAL_OUTPUT
@@ -166,6 +168,16 @@ def ingest_feeds(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     return ingest(read_feed_payloads(spark, tables_dir), _languages(spark, tables_dir), out)
 
 
+def ingest_capture_files(spark: SparkSession, captures: dict[str, str], languages: DataFrame, out_dir: str) -> DataFrame:
+    """Canonical events of feeds that were captured to text files, published and quarantined as ``ingest`` does.
+
+    ``captures`` gives the path of each feed's files, ``create`` and ``change``.
+    The files hold no frame ids, so the events have none.
+    """
+    payloads = [sse_payloads(read_capture_text(spark, path), feed) for feed, path in captures.items()]
+    return ingest(reduce(DataFrame.unionByName, payloads), languages, out_dir).drop("frame_id")
+
+
 def event_quota(events: DataFrame, n: int = 1000) -> DataFrame:
     """The first n // 2 creation-feed events by frame id, then change-feed events up to n.
 

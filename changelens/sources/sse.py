@@ -45,6 +45,24 @@ def sse_payloads(frames: DataFrame, feed: str) -> DataFrame:
     )
 
 
+def read_capture_text(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
+    """Frames of plain text files that a client saved from the live connection, batch or streaming.
+
+    A line ends at LF, to which one CR directly before it belongs, and an empty
+    line ends a frame. Files are split between frames, so one file may be read
+    by many tasks. The files hold neither ids nor times, so ``frame_id`` and
+    ``received_at`` are null.
+    """
+    # Text files are cut at one separator only; the other kind of empty line is looked for in what that leaves.
+    first = spark.read.text(path, lineSep="\n").first()
+    windows = first is not None and first.value.endswith("\r")
+    reader = spark.readStream if stream else spark.read
+    records = reader.text(path, lineSep="\n\r\n" if windows else "\n\n")
+    frames = records.select(F.explode(F.split("value", "(?:^|\n)\r?\n")).alias("frame")).where("frame != ''")
+    lines = F.regexp_replace(F.regexp_replace("frame", "\r\n", "\n"), "\r\\z", "")
+    return frames.select(F.lit(None).cast("long").alias("frame_id"), F.lit(None).cast("timestamp").alias("received_at"), lines.alias("frame"))
+
+
 def read_feed_payloads(spark: SparkSession, tables_dir: str, feeds=("create", "change")) -> DataFrame:
     """Message payloads of the captured feeds, tagged with their feed."""
     result = None
