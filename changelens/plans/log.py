@@ -12,7 +12,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -148,9 +148,6 @@ def _landing_runs(spark: SparkSession, runs_dir: str) -> tuple[list[str], list[s
     return committed, unfinished
 
 
-POSITIONS = "log_partition int, log_offset long"
-
-
 def positions_near(ledger: DataFrame, within: DataFrame) -> DataFrame:
     """The rows of ``ledger`` inside the offset range that ``within`` has in each log partition.
 
@@ -164,6 +161,28 @@ def positions_near(ledger: DataFrame, within: DataFrame) -> DataFrame:
     return ledger.where(inside).select("log_partition", "log_offset")
 
 
+# Landed positions as ranges of offsets, cut where a block of this many ends.
+RANGES = "log_partition int, block long, first long, last long"
+BLOCK_OFFSETS = 1 << 16
+
+
+def offset_ranges(spans: DataFrame) -> DataFrame:
+    """Overlapping and adjoining spans of offsets joined to as few ranges as possible, block by block.
+
+    ``spans`` has the columns of ``RANGES``. A log without gaps gives one row
+    per block, however it was cut, and no task sees more than a block at once.
+    """
+    order = Window.partitionBy("log_partition", "block").orderBy("first", "last")
+    reached = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.col("first") > reached + 1, F.lit(True)).cast("int")
+    numbered = spans.withColumn("_begins", begins).withColumn("_range", F.sum("_begins").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("log_partition", "block", "_range").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("_range")
+
+
+def _block_of(offset: str):
+    return F.floor(F.col(offset) / BLOCK_OFFSETS)
+
+
 def land_events(records: DataFrame, table_dir: str, rejects_dir: str) -> DataFrame:
     """Append newly decoded events to a table partitioned by event date; returns the table.
 
@@ -171,9 +190,9 @@ def land_events(records: DataFrame, table_dir: str, rejects_dir: str) -> DataFra
     table and the rest to the rejects (both tagged with the run's id), then
     records the log positions it took and commits. A new run takes exactly
     the positions that no committed run has, so slices of the log may be
-    landed in any order and may overlap. Positions are stored in order, and
-    only those within the slice's offsets are read. One run at a time may land
-    into a table. A run that died after staging
+    landed in any order and may overlap. All positions landed so far are kept
+    as ranges of offsets with the newest run, so they stay few and only that
+    run's are read. One run at a time may land into a table. A run that died after staging
     may have appended some of its rows; those are found by its run id, which
     Parquet statistics locate without reading other files, and are not
     landed again. Nothing ever scans the whole table.
@@ -189,9 +208,12 @@ def land_events(records: DataFrame, table_dir: str, rejects_dir: str) -> DataFra
     decoded = K.decode_values(records)
 
     committed, unfinished = _landing_runs(spark, runs_dir)
+    ledger = spark.createDataFrame([], RANGES)
     if committed:
-        landed = spark.read.schema(POSITIONS).parquet(*[f"{path}/positions" for path in committed])
-        decoded = decoded.join(positions_near(landed, records), ["log_partition", "log_offset"], "left_anti")
+        ledger = spark.read.schema(RANGES).parquet(f"{committed[-1]}/ranges")
+        landed = ledger.toDF("_partition", "_block", "_first", "_last")
+        same_block = (F.col("log_partition") == F.col("_partition")) & (_block_of("log_offset") == F.col("_block"))
+        decoded = decoded.join(landed, same_block & F.col("log_offset").between(F.col("_first"), F.col("_last")), "left_anti")
     if unfinished:
         ids = [path.rsplit("-", 1)[-1] for path in unfinished]
         maybe = []
@@ -216,7 +238,8 @@ def land_events(records: DataFrame, table_dir: str, rejects_dir: str) -> DataFra
     staged.where(F.col("_reason").isNotNull()).select(
         "log_partition", "log_offset", F.col("_reason").alias("reason"), "landing_run"
     ).write.mode("append").parquet(rejects_dir)
-    staged.select("log_partition", "log_offset").sortWithinPartitions("log_partition", "log_offset").write.parquet(f"{run}/positions")
+    taken = staged.select("log_partition", _block_of("log_offset").alias("block"), F.col("log_offset").alias("first"), F.col("log_offset").alias("last"))
+    offset_ranges(taken.unionByName(ledger)).write.parquet(f"{run}/ranges")
     snapshots.mark_committed(spark, run)
     return spark.read.schema(LANDED_EVENTS).parquet(table_dir)
 

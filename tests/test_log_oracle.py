@@ -236,3 +236,19 @@ def test_an_incomplete_snapshot_is_never_read(spark, sf_0_001, scratch):
     rows.limit(1).drop("metric", "scope").write.parquet(broken)
     got = sorted(map(tuple, snapshots.scan_view(spark, f"{scratch}/views", "edits", "lang").collect()), key=str)
     assert got == expected
+
+
+def test_landed_positions_stay_few(spark, scratch, monkeypatch):
+    # A log of tombstones made up for the test: offsets 0 to 999 of two partitions, where partition 1 lacks every tenth.
+    monkeypatch.setattr(L, "BLOCK_OFFSETS", 400)
+    log = spark.range(2000).selectExpr(
+        "cast(id % 2 as int) as log_partition", "id div 2 as log_offset", "timestamp_seconds(id) as log_time", "cast(null as binary) as record_key", "cast(null as binary) as value"
+    ).where("log_partition = 0 or log_offset % 10 != 0")
+    # Slices in any order that overlap, and one that is repeated.
+    for slice_ in ("log_offset >= 700", "log_offset < 300", "log_offset between 200 and 800", "log_offset < 300"):
+        L.land_events(log.where(slice_), f"{scratch}/events", f"{scratch}/rejects")
+    assert spark.read.parquet(f"{scratch}/rejects").count() == log.count() == 1900
+    newest = L.snapshots.committed_folders(spark, f"{scratch}/events_runs")[-1]
+    ranges = spark.read.schema(L.RANGES).parquet(f"{newest}/ranges")
+    assert sorted(tuple(r)[1:] for r in ranges.where("log_partition = 0").collect()) == [(0, 0, 399), (1, 400, 799), (2, 800, 999)]
+    assert ranges.where("log_partition = 1").count() == 100
