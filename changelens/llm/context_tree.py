@@ -8,16 +8,20 @@ below say; the weight is the posterior one, given how well either explains
 the training texts. A text's probability is the product over its bits, so its
 code length in bits is -log2 of that.
 
-Training is a Spark aggregation per depth, from the longest contexts up.
+The tree grows with the corpus and is never held in one place. What a longer
+context says depends only on texts in which the same bytes came just before, so
+Spark groups the contexts by their ``NEAR`` nearest bytes, and a task works out
+whole branches of the tree. Only the few nodes above them are shared.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,15 +29,15 @@ from pyspark.sql import functions as F
 from changelens.llm import text
 from changelens.llm.work import Workspace
 
-DEPTH = 4
-# Nodes that saw fewer than one in this many of the training bytes are not kept
-# in the model, which then stops at shorter contexts. As every byte passes one
-# node per bit and depth, a model has 8 * (DEPTH + 1) times as many nodes at
-# most, of 16 bytes each.
-SHARE = 600_000
-# Words that make up more than one in this many tokens are counted where the
-# texts are read; there are no more than this many. All others are joined.
-FREQUENT = 100_000
+DEPTH = 5
+# Contexts with the same nearest bytes, so many, form a branch. A branch has at
+# most 256 entries for each way to choose the other bytes, and as many nodes lie
+# above all branches as there are runs of NEAR bytes in the texts, times eight.
+NEAR = 3
+# Bytes in context and words that occur more than once in so many training
+# bytes are looked up where the texts are read; of either there are fewer than
+# this many. All others are joined.
+FREQUENT = 4_000_000
 
 _END = 0xFF  # never occurs in UTF-8
 
@@ -55,126 +59,190 @@ def _bytes_in_context(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return packed, bounds
 
 
+def _word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, and the first word of each text. All are negative; bytes in context never are."""
+    hashes, first = text.word_hashes(texts)
+    return (hashes | np.uint64(1 << 63)).view(np.int64), first
+
+
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each byte in context (``kind`` 0) and each word (``kind`` 1) occurs, by slices of the texts."""
+    """How often each byte in context and each word occurs in the texts to learn from; 0 for contexts of other texts."""
     for batch in text.slices(batches):
-        hashes, _ = text.word_hashes(batch.column(0))
-        for kind, values in enumerate((_bytes_in_context(batch.column(0))[0], hashes)):
-            distinct, count = np.unique(np.sort(values), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(count), kind, np.int32)), pa.array(distinct.view(np.int64)), pa.array(count)], names=["kind", "value", "n"])
+        for learn in (True, False):
+            texts = batch.column(0).filter(pc.equal(batch.column(1), learn))
+            if len(texts):
+                found = [_bytes_in_context(texts)[0].view(np.int64), *([_word_keys(texts)[0]] if learn else [])]
+                for values in found:
+                    distinct, count = np.unique(values, return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(count * learn)], names=["value", "n"])
 
 
-def _log_gamma(x: Column) -> Column:
-    """Stirling's series, after moving the argument up by six."""
+def _log_gamma(x, log: Callable):
+    """Stirling's series, after moving the argument up by six; for columns and arrays."""
     y = x + 6
-    return (y - 0.5) * F.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y * y * y) - F.log(x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5))
+    return (y - 0.5) * log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y * y * y) - log(x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5))
 
 
-def _estimate(zeros: Column, ones: Column) -> Column:
+def _estimate(zeros, ones, log: Callable):
     """Log of the Krichevsky-Trofimov probability of a sequence with so many zeros and ones."""
-    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - math.log(math.pi) - _log_gamma(zeros + ones + 1)
+    return _log_gamma(zeros + 0.5, log) + _log_gamma(ones + 0.5, log) - math.log(math.pi) - _log_gamma(zeros + ones + 1, log)
+
+
+def _blend(one: np.ndarray, stop: np.ndarray, longer: np.ndarray) -> np.ndarray:
+    """A node's own estimate mixed with that of longer contexts, where there is one."""
+    return np.where(np.isnan(longer), one, stop * one + (1 - stop) * longer)
+
 
+def grow_branches(value: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What contexts of ``NEAR`` and more bytes say about each of the eight bits of every byte in context.
 
-def grow_tree(counts: DataFrame, least: float, work: Workspace) -> DataFrame:
-    """``(node, one, stop)`` of all nodes seen at least ``least`` times, from ``counts(value, n)``.
+    The first result is the probability of a one, or NaN where no training
+    text has the context. The second holds, at one entry of each node with
+    ``NEAR`` bytes, how well its branch explains the training texts.
+    """
+    context, byte = value >> 8, value & 255
+    one, evidence = np.full((len(value), 8), np.nan), np.zeros((len(value), 8))
+    levels = []
+    for depth in range(DEPTH, NEAR - 1, -1):
+        key = (context >> 8 * (DEPTH - depth) << 8) + byte
+        order = np.argsort(key, kind="stable")
+        levels.append((order, key[order]))
+    for k in range(8):
+        bit, node = byte >> (7 - k) & 1, np.empty(len(value), np.int64)
+        first, mixed = np.zeros(0, np.int64), np.zeros(0)
+        for order, key in levels:
+            # A node is a context with the bits already known of the next byte.
+            known = key >> (8 - k)
+            new = np.concatenate([[True], known[1:] != known[:-1]])
+            node[order] = np.cumsum(new) - 1
+            ones, total = np.bincount(node, n * bit), np.bincount(node, n)
+            own = _estimate(total - ones, ones, np.log)
+            if len(first):
+                below = np.bincount(node[first], mixed, len(own))
+                mixed, stop = np.logaddexp(own, below) - math.log(2), 1 / (1 + np.exp(np.minimum(700, below - own)))
+            else:
+                mixed, stop = own, np.ones(len(own))
+            first = order[new]
+            blended = _blend(((ones + 0.5) / (total + 1))[node], stop[node], one[:, k])
+            one[:, k] = np.where(total[node] > 0, blended, np.nan)
+        evidence[first, k] = mixed
+    return one, evidence
+
+
+def _branch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Branches from rows sorted by ``value``; one that spans several batches is put together first."""
+
+    def grown(rows: pa.Table) -> pa.RecordBatch:
+        value, n = (rows[name].to_numpy() for name in ("value", "n"))
+        ends = np.arange(0, 8 * len(value) + 1, 8, dtype=np.int32)
+        floats = [pa.ListArray.from_arrays(pa.array(ends), pa.array(found.ravel())) for found in grow_branches(value, n)]
+        return pa.RecordBatch.from_arrays([pa.array(value), pa.array(n), *floats], names=["value", "n", "one", "evidence"])
+
+    held, branch = [], None
+    for batch in batches:
+        if batch.num_rows:
+            near = batch.column(0).to_numpy() >> 8 * (DEPTH - NEAR + 1)
+            cut = int(np.searchsorted(near, near[-1]))
+            if held and near[0] != branch:
+                yield grown(pa.Table.from_batches(held))
+                held = []
+            if cut:
+                yield grown(pa.Table.from_batches([*held, batch.slice(0, cut)]))
+                held = []
+            held.append(batch.slice(cut))
+            branch = near[-1]
+    if held:
+        yield grown(pa.Table.from_batches(held))
+
+
+def grow_top(branches: DataFrame, work: Workspace) -> DataFrame:
+    """``(node, one, stop)`` of the nodes with fewer than ``NEAR`` bytes of context.
 
     ``one`` is the probability of a one, ``stop`` the weight of this node's
     own estimate against those of longer contexts.
     """
     # A byte passes eight nodes: the bits before the next one, behind a leading one.
     byte = F.col("value").bitwiseAND(255)
-    bits = F.explode(F.array(*[F.struct((F.shiftright(byte, 8 - k) + (1 << k)).alias("bits"), F.shiftright(byte, 7 - k).bitwiseAND(1).alias("one")) for k in range(8)]))
-    paths = counts.select(F.shiftright("value", 8).alias("context"), "n", bits.alias("b")).select("context", F.col("b.bits").alias("bits"), "n", "b.one")
-    level = paths.groupBy("context", "bits").agg(F.sum(F.col("n") * (1 - F.col("one"))).alias("zeros"), F.sum(F.col("n") * F.col("one")).alias("ones"), F.lit(0.0).alias("below"))
-    found = []
-    for depth in range(DEPTH, -1, -1):
-        own = _estimate(F.col("zeros").cast("double"), F.col("ones").cast("double"))
-        level = level.withColumn("own", own)
+    bits = [F.struct((F.shiftright(byte, 8 - k) + (1 << k)).alias("bits"), F.shiftright(byte, 7 - k).bitwiseAND(1).alias("one"), F.col("evidence")[k].alias("below")) for k in range(8)]
+    level = branches.select(F.shiftright("value", 8 * (DEPTH - NEAR + 2)).alias("context"), "n", F.explode(F.array(*bits)).alias("b"))
+    level = level.select("context", "b.bits", (F.col("n") * (1 - F.col("b.one"))).alias("zeros"), (F.col("n") * F.col("b.one")).alias("ones"), "b.below")
+    tree = None
+    for depth in range(NEAR - 1, -1, -1):
+        level = level.groupBy("context", "bits").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("below").alias("below"))
+        level = level.where("zeros + ones > 0").withColumn("own", _estimate(F.col("zeros").cast("double"), F.col("ones").cast("double"), F.log))
         # ln(e^a / 2 + e^b / 2), where a is the own estimate and b that of the nodes below.
         high, low = F.greatest("own", "below"), F.least("own", "below")
-        mixed = high + F.log1p(F.exp(low - high)) - math.log(2) if depth < DEPTH else F.col("own")
-        stop = 1 / (1 + F.exp(F.least(F.lit(700.0), F.col("below") - F.col("own")))) if depth < DEPTH else F.lit(1.0)
-        level = work.keep(level.select("context", "bits", "zeros", "ones", mixed.alias("mixed"), stop.alias("stop")), f"depth-{depth}")
+        mixed = high + F.log1p(F.exp(low - high)) - math.log(2)
+        stop = 1 / (1 + F.exp(F.least(F.lit(700.0), F.col("below") - F.col("own"))))
+        level = work.keep(level.select("context", "bits", "zeros", "ones", mixed.alias("below"), stop.alias("stop")), f"depth-{depth}")
         node = F.shiftleft(F.lit(depth).cast("long"), 48) + F.shiftleft(F.col("context"), 8) + F.col("bits")
-        found.append(level.where(F.col("zeros") + F.col("ones") >= least).select(node.alias("node"), ((F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)).alias("one"), "stop"))
+        nodes = level.select(node.alias("node"), ((F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)).alias("one"), "stop")
+        tree = tree.union(nodes) if tree else nodes
         # The farthest byte of a context is its lowest.
-        shorter = F.shiftright("context", 8)
-        level = level.groupBy(shorter.alias("context"), "bits").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("mixed").alias("below"))
-    tree = found[0]
-    for other in found[1:]:
-        tree = tree.union(other)
+        level = level.withColumn("context", F.shiftright("context", 8))
     return tree
 
 
-class Model:
-    """The nodes of a context tree in the order of their keys."""
+class Top:
+    """The nodes above all branches in the order of their keys."""
 
     def __init__(self, node: np.ndarray, one: np.ndarray, stop: np.ndarray):
         order = np.argsort(node)
         self.node, self.one, self.stop = node[order], one[order].astype(np.float32), stop[order].astype(np.float32)
 
-    def log10(self, packed: np.ndarray) -> np.ndarray:
-        """Log probability of each byte in its context."""
-        byte, context = (packed & np.uint64(255)).astype(np.int64), (packed >> np.uint64(8)).astype(np.int64)
-        total = np.zeros(len(packed))
+    def log10(self, value: np.ndarray, longer: np.ndarray) -> np.ndarray:
+        """Log probability of each byte in its context, given what its branch says about each bit."""
+        byte, context = value & 255, value >> 8
+        total = np.zeros(len(value))
         for k in range(8):
-            bits, bit = (byte >> (8 - k)) + (1 << k), (byte >> (7 - k)) & 1
-            one = np.full(len(packed), 0.5)
-            path = []
-            left = np.arange(len(packed))
-            for depth in range(DEPTH + 1):
-                if not len(left):
-                    break
-                key = (depth << 48) + ((context[left] >> (8 * (DEPTH - depth))) << 8) + bits[left]
+            bits, bit, one = (byte >> (8 - k)) + (1 << k), byte >> (7 - k) & 1, longer[:, k]
+            for depth in range(NEAR - 1, -1, -1):
+                key = (depth << 48) + (context >> 8 * (DEPTH - depth) << 8) + bits
                 at = np.minimum(np.searchsorted(self.node, key), max(0, len(self.node) - 1))
-                seen = self.node[at] == key if len(self.node) else np.zeros(len(key), bool)
-                left, at = left[seen], at[seen]
-                path.append((left, at))
-            longer = np.zeros(len(packed), bool)
-            for rows, at in reversed(path):
-                stop = np.where(longer[rows], self.stop[at], 1)
-                one[rows] = stop * self.one[at] + (1 - stop) * one[rows]
-                longer[rows] = True
+                if len(self.node):
+                    one = np.where(self.node[at] == key, _blend(self.one[at], self.stop[at], one), one)
+            one = np.where(np.isnan(one), 0.5, one)
             total += np.log10(np.where(bit == 1, one, 1 - one))
         return total
 
 
-def _score_batches(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
-    model, words, counts = shared.value
+def _log_batches(batches: Iterator[pa.RecordBatch], top) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        value, longer = batch.column(0).to_numpy(), batch.column(2).flatten().to_numpy(zero_copy_only=False).reshape(-1, 8)
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(top.value.log10(value, longer))], names=["value", "n", "log"])
+
+
+def _score_batches(batches: Iterator[pa.RecordBatch], frequent) -> Iterator[pa.RecordBatch]:
+    """Sums over what is frequent in each text, and a list of all the rest."""
+    keys, logs = frequent.value
+
+    def look_up(values: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        distinct, at = np.unique(values, return_inverse=True)
+        place = np.minimum(np.searchsorted(keys, distinct), max(0, len(keys) - 1))
+        found = keys[place] == distinct if len(keys) else np.zeros(len(distinct), bool)
+        log = np.where(found, logs[place], 0) if len(keys) else np.zeros(len(distinct))
+        known = np.concatenate([[0], np.cumsum(found[at])])[first]
+        return np.diff(known), np.diff(np.concatenate([[0], np.cumsum(log[at])])[first]), text.lists(values[~found[at]], first - known)
+
     task, row = TaskContext.get().partitionId() << 40, 0
     for batch in text.slices(batches):
         packed, bounds = _bytes_in_context(batch.column(1))
-        distinct, at = np.unique(packed, return_inverse=True)
-        score = np.add.reduceat(model.log10(distinct)[at], bounds[:-1])
-        hashes, first = text.word_hashes(batch.column(1))
-        place = np.minimum(np.searchsorted(words, hashes), max(0, len(words) - 1))
-        frequent = words[place] == hashes if len(words) else np.zeros(len(hashes), bool)
-        known = np.concatenate([[0], np.cumsum(frequent)])[first]
-        part = np.zeros(len(hashes))
-        part[frequent] = np.log10(counts[place[frequent]] + 1)
-        rare = hashes[~frequent]
+        words, first = _word_keys(batch.column(1))
+        _, score, rare_bytes = look_up(packed.view(np.int64), bounds)
+        known, base, rare_words = look_up(words, first)
+        columns = [task + row + np.arange(batch.num_rows), batch.column(0), np.diff(first), known, base, score, np.diff(bounds), rare_bytes, rare_words]
         yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(task + row + np.arange(batch.num_rows)),
-                batch.column(0),
-                pa.array(np.diff(first)),
-                pa.array(np.diff(known)),
-                pa.array(np.diff(np.concatenate([[0], np.cumsum(part)])[first])),
-                pa.array(score),
-                pa.array(np.diff(bounds)),
-                text.lists(rare, first - known),
-            ],
-            names=["row", "doc_id", "words", "known", "logs", "score", "symbols", "rare"],
+            [c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names=["row", "doc_id", "words", "known", "logs", "score", "symbols", "rare_bytes", "rare_words"]
         )
         row += batch.num_rows
 
 
-def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
+def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     """``(doc_id, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte)`` for every row of ``docs(doc_id, text)``.
 
-    The models learn from all rows of ``training(text)``. ``score`` is log10
-    of the probability that the context tree gives the text's bytes and its
-    end, and ``bits_per_byte`` is the code length that follows from it.
+    The models learn from all rows for which ``learn`` is true. ``score`` is
+    log10 of the probability that the context tree gives the text's bytes and
+    its end, and ``bits_per_byte`` is the code length that follows from it.
 
     The baseline counts words: runs of anything but ASCII white space, with
     A-Z in lower case, and an end after each text. A token that occurs c times
@@ -182,40 +250,45 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     (c + 1) / (N + V + 1); ``base_score`` is log10 of their product and
     ``n_known`` counts the tokens with c > 0.
 
-    A null text counts as empty, which still has its end. Without training
-    rows every bit has probability 1/2. Null and repeated ids stay as they
-    are; other columns are ignored.
+    A null text counts as empty, which still has its end. Nothing is learned
+    from a row for which ``learn`` is null. Without training rows every bit
+    has probability 1/2. Null and repeated ids stay as they are; other columns
+    are ignored.
     """
     spark = docs.sparkSession
     work = Workspace(spark, "language_model")
-    texts = training.selectExpr("cast(text as string) as text")
-    counts = work.keep(texts.mapInArrow(_count_batches, "kind int, value long, n long").groupBy("kind", "value").agg(F.sum("n").alias("n")), "counts")
-    in_context, words = counts.where("kind = 0").select("value", "n"), counts.where("kind = 1").select("value", "n")
-    symbols = in_context.agg(F.sum("n"), F.sum(F.when(F.col("value").bitwiseAND(255) == _END, F.col("n")))).first()
-    ends = symbols[1] or 0
-    summary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    tokens, distinct = summary[0] + ends, summary[1] + (ends > 0)
-
-    tree = grow_tree(in_context, max(1, (symbols[0] or 0) / SHARE), work).toArrow()
-    model = Model(*(tree[name].to_numpy() for name in ("node", "one", "stop")))
-    is_frequent = F.col("n") > tokens / FREQUENT
-    frequent = words.where(is_frequent).toArrow()
-    hashes, often = frequent["value"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
-    order = np.argsort(hashes)
-    shared = spark.sparkContext.broadcast((model, hashes[order], often[order]))
-
-    schema = f"row long, doc_id {dict(docs.dtypes)['doc_id']}, words long, known long, logs double, score double, symbols long, rare array<long>"
-    scored = work.keep(docs.selectExpr("doc_id", "cast(text as string) as text").mapInArrow(lambda batches: _score_batches(batches, shared), schema), "scored")
-    rest = scored.select("row", F.explode("rare").alias("value")).join(words.where(~is_frequent), "value")
-    rest = rest.groupBy("row").agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"))
+    texts = docs.select(F.col("text").cast("string").alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
+    counts = work.keep(texts.mapInArrow(_count_batches, "value long, n long").groupBy("value").agg(F.sum("n").alias("n")), "counts")
+    is_word = F.col("value") < 0
+    is_end = ~is_word & (F.col("value").bitwiseAND(255) == _END)
+    total = lambda which: F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0))
+    symbols, ends, tokens, distinct = counts.agg(total(~is_word), total(is_end), total(is_word), F.count_if(is_word)).first()
+    tokens, distinct = tokens + ends, distinct + (ends > 0)
+
+    branch = F.shiftright("value", 8 * (DEPTH - NEAR + 1))
+    branches = counts.where(~is_word).repartition(branch).sortWithinPartitions("value").mapInArrow(_branch_batches, "value long, n long, one array<double>, evidence array<double>")
+    branches = work.keep(branches, "branches")
+    tree = grow_top(branches, work).toArrow()
+    top = spark.sparkContext.broadcast(Top(*(tree[name].to_numpy() for name in ("node", "one", "stop"))))
+    logs = branches.select("value", "n", "one").mapInArrow(lambda batches: _log_batches(batches, top), "value long, n long, log double")
+    logs = work.keep(logs.union(counts.where(is_word).select("value", "n", F.log10(F.col("n") + 1))), "logs")
+
+    is_frequent = F.col("n") > symbols / FREQUENT
+    often = logs.where(is_frequent).select("value", "log").toArrow().sort_by("value")
+    frequent = spark.sparkContext.broadcast((often["value"].to_numpy(), often["log"].to_numpy()))
+    schema = f"row long, doc_id {dict(docs.dtypes)['doc_id']}, words long, known long, logs double, score double, symbols long, rare_bytes array<long>, rare_words array<long>"
+    scored = work.keep(docs.selectExpr("doc_id", "cast(text as string) as text").mapInArrow(lambda batches: _score_batches(batches, frequent), schema), "scored")
+    rest = scored.select("row", F.explode(F.concat("rare_bytes", "rare_words")).alias("value")).join(logs.where(~is_frequent), "value")
+    part = lambda which: F.coalesce(F.sum(F.when(which, F.col("log"))), F.lit(0.0))
+    rest = rest.groupBy("row").agg(F.count_if(is_word).alias("more_known"), part(is_word).alias("more_logs"), part(~is_word).alias("more_score"))
     n_tokens = F.col("words") + 1
-    logs = F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) + math.log10(ends + 1)
-    return scored.join(rest, "row", "left").select(
+    sum_of = lambda name, more: F.col(name) + F.coalesce(more, F.lit(0))
+    return scored.join(rest, "row", "left").withColumn("score", sum_of("score", "more_score")).select(
         "doc_id",
         n_tokens.alias("n_tokens"),
-        (F.col("known") + F.coalesce("more_known", F.lit(0)) + int(ends > 0)).alias("n_known"),
+        (sum_of("known", "more_known") + int(ends > 0)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (logs - n_tokens * math.log10(tokens + distinct + 1)).alias("base_score"),
+        (sum_of("logs", "more_logs") + math.log10(ends + 1) - n_tokens * math.log10(tokens + distinct + 1)).alias("base_score"),
         "score",
         (-F.col("score") / math.log10(2) / F.col("symbols")).alias("bits_per_byte"),
     )

@@ -94,7 +94,7 @@ def edit_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probability of every document under a context-tree model and a word-count model of six sevenths of them."""
     docs, held_out = documents(spark, tables_dir), _remainder(7) == 2
-    scored = context_tree.score_texts(docs, docs.where(~held_out))
+    scored = context_tree.score_texts(docs, ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
 
 
