@@ -124,9 +124,8 @@ class Codec:
     def _encode_new(self, texts: list[str]) -> None:
         """Remember the ids of each text, whether the libraries disagree on them, and whether decoding changes the text."""
         found = [e.ids for e in self.fast.encode_batch_fast(texts, add_special_tokens=False)]
-        ids = self.own.encode(texts, num_threads=self.threads)
-        back = self.own.decode(ids, num_threads=self.threads)
-        self._remember(ids, list(map(ne, found, ids)), list(map(ne, texts, back)))
+        back = self.fast.decode_batch(found, skip_special_tokens=False)
+        self._remember(found, list(map(ne, found, self.own.encode(texts, num_threads=self.threads))), list(map(ne, texts, back)))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """All ids in one array, each text's bounds in it, and per text parity and round trip."""
@@ -148,7 +147,8 @@ class Codec:
         ends = np.concatenate([[0], np.cumsum(size)])
         ids = self.pool[np.arange(ends[-1]) + np.repeat(self.bounds[used] - ends[:-1], size)]
         none = lambda flags: np.diff(np.concatenate([[0], np.cumsum(flags[used])])[texts_at]) == 0
-        return ids, ends[texts_at], none(self.differs), none(self.changed)
+        # Decoding always gives a space for the marker, also where a word starts with it.
+        return ids, ends[texts_at], none(self.differs), none(self.changed) & np.array([MARKER not in t for t in texts], bool)
 
 
 # A word with all the spaces in front of it; the marker itself counts as a space.
@@ -179,27 +179,31 @@ def _decode_batches(batches: Iterator[pa.RecordBatch], model: bytes, threads: in
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(texts, pa.string())], names=["doc_id", "text"])
 
 
-def encode_texts(docs: DataFrame, model: bytes, threads: int = 1) -> DataFrame:
+def _threads(docs: DataFrame) -> int:
+    """The cores that Spark gives a task."""
+    return int(docs.sparkSession.conf.get("spark.task.cpus", "1"))
+
+
+def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
     """``(doc_id, ids, n_tokens, round_trip, parity)`` for every row of ``docs(doc_id, text)``.
 
     ``ids`` are those of the SentencePiece ``model`` (the bytes of its file),
-    without begin and end marks. ``parity`` says that both libraries gave
-    them, ``round_trip`` that they decode to exactly the text: a text with the
+    without begin and end marks. ``parity`` says that the model's own library
+    gives the same, ``round_trip`` that they decode to exactly the text: a text with the
     marker character in it does not, as the model takes that for a space. Null
     and empty texts have no ids. Strings like ``</s>`` in a text are ordinary
     text. Null and repeated ids stay as they are, and other columns are
-    ignored. ``threads`` should equal the cores Spark gives a task. Nothing is
-    shuffled.
+    ignored. Nothing is shuffled.
     """
-    kind = dict(docs.dtypes)["doc_id"]
+    kind, threads = dict(docs.dtypes)["doc_id"], _threads(docs)
     return docs.selectExpr("doc_id", "cast(text as string) as text").mapInArrow(
         lambda batches: _encode_batches(batches, model, threads), f"doc_id {kind}, ids array<int>, n_tokens long, round_trip boolean, parity boolean"
     )
 
 
-def decode_ids(encoded: DataFrame, model: bytes, threads: int = 1) -> DataFrame:
+def decode_ids(encoded: DataFrame, model: bytes) -> DataFrame:
     """``(doc_id, text)`` for every row of ``encoded(doc_id, ids)``; null ids give an empty text."""
-    kind = dict(encoded.dtypes)["doc_id"]
+    kind, threads = dict(encoded.dtypes)["doc_id"], _threads(encoded)
     return encoded.select("doc_id", "ids").mapInArrow(lambda batches: _decode_batches(batches, model, threads), f"doc_id {kind}, text string")
 
 

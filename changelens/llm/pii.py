@@ -10,7 +10,8 @@ there is reported where it stands in the original.
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
+import unicodedata
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -30,19 +31,32 @@ _DIGIT = re.compile(r"[0-9]")
 _NO_DIGIT = re.compile(r"[^0-9]+")
 
 # Letters of other scripts that look like a Latin letter, side by side.
-LOOKALIKES = str.maketrans("АВЕКМНОРСТХаеорсухіјѕΑΒΕΖΗΙΚΜΝΟΡΤΥΧο", "ABEKMHOPCTXaeopcyxijsABEZHIKMNOPTYXo")
-# Full-width forms of the visible ASCII characters.
-FULL_WIDTH = {0xFF01 + i: 0x21 + i for i in range(94)}
+LOOKALIKES = str.maketrans("АВЕКМНОРСТХаеорсухіјѕΑΒΕΖΗΙΚΜΝΟΡΤΥΧοɑɡɩ", "ABEKMHOPCTXaeopcyxijsABEZHIKMNOPTYXoagi")
+
+
+class _Plain(dict):
+    """ASCII for look-alikes, and for what Unicode calls a form of an ASCII character or a digit; filled on first use."""
+
+    def __missing__(self, code: int) -> int:
+        form = unicodedata.normalize("NFKC", chr(code))
+        digit = unicodedata.digit(chr(code), None)
+        self[code] = ord(form) if len(form) == 1 and form < "\x7f" else code if digit is None else 48 + digit
+        return self[code]
+
+
+_PLAIN = _Plain(LOOKALIKES)
 # Digits in words.
 SPELLED = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
 
-_ODD_LETTER = re.compile("[Ͱ-ӿ！-～]")
+_ODD_LETTER = re.compile("[^\\x00-\\u024f]")
 _WORD = f"(?:{'|'.join(SPELLED)})"
 _WORD_DIGITS = re.compile(rf"\b{_WORD}(?:[ ,-]{{1,3}}{_WORD}\b)*\b", re.I | re.A)
 _ONE_DIGIT = re.compile("|".join(SPELLED), re.I | re.A)
 _AT = r"(?: ?[(\[{<] ?at ?[)\]}>] ?| at |@)"
 _DOT = r"(?: ?[(\[{<] ?dot ?[)\]}>] ?| dot |\.)"
-_DISGUISED = re.compile(rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{{1,64}}(?:{_DOT}[A-Za-z0-9_%+-]{{1,64}}){{0,3}}?{_AT}[A-Za-z0-9-]{{1,63}}(?:{_DOT}[A-Za-z0-9-]{{1,63}}){{1,5}}", re.I | re.A)
+_DISGUISED = re.compile(rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{{1,64}}(?<!\.)(?:{_DOT}[A-Za-z0-9_%+-]{{1,64}}){{0,3}}?{_AT}[A-Za-z0-9-]{{1,63}}(?:{_DOT}[A-Za-z0-9-]{{1,63}}){{1,5}}", re.I | re.A)
+# Two plain words around " at " are an address only before an ending that people spell out.
+_PROSE = re.compile(r"[A-Za-z-]+ at [^@]* dot (?!(?:com|org|net|edu|gov|info|io|co|uk|de|fr)\Z)[A-Za-z0-9-]+\Z", re.I | re.A)
 _AT_OR_DOT = re.compile(rf"({_AT})|({_DOT})", re.I | re.A)
 # What may stand between two digits of an identifier, on either side of digits in words.
 _BETWEEN = rf"(?:[ ().,-]{{1,3}}|{_DOT})"
@@ -122,9 +136,8 @@ class Rewritten:
         if start < end:
             parts.append(old.value[start:end])
             first = bisect_right(old.pieces, start, key=lambda p: p[0]) - 1
-            for at, source, same in old.pieces[first:]:
-                if at >= end:
-                    break
+            last = bisect_left(old.pieces, end, key=lambda p: p[0])
+            for at, source, same in old.pieces[first:last]:
                 skip = max(0, start - at)
                 self.pieces.append((size + max(0, at - start), source + skip if same else source, same))
         return size + max(0, end - start)
@@ -150,7 +163,7 @@ def _digits(m: re.Match) -> str | None:
 
 def undisguise(value: str) -> Rewritten | None:
     """The text with disguises undone, or None where there are none."""
-    plain = value.translate(FULL_WIDTH).translate(LOOKALIKES) if _ODD_LETTER.search(value) else value
+    plain = value.translate(_PLAIN) if _ODD_LETTER.search(value) else value
     out = Rewritten(plain)
     if _WORD_DIGITS.search(plain):
         out = out.replace(_WORD_DIGITS, _digits)
@@ -159,23 +172,30 @@ def undisguise(value: str) -> Rewritten | None:
     if " at " in out.value.lower() and _PLAIN_AT.search(out.value):
         out = out.replace(_PLAIN_AT, lambda m: m[0][:-4] + "@")
     if _HINT.search(out.value):
-        out = out.replace(_DISGUISED, lambda m: _AT_OR_DOT.sub(lambda s: "@" if s[1] else ".", m[0]) if _HINT.search(m[0]) else None)
+        out = out.replace(_DISGUISED, lambda m: _AT_OR_DOT.sub(lambda s: "@" if s[1] else ".", m[0]) if _HINT.search(m[0]) and not _PROSE.match(m[0]) else None)
     return out if out.value != value else None
 
 
 def find_personal_data(value: str) -> list[tuple[str, int, int, bool]]:
     """``(kind, start, end, disguised)`` by start, then kind; offsets in code points of ``value``.
 
-    Plain identifiers are all there; a disguised one is added unless it
-    overlaps a plain one of its kind.
+    Plain identifiers are all there; a disguised one is added unless it lies
+    inside a plain one of its kind. It may reach further than that, as where
+    only the first letter of an address is a look-alike.
     """
     plain = identifiers(value)
     found = [(kind, start, end, False) for kind, start, end in plain]
     other = undisguise(value)
     if other:
-        for kind, start, end in identifiers(other.value):
-            start, end = other.source(start, end)
-            if not any(k == kind and s < end and start < e for k, s, e in plain):
+        # Those of one kind follow each other without overlap.
+        spans = {kind: [(s, e) for k, s, e in plain if k == kind] for kind in KINDS}
+        for kind, first, last in identifiers(other.value):
+            start, end = other.source(first, last)
+            # Four single digits in words are a count, not an address.
+            counted = kind == "ip" and last - first == 7 and not _DIGIT.search(value, start, end)
+            at = bisect_right(spans[kind], start, key=lambda s: s[1])
+            inside = at < len(spans[kind]) and spans[kind][at][0] <= start and end <= spans[kind][at][1]
+            if not counted and not inside:
                 found.append((kind, start, end, True))
     return sorted(found, key=lambda f: (f[1], KINDS.index(f[0]), f[2]))
 
