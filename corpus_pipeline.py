@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelens.llm import minhash, pieces, quality, queries, secret_scan, winnowing
-from changelens.llm.work import Workspace
+from changelens.llm.work import Workspace, if_small
 from changelens.sources.tables import table_path
 
 
@@ -22,17 +22,44 @@ def drop_poor(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
     return docs.where(score(F.coalesce("text", F.lit(""))) >= queries.GOOD)
 
 
+def _numbered(docs: DataFrame, work: Workspace) -> DataFrame:
+    """``(row, doc)``: every row packed whole under a number of its own, so that null and repeated ids can't mix rows up.
+
+    The table is written, as a task that runs again could number its rows anew.
+    """
+    return work.keep(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "numbered")
+
+
+def _texts(numbered: DataFrame) -> DataFrame:
+    return numbered.select(F.col("row").alias("doc_id"), F.col("doc.text").alias("text"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group that shares 80 % of its five-word shingles."""
-    dropped = minhash.near_duplicates(docs).where("not kept and doc_id is not null").select("doc_id")
-    return docs.join(Workspace(spark, "pipeline").keep(dropped, "duplicates"), "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group that shares 80 % of its five-word shingles: the one with the smallest id.
+
+    Rows with a null id come last, and rows repeated whole count as copies.
+    Null and empty texts have no copies and all stay.
+    """
+    work = Workspace(spark, "pipeline")
+    numbered = _numbered(docs, work)
+    found = work.keep(minhash.near_duplicates(_texts(numbered)).select(F.col("doc_id").alias("row"), "component_id", "kept"), "groups")
+    grouped = found.join(found.where("not kept").select("component_id").distinct(), "component_id", "left_semi")
+    grouped = grouped.join(numbered.select("row", "doc.doc_id"), "row")
+    first = grouped.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("row"))
+    dropped = work.keep(grouped.select("row").join(first, "row", "left_anti"), "duplicates")
+    return numbered.join(if_small(dropped), "row", "left_anti").select("doc.*")
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without a passage of the benchmark."""
-    found = winnowing.benchmark_hits(docs, spark.read.parquet(table_path(tables_dir, "benchmark")))
-    hit = Workspace(spark, "pipeline").keep(found.where("n_hit > 0").select("doc_id"), "contaminated")
-    return docs.join(hit, "doc_id", "left_anti").select(*docs.columns)
+    """Documents without a passage of the benchmark.
+
+    Every row is judged by its own text, whatever its id; null and empty texts stay.
+    """
+    work = Workspace(spark, "pipeline")
+    numbered = _numbered(docs, work)
+    found = winnowing.benchmark_hits(_texts(numbered), spark.read.parquet(table_path(tables_dir, "benchmark")))
+    hit = work.keep(found.where("n_hit > 0").select(F.col("doc_id").alias("row")), "contaminated")
+    return numbered.join(if_small(hit), "row", "left_anti").select("doc.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -29,3 +29,18 @@ def test_stages_drop_what_they_should(spark, scratch):
     masked = stages["secret scan"](spark, table, scratch)
     assert masked.columns == table.columns and masked.where("doc_id = 302").first().text.endswith(" [SECRET]")
     assert {r.doc_id for r in corpus_pipeline.run(spark, scratch).collect()} == good | {302}
+
+
+def test_rows_without_ids_of_their_own(spark, scratch, odd_docs):
+    # All texts are made up for the test.
+    copied, other, item = (" ".join(f"{w}{i}" for i in range(40)) for w in ("copy", "other", "item"))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(None, copied, 1), (None, copied, 2), (7, copied, 3), (5, copied, 4), (8, other, 5), (8, other, 5), (9, item, 6), (9, copied + item, 7), (None, item, 8), (9, None, 9), (None, "", 10), (None, None, 10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row long")
+    stages = dict(corpus_pipeline.STAGES)
+    left = stages["near duplicates"](spark, docs, scratch)
+    assert left.columns == docs.columns and sorted(r.row for r in left.collect()) == [4, 5, 6, 7, 9, 10, 10]
+    clean = stages["benchmark decontamination"](spark, docs, scratch)
+    assert clean.columns == docs.columns and sorted(r.row for r in clean.collect()) == [1, 2, 3, 4, 5, 5, 9, 10, 10]
+    for name in ("near duplicates", "benchmark decontamination", "secret scan", "token ids"):
+        assert stages[name](spark, odd_docs.limit(0), scratch).count() == 0
