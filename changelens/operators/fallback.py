@@ -28,23 +28,22 @@ from pyspark.sql import functions as F
 DEFAULT_BLOCK_SIZE = 1 << 16
 
 
-def event_time_fallback(
-    events: DataFrame,
-    ts_col: str = "ts",
-    partition_col: str = "log_partition",
-    offset_col: str = "log_offset",
-    block_size: int = DEFAULT_BLOCK_SIZE,
+def greatest_before(
+    rows: DataFrame, value_col: str, partition_col: str, offset_col: str, name: str, block_size: int = DEFAULT_BLOCK_SIZE
 ) -> DataFrame:
-    """Add ``event_time`` (own time, else stream time, else null) and ``used_fallback``."""
+    """Add ``name``: the greatest non-null ``value_col`` at smaller offsets of the row's partition, null if there is none.
+
+    Rows with equal offsets may or may not see each other.
+    """
     def earlier(*keys: str, order: str) -> Window:
         return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
     size = F.lit(block_size)
-    blocked = events.withColumn("_block", F.floor(F.col(offset_col) / size).cast("long"))
+    blocked = rows.withColumn("_block", F.floor(F.col(offset_col) / size).cast("long"))
 
     block_max = (
         blocked.groupBy(partition_col, "_block")
-        .agg(F.max(ts_col).alias("_block_max"))
+        .agg(F.max(value_col).alias("_block_max"))
         .withColumn("_super", F.floor(F.col("_block") / size).cast("long"))
     )
     super_max = block_max.groupBy(partition_col, "_super").agg(F.max("_block_max").alias("_super_max"))
@@ -62,11 +61,25 @@ def event_time_fallback(
         .select(partition_col, "_block", F.greatest("_in_super", "_before_super").alias("_before_block"))
     )
 
-    within = blocked.withColumn("_before_row", F.max(ts_col).over(earlier(partition_col, "_block", order=offset_col)))
-    stream_time = F.greatest(F.col("_before_row"), F.col("_before_block"))
+    within = blocked.withColumn("_before_row", F.max(value_col).over(earlier(partition_col, "_block", order=offset_col)))
     return (
         within.join(before_block, [partition_col, "_block"], "left")
-        .withColumn("event_time", F.coalesce(F.col(ts_col), stream_time))
-        .withColumn("used_fallback", F.col(ts_col).isNull())
+        .withColumn(name, F.greatest("_before_row", "_before_block"))
         .drop("_block", "_before_row", "_before_block")
     )
+
+
+def event_time_fallback(
+    events: DataFrame,
+    ts_col: str = "ts",
+    partition_col: str = "log_partition",
+    offset_col: str = "log_offset",
+    block_size: int = DEFAULT_BLOCK_SIZE,
+) -> DataFrame:
+    """Add ``event_time`` (own time, else stream time, else null) and ``used_fallback``."""
+    return (
+        greatest_before(events, ts_col, partition_col, offset_col, "_stream_time", block_size)
+        .withColumn("event_time", F.coalesce(F.col(ts_col), F.col("_stream_time")))
+        .withColumn("used_fallback", F.col(ts_col).isNull())
+        .drop("_stream_time")
+    )

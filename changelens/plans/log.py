@@ -71,6 +71,14 @@ def decode_events(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return decode_log(K.read_event_log(spark, tables_dir), out)
 
 
+def with_faults(records: DataFrame) -> DataFrame:
+    """Each record whole as ``record``, with its decoded fields and ``faults``: those that would stop a consumer, or ``none``."""
+    decoded = K.decode_values(records.select(F.struct(*records.columns).alias("record"), "record_key", "value"))
+    required = {"timestamp": "ts", "event_type": "event_type", "user_type": "user_type", "is_revert": "is_revert"}
+    lacking = F.concat_ws(",", *[F.when(F.col(column).isNull(), fault) for fault, column in required.items()])
+    return decoded.withColumn("faults", F.when(F.col("_reason").isNotNull(), "value").when(lacking == "", "none").otherwise(lacking))
+
+
 def screen_event_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Log records that would stop a consumer, with one row per fault.
 
@@ -82,12 +90,8 @@ def screen_event_log(spark: SparkSession, tables_dir: str, out_dir: str | None =
     consumed, the others hold what is to be repaired.
     """
     out = out_dir or run_dir(spark, "screen_event_log")
-    records = K.read_event_log(spark, tables_dir)
-    decoded = K.decode_values(records.select(F.struct(*records.columns).alias("record"), "record_key", "value"))
-    required = {"timestamp": "ts", "event_type": "event_type", "user_type": "user_type", "is_revert": "is_revert"}
-    lacking = F.concat_ws(",", *[F.when(F.col(column).isNull(), fault) for fault, column in required.items()])
-    faults = F.when(F.col("_reason").isNotNull(), "value").when(lacking == "", "none").otherwise(lacking)
-    screened = snapshots.write_and_read(decoded.select("record.*", faults.alias("faults")), f"{out}/screened", ("faults",))
+    found = with_faults(K.read_event_log(spark, tables_dir))
+    screened = snapshots.write_and_read(found.select("record.*", "faults"), f"{out}/screened", ("faults",))
     return screened.where("faults != 'none'").select("log_partition", "log_offset", F.explode(F.split("faults", ",")).alias("fault"))
 
 

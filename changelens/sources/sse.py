@@ -30,13 +30,40 @@ def _line_field(line: Column) -> Column:
     return F.when(F.instr(line, ":") > 0, F.substring_index(line, ":", 1)).otherwise(line)
 
 
-def sse_payloads(frames: DataFrame, feed: str) -> DataFrame:
-    """(feed, frame_id, received_at, payload) for kept message frames of one feed."""
+def _with_fields(frames: DataFrame) -> DataFrame:
+    """Frames with ``_fields``, their lines as pairs of field and value."""
     lines = F.split(F.col("frame"), "\n")
     fields = F.transform(lines, lambda line: F.struct(_line_field(line).alias("f"), _line_value(line).alias("v")))
-    split = with_computed(frames.select("frame_id", "received_at", "frame"), {"_fields": fields})
-    event_values = F.transform(F.filter("_fields", lambda x: x["f"] == "event"), lambda x: x["v"])
-    data_values = F.transform(F.filter("_fields", lambda x: x["f"] == "data"), lambda x: x["v"])
+    return with_computed(frames.select("frame_id", "received_at", "frame"), {"_fields": fields})
+
+
+def _values_of(field: str) -> Column:
+    return F.transform(F.filter("_fields", lambda x: x["f"] == field), lambda x: x["v"])
+
+
+def received_positions(frames: DataFrame, feed: str) -> DataFrame:
+    """(feed, topic, partition, offset, received_at) for every position that a frame's id names.
+
+    The id is the frame's last ``id`` line, a JSON array with one object per
+    position. Whatever is not such a position gives no row.
+    """
+    ids = _with_fields(frames).select("received_at", F.try_element_at(_values_of("id"), F.lit(-1)).alias("id"))
+    # The parser ignores what follows the first value; only a single whole value parses inside both brackets.
+    inside = F.try_parse_json(F.concat(F.lit('{"v":'), "id", F.lit("}")))
+    whole = F.try_parse_json(F.concat(F.lit("["), "id", F.lit("]"))).isNotNull()
+    positions = ids.select("received_at", F.explode(F.when(whole, F.try_variant_get(inside, "$.v", "array<variant>"))).alias("position"))
+
+    def typed(name: str, json_type: str, cast: str) -> Column:
+        return F.when(F.schema_of_variant(F.try_variant_get("position", f"$.{name}", "variant")) == json_type, F.try_variant_get("position", f"$.{name}", cast)).alias(name)
+
+    found = positions.select(F.lit(feed).alias("feed"), typed("topic", "STRING", "string"), typed("partition", "BIGINT", "long"), typed("offset", "BIGINT", "long"), "received_at")
+    return found.where("topic is not null and partition is not null and offset >= 0")
+
+
+def sse_payloads(frames: DataFrame, feed: str) -> DataFrame:
+    """(feed, frame_id, received_at, payload) for kept message frames of one feed."""
+    split = _with_fields(frames)
+    event_values, data_values = _values_of("event"), _values_of("data")
     event_type = F.when(F.size(event_values) > 0, F.element_at(event_values, -1)).otherwise(F.lit("message"))
     payload = F.when(F.size(data_values) > 0, F.array_join(data_values, "\n"))
     parsed = with_computed(split, {"_event": event_type, "payload": payload})
