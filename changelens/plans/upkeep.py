@@ -1,14 +1,19 @@
-"""Jobs that find and mend what went wrong on the way in: missed feed messages and log records that stop a consumer."""
+"""Upkeep of captured and stored data: missed feed messages, log records that stop a consumer, and users to be forgotten."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from changelens import schema
 from changelens.functions.time import utc_iso_text
+from changelens.operators import views
 from changelens.operators.fallback import event_time_fallback, greatest_before
+from changelens.plans import log
+from changelens.plans.common import REPORT_CLOCK
 from changelens.plans.log import DECODE_EVENTS_SQL, SCREEN_EVENT_LOG_SQL, with_faults
+from changelens.plans.statistics import views_sql
 from changelens.session import run_dir
 from changelens.sinks import snapshots
 from changelens.sources.keyed_log import read_event_log, with_json_object
@@ -99,8 +104,44 @@ def repair_event_log(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return repair_log(read_event_log(spark, tables_dir), out_dir or run_dir(spark, "repair_event_log"))
 
 
+def forget_user(spark: SparkSession, tables_dir: str, username: str = "NightlyLinkBot") -> DataFrame:
+    """Store the log's events and statistics, then remove one user's name from both; returns the statistics afterwards.
+
+    The user's events stay and keep counting. Only the dates on which the user
+    was active are written again, and only the lists of users are computed
+    again. Everything lies in a folder of this run, from which each file that
+    still names the user is removed.
+    """
+    out = run_dir(spark, "forget_user")
+    table = f"{out}/events"
+    counted = log.publish_views(log.log_views(log.land_events(read_event_log(spark, tables_dir), table, f"{out}/rejects")), f"{out}/views")
+
+    *fields, date = log.LANDED_EVENTS.fields
+    stored = spark.read.schema(T.StructType([*fields, T.StructField("landing_run", T.StringType()), date])).parquet(table)
+    # One row per calendar date at most.
+    dates = F.broadcast(stored.where(F.col("username") == username).select(F.col("event_date").alias("active")).distinct())
+    touched = stored.join(dates, F.col("event_date").eqNullSafe(F.col("active")), "left_semi")
+    # Written aside first, as a table can't be read while its dates are replaced.
+    cleared = snapshots.write_and_read(touched.withColumn("username", F.when(F.col("username") != username, F.col("username"))), f"{out}/cleared")
+    replacing = cleared.hint("rebalance", "event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    replacing.partitionBy("event_date").parquet(table)
+
+    events = spark.read.schema(log.LANDED_EVENTS).parquet(table)
+    leaders = views.compute_views(events, schema.VIEW_SCOPES, ["top_users"], as_of=REPORT_CLOCK, order_col=log.arrival_order())
+    kept = snapshots.read_snapshot(spark, counted).where("metric != 'top_users'")
+    path = log.publish_views(kept.unionByName(leaders), f"{out}/views")
+    for folder in [counted, f"{out}/cleared", *(f"{run}/staged" for run in snapshots.child_folders(spark, f"{table}_runs"))]:
+        snapshots.remove_own_snapshot(spark, folder)
+    return snapshots.read_snapshot(spark, path)
+
+
 # --- the same answers in DuckDB SQL ---------------------------------------------
 
+FORGET_USER_SQL = views_sql(f"""
+(SELECT * REPLACE (nullif(username, 'NightlyLinkBot') AS username), row_number() OVER (ORDER BY log_time, log_partition, log_offset) AS arrival_seq
+ FROM ({DECODE_EVENTS_SQL}))
+""")
+
 FIND_FEED_GAPS_SQL = r"""
 WITH frames AS (SELECT 'create' AS feed, * FROM create_frames UNION ALL SELECT 'change', * FROM change_frames),
 ids AS (

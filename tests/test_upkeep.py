@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from changelens import schema
 from changelens.plans import log, upkeep
@@ -65,3 +69,26 @@ def test_repair_keeps_sound_and_unknown_fields(spark, scratch):
     stored = {r.log_offset: bytes(r.value) for r in read_event_log(spark, scratch).collect()}
     assert stored[0] == rows[0][4]
     assert json.loads(stored[1]) == {**sound, "event_type": "edit", "user_type": "user", "is_revert": True, "timestamp": "2026-02-01T00:00:00.000000Z"}
+
+
+def _files_of_run(rows):
+    """The folder of the run that stored ``rows``, and every Parquet file in it."""
+    views = next(p for p in Path(urlparse(rows.inputFiles()[0]).path).parents if p.name == "views")
+    return views.parent, [path for path in views.parent.rglob("*.parquet") if path.is_file()]
+
+
+@pytest.mark.parametrize("tables", ["sf_0_01", "odd"])
+def test_forgotten_user_is_named_nowhere(spark, request, tables):
+    tables_dir = request.getfixturevalue(tables)
+    rows = upkeep.forget_user(spark, tables_dir)
+    assert_matches_sql(rows, upkeep.FORGET_USER_SQL, tables_dir, "forget_user")
+    root, files = _files_of_run(rows)
+    assert not [path for path in files if b"NightlyLinkBot" in str(pq.ParquetFile(path).read().to_pydict()).encode()]
+    stored = spark.read.schema(log.LANDED_EVENTS).parquet(f"{root}/events")
+    cleared = log.decode_events(spark, tables_dir).withColumn("username", F.when(F.col("username") != "NightlyLinkBot", F.col("username")))
+    assert cleared.exceptAll(stored.select(*cleared.columns)).isEmpty() and stored.count() == cleared.count()
+
+
+def test_forgetting_an_unknown_name_changes_nothing(spark, odd):
+    rows = upkeep.forget_user(spark, odd, "nightlylinkbot")
+    assert_matches_sql(rows, log.MAINTAIN_VIEWS_SQL, odd, "unknown name")
