@@ -134,6 +134,15 @@ def _pushable_prefilter(families: Sequence[str], metrics: Sequence[str], as_of:
     return result
 
 
+def number_in_order(events: DataFrame, *order: str) -> DataFrame:
+    """Number the events by several columns, in ``arrival_seq``; the numbers ascend but have gaps.
+
+    Spark can keep tallies with one number in a hash table, but sorts all
+    entries of a task to keep them with a struct of columns.
+    """
+    return events.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("arrival_seq", F.monotonically_increasing_id())
+
+
 def tally_views(
     events: DataFrame,
     families: Sequence[str],

@@ -43,9 +43,12 @@ DECODED_EVENTS = T.StructType(
 LANDED_EVENTS = T.StructType([*DECODED_EVENTS.fields, T.StructField("event_date", T.DateType())])
 
 
+ARRIVAL = ("log_time", "log_partition", "log_offset")
+
+
 def arrival_order():
     """Arrival order of log records: log time, then partition, then offset."""
-    return F.struct("log_time", "log_partition", "log_offset")
+    return F.struct(*ARRIVAL)
 
 
 def _status(reason_col: str = "_reason"):
@@ -256,7 +259,7 @@ def land_events_by_date(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 def log_views(events: DataFrame, as_of: Clock = REPORT_CLOCK, scopes=schema.VIEW_SCOPES) -> DataFrame:
     """All views over decoded log events, bot flags following arrival order."""
-    return views.compute_views(events, list(scopes), as_of=as_of, order_col=arrival_order())
+    return views.compute_views(views.number_in_order(events, *ARRIVAL), list(scopes), as_of=as_of)
 
 
 def publish_views(rows: DataFrame, root: str, snapshot_id: int | None = None) -> str:

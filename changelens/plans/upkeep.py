@@ -127,7 +127,7 @@ def forget_user(spark: SparkSession, tables_dir: str, username: str = "NightlyLi
     replacing.partitionBy("event_date").parquet(table)
 
     events = spark.read.schema(log.LANDED_EVENTS).parquet(table)
-    leaders = views.compute_views(events, schema.VIEW_SCOPES, ["top_users"], as_of=REPORT_CLOCK, order_col=log.arrival_order())
+    leaders = views.compute_views(views.number_in_order(events, *log.ARRIVAL), schema.VIEW_SCOPES, ["top_users"], as_of=REPORT_CLOCK)
     kept = snapshots.read_snapshot(spark, counted).where("metric != 'top_users'")
     path = log.publish_views(kept.unionByName(leaders), f"{out}/views")
     for folder in [counted, f"{out}/cleared", *(f"{run}/staged" for run in snapshots.child_folders(spark, f"{table}_runs"))]:

@@ -33,6 +33,14 @@ def test_all_views_scans_once_and_limits_before_the_shuffle(spark, sf_0_001):
     assert text.count("Exchange hashpartitioning") == 2
 
 
+def test_views_over_the_log_are_tallied_without_sorting(spark, sf_0_001, scratch):
+    from changelens.plans import log as L
+
+    landed = L.land_events_by_date(spark, sf_0_001, out_dir=scratch)
+    text = plan_text(L.log_views(landed))
+    assert "HashAggregate" in text and "SortAggregate" not in text
+
+
 @pytest.mark.parametrize("plan", [S.count_edit_by_lang, S.count_revert_by_user_type, S.count_new_by_horizon], ids=lambda p: p.__name__)
 def test_counts_shuffle_once(spark, sf_0_001, plan):
     text = plan_text(plan(spark, sf_0_001))
