@@ -430,8 +430,12 @@ TOP_PAGES_BY_HORIZON_SQL = _top_sql("record_key", "top_pages", horizon=True)
 
 
 def all_views(spark: SparkSession, tables_dir: str, as_of: Clock = REPORT_CLOCK, k: int = TOP_K) -> DataFrame:
-    """All five metrics for the six scopes in one pass over the events."""
-    return views.compute_views(read_events(spark, tables_dir), DIMENSION_SCOPES + TIME_SCOPES, as_of=as_of, k=k)
+    """All five metrics for the six scopes in one pass over the events.
+
+    A task keeps up to eleven tallies for each of its events, so the events are
+    dealt anew in parts of even size, however large the files are.
+    """
+    return views.compute_views(read_events(spark, tables_dir).hint("rebalance"), DIMENSION_SCOPES + TIME_SCOPES, as_of=as_of, k=k)
 
 
 def scope_all(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:

@@ -41,6 +41,11 @@ def test_views_over_the_log_are_tallied_without_sorting(spark, sf_0_001, scratch
     assert "HashAggregate" in text and "SortAggregate" not in text
 
 
+def test_all_views_deals_events_in_parts_of_even_size(spark, sf_0_001):
+    # A task's tallies would otherwise grow with the size of the files.
+    assert "REBALANCE_PARTITIONS" in plan_text(S.all_views(spark, sf_0_001))
+
+
 @pytest.mark.parametrize("plan", [S.count_edit_by_lang, S.count_revert_by_user_type, S.count_new_by_horizon], ids=lambda p: p.__name__)
 def test_counts_shuffle_once(spark, sf_0_001, plan):
     text = plan_text(plan(spark, sf_0_001))
