@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,7 +15,7 @@ from changelens.functions.time import Clock, to_utc_datetime
 from changelens.operators import views
 from changelens.operators.normalize import normalize_payloads
 from changelens.plans.ingest import LANGUAGE_BY_SUBDOMAIN_SQL, NORMALIZED_SQL, PAYLOADS_SQL, URL_HOST_SQL
-from changelens.plans.log import DECODE_EVENTS_SQL, arrival_order
+from changelens.plans.log import ARRIVAL, DECODE_EVENTS_SQL
 from changelens.plans.statistics import _views_sql, views_sql
 from changelens.session import run_dir
 from changelens.sinks import snapshots
@@ -29,6 +29,15 @@ SNAPSHOT_ROWS = T.StructType([T.StructField("snapshot_time", T.TimestampType()),
 _HOUR = 3600
 
 
+def _order_in_store(at: int) -> Column:
+    """One number for the place of a numbered event among all runs: the run's hour, then the event's part and row.
+
+    That leaves 20 bits for the hour (until 2089), 14 for the part and 29 for the row.
+    """
+    part, row = F.shiftright("arrival_seq", 33), F.col("arrival_seq").bitwiseAND((1 << 33) - 1)
+    return F.lit(at // _HOUR << 43) + F.shiftleft(part, 29) + row
+
+
 class NightlyViews:
     """All thirty views, refreshed from tallies that are kept per hour of the event time.
 
@@ -77,9 +86,9 @@ class NightlyViews:
         new = records.where(F.col("log_time") < F.timestamp_seconds(F.lit(at)))
         if since is not None:
             new = new.where(F.col("log_time") >= F.timestamp_seconds(F.lit(since)))
-        events = decode_values(new).where(F.col("_reason").isNull())
+        events = decode_values(views.number_in_order(new, *ARRIVAL)).where(F.col("_reason").isNull())
         hour = F.floor(F.unix_micros("ts") / (_HOUR * 1_000_000))
-        tallies = views.tally_views(events, ["lang", "user-type", "record"], order_col=arrival_order(), period=hour)
+        tallies = views.tally_views(events, ["lang", "user-type", "record"], order_col=_order_in_store(at), period=hour)
         tallies = tallies.where("family != 'record' or period is not null")
         parts, kind = self._parts(at), "new"
         if len(parts) >= self.merge_after:
@@ -93,13 +102,14 @@ class NightlyViews:
     def view_rows(self, at: int) -> DataFrame:
         """The views as of ``at`` (epoch seconds), from the stored tallies."""
         tallies = self.spark.read.parquet(*self._parts(at))
-        reached = F.array(*[F.when(F.col("period") >= (at - seconds) // _HOUR, F.lit(name)) for name, seconds in schema.HORIZONS])
-        scopes = F.when(F.col("family") == "record", F.array_compact(reached)).otherwise(F.array("family"))
-        rows = tallies.select(F.explode(scopes).alias("scope"), "metric", "group_key", "name", "n", "is_count", "is_bot", "last_order")
-        summed = rows.groupBy("scope", "metric", "group_key", "name").agg(
-            F.sum("n").alias("counter"), F.max_by("is_bot", "last_order").alias("is_bot"), F.max("is_count").alias("is_count")
-        )
-        return views.rank_rows(summed)
+        # One row per name holds its sums of all trailing periods, as in tallies made for a single clock.
+        family = F.when(F.col("family") == "record", "time").otherwise(F.col("family"))
+        sums = [F.sum("n").alias("n"), F.max("is_count").alias("is_count"), F.max_by("is_bot", "last_order").alias("is_bot")]
+        for name, seconds in schema.HORIZONS:
+            reached = F.col("period") >= (at - seconds) // _HOUR
+            sums += [F.sum(F.when(reached, F.col("n"))).alias(f"n_{name}"), F.max_by("is_bot", F.when(reached, F.col("last_order"))).alias(f"is_bot_{name}")]
+        summed = tallies.groupBy(family.alias("family"), "metric", "group_key", "name").agg(*sums)
+        return views.rank_tallies(summed, [name for name, _ in schema.HORIZONS])
 
     def snapshots(self) -> DataFrame:
         """All snapshots together, each row with the clock of its snapshot."""

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
+from changelens import schema
 from changelens.plans import log, refresh
 from changelens.sources.keyed_log import read_event_log
 from support import assert_matches_sql, spark_rows
@@ -55,3 +59,23 @@ def test_a_night_reads_only_the_new_part_of_the_log(spark, odd, scratch, capsys)
     new = records.where(F.col("log_time") >= F.timestamp_seconds(F.lit(1774396800)))
     new.explain()
     assert "PushedFilters: [IsNotNull(log_time), GreaterThanOrEqual(log_time" in capsys.readouterr().out
+
+
+def test_nights_are_tallied_without_sorting_and_keep_the_latest_flag(spark, scratch):
+    # Events made up for the test: the same user turns from a bot to a person and back.
+    def record(offset, day, hour, kind):
+        time = dt.datetime(2026, 3, day, hour, tzinfo=dt.timezone.utc)
+        event = {"event_type": "edit", "title": "A", "user_type": kind, "username": "u", "is_revert": False, "language": "Greek", "timestamp": f"{time:%Y-%m-%dT%H:%M:%SZ}"}
+        return (0, offset, time, b"edit", json.dumps(event).encode())
+
+    rows = [record(0, 1, 1, "user"), record(1, 1, 2, "bot"), record(2, 2, 1, "bot"), record(3, 2, 2, "user"), record(4, 3, 1, "bot")]
+    records = spark.createDataFrame(rows, schema.EVENT_LOG)
+    store = refresh.NightlyViews(spark, scratch, merge_after=1)
+    flags = []
+    for day in (2, 3, 4):
+        clock = dt.datetime(2026, 3, day, tzinfo=dt.timezone.utc)
+        store.refresh(records, clock)
+        found = store.view_rows(int(clock.timestamp()))
+        assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
+        flags.append({r.scope: (r.counter, r.is_bot) for r in found.where("metric = 'top_users' and scope in ('lang', 'week')").collect()})
+    assert flags == [{"lang": (n, bot), "week": (n, bot)} for n, bot in ((2, True), (4, False), (5, True))]
