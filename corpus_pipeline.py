@@ -3,10 +3,16 @@
 Every stage takes ``(spark, docs, tables_dir)`` and returns a DataFrame, which
 is written as Parquet and read again as the next stage's ``docs``. All but the
 last return the columns of ``documents``.
+
+Stages lower ``spark.sql.execution.arrow.maxBytesPerBatch`` for the session,
+unless it is set already.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +20,30 @@ from changelens.llm import minhash, pieces, quality, queries, secret_scan, winno
 from changelens.llm.work import Workspace, if_small
 from changelens.sources.tables import table_path
 
+# Bytes that a task hands to Python at once. Spark's own limit is 64 MB, which
+# each task would hold several times over, in the executor and in Python.
+BATCH_BYTES = 2_000_000
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """``stage``, with texts going to Python in batches of about ``BATCH_BYTES``.
+
+    The setting stays, as most of a stage runs only once its result is written.
+    """
+
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, str(BATCH_BYTES))
+        return stage(spark, docs, tables_dir)
+
+    return run
+
 
+@_in_small_batches
 def drop_poor(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     # Labels are joined with the statistics, so that no text is shuffled.
@@ -34,6 +63,7 @@ def _texts(numbered: DataFrame) -> DataFrame:
     return numbered.select(F.col("row").alias("doc_id"), F.col("doc.text").alias("text"))
 
 
+@_in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group that shares 80 % of its five-word shingles: the one with the smallest id.
 
@@ -50,6 +80,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     return numbered.join(if_small(dropped), "row", "left_anti").select("doc.*")
 
 
+@_in_small_batches
 def drop_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without a passage of the benchmark.
 
@@ -62,11 +93,13 @@ def drop_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     return numbered.join(if_small(hit), "row", "left_anti").select("doc.*")
 
 
+@_in_small_batches
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with their secrets masked."""
     return secret_scan.redact(docs)
 
 
+@_in_small_batches
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document."""
     return pieces.encode_texts(docs, pieces.read_model())

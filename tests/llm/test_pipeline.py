@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from changelens.llm import quality
 
 
 def test_stages_drop_what_they_should(spark, scratch):
@@ -44,3 +48,22 @@ def test_rows_without_ids_of_their_own(spark, scratch, odd_docs):
     assert clean.columns == docs.columns and sorted(r.row for r in clean.collect()) == [1, 2, 3, 4, 5, 5, 9, 10, 10]
     for name in ("near duplicates", "benchmark decontamination", "secret scan", "token ids"):
         assert stages[name](spark, odd_docs.limit(0), scratch).count() == 0
+
+
+def test_texts_reach_python_in_small_batches(spark, scratch, monkeypatch):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.unset(setting)
+    spark.createDataFrame([(0, 1)], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    docs = spark.range(0, 4000, 1, 1).selectExpr("id as doc_id", "repeat('word ', 1000) as text")
+
+    @F.arrow_udf("double")
+    def small(texts: pa.Array) -> pa.Array:
+        return pa.array([float(texts.nbytes < 4_000_000)] * len(texts))
+
+    # In place of its score, every text gets 1 if it came in a small batch, else 0.
+    monkeypatch.setattr(quality, "text_scorer", lambda trees: small)
+    assert dict(corpus_pipeline.STAGES)["quality classifier"](spark, docs, scratch).count() == 4000
+    spark.conf.set(setting, "1m")
+    corpus_pipeline.mask_secrets(spark, docs, scratch)
+    assert spark.conf.get(setting) == "1m"
+    spark.conf.unset(setting)
