Nightly refresh: read the log once for all nights that are due

Symptom: refresh_views_nightly read the log again for every night, and twice each time, as numbering the records by range first samples them.
Evidence: over 28,280 log records (sf0.1, local[6], Spark's event log), 31 nights read 3,222,262 rows in 285 stages; 1.75 million of these rows were the log, the others stored tallies.
Fix: take_in tallies the new records of all due nights in one pass, as one part per night; each night then publishes its snapshot from the parts up to its clock, as before. A store written by an earlier version is built anew from the log.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1628 -> 1391 s, shuffle 6.06 -> 5.97 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 2.52 GB, longest task 5 -> 14 s, peak JVM execution memory of a task 369 -> 302 MB; at 6 GB of input CPU 6409 -> 4507 s, shuffle 34.65 -> 34.13 GB, spill 0.97 -> 1.03 GB, read 24.87 -> 15.55 GB, longest task 31 -> 37 s, peak JVM execution memory of a task 973 -> 940 MB; with hot keys, at 1 GB of input CPU 1786 -> 1022 s, shuffle 6.05 -> 5.97 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 2.52 GB, longest task 5 -> 11 s, peak JVM execution memory of a task 369 -> 302 MB.

@@ -152,8 +152,9 @@ def tally_views(
     order_col: str | Column = "arrival_seq",
     ts_col: str = "ts",
     period: Column | None = None,
+    more_keys: Sequence[str] = (),
 ) -> DataFrame:
-    """Full, untrimmed tallies per (family, group_key, metric, name).
+    """Full, untrimmed tallies per (family, group_key, metric, name) and ``more_keys``, columns of the events.
 
     Columns: family, group_key, metric, name, n (all events), one ``n_<h>``
     per horizon when the time family is asked for, and for leaderboards the
@@ -192,6 +193,7 @@ def tally_views(
         order.alias("_order"),
         *[flag.alias(name) for name, flag in flags.items()],
         *([] if period is None else [period.alias("_period")]),
+        *more_keys,
     )
 
     def entry(family: str, metric: str) -> tuple[Column, Column]:
@@ -216,7 +218,7 @@ def tally_views(
         return keep, value
 
     pairs = [entry(f, m) for f in families for m in metrics]
-    passthrough = ["_bot", "_order", *flags, *([] if period is None else ["_period"])]
+    passthrough = ["_bot", "_order", *flags, *([] if period is None else ["_period"]), *more_keys]
     if len(pairs) == 1:
         keep, value = pairs[0]
         fanned = prepared.where(keep).select(value.alias("_e"), *passthrough)
@@ -237,7 +239,7 @@ def tally_views(
             for h in horizons
         ]
         aggregates.append(F.max("_order").alias("last_order"))
-    keys = ["family", "group_key", "metric", "name"]
+    keys = ["family", "group_key", "metric", "name", *more_keys]
     if period is not None:
         fanned = fanned.withColumn("period", F.when(F.col("family") == "record", F.col("_period")))
         keys.append("period")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,17 +26,23 @@ from changelens.sources.tables import read_table
 
 NIGHTS = ("2026-03-02T00:00:00Z", "2026-04-01T00:00:00Z")
 SNAPSHOT_ROWS = T.StructType([T.StructField("snapshot_time", T.TimestampType()), *schema.VIEW_ROWS.fields])
+# Tallies in the store; those of the record key have the hour of the event time as their period.
+PART_ROWS = T.StructType([
+    *(T.StructField(name, T.StringType()) for name in ("family", "group_key", "metric", "name")),
+    *(T.StructField(name, T.LongType()) for name in ("period", "n", "last_order")),
+    *(T.StructField(name, T.BooleanType()) for name in ("is_count", "is_bot")),
+])
 
 _HOUR = 3600
 
 
-def _order_in_store(at: int) -> Column:
+def _order_in_store(run: Column) -> Column:
     """One number for the place of a numbered event among all runs: the run's hour, then the event's part and row.
 
     That leaves 20 bits for the hour (until 2089), 14 for the part and 29 for the row.
     """
     part, row = F.shiftright("arrival_seq", 33), F.col("arrival_seq").bitwiseAND((1 << 33) - 1)
-    return F.lit(at // _HOUR << 43) + F.shiftleft(part, 29) + row
+    return F.shiftleft(F.floor(run / _HOUR), 43) + F.shiftleft(part, 29) + row
 
 
 class NightlyViews:
@@ -44,7 +51,8 @@ class NightlyViews:
     A run tallies only the records logged since the last one and adds them to
     the store as one more part. Trailing periods are sums over hours, so old
     events leave them without the log being read again; hours that no later
-    clock can reach are dropped whenever the parts are merged.
+    clock can reach are dropped whenever the parts are merged. Where several
+    runs are due, ``take_in`` reads the log once for the parts of all of them.
 
     A part counts once it carries the commit marker, and a snapshot once its
     write has completed, so a run that failed is simply run again, and one that
@@ -55,14 +63,15 @@ class NightlyViews:
         self.spark, self.root, self.merge_after = spark, root.rstrip("/"), merge_after
 
     def _parts(self, clock: int) -> list[str]:
-        """The committed parts up to ``clock`` (epoch seconds) that are still needed, oldest first."""
-        parts = [p for p in snapshots.committed_folders(self.spark, f"{self.root}/tallies") if self._clock(p) <= clock]
-        merged = [i for i, part in enumerate(parts) if part.endswith("-merged")]
-        return parts[merged[-1] :] if merged else parts
+        """The committed parts of the runs up to ``clock`` (epoch seconds) that are still needed, oldest first."""
+        written = snapshots.child_folders(self.spark, f"{self.root}/tallies")
+        parts = sorted((p for folder in written for p in snapshots.committed_folders(self.spark, folder) if self._clock(p) <= clock), key=self._clock)
+        merged = [part for part in parts if part.rsplit("/", 2)[1].startswith("merged-")][-1:]
+        return merged + [part for part in parts if not merged or self._clock(part) > self._clock(merged[0])]
 
     @staticmethod
     def _clock(part: str) -> int:
-        return int(part.rsplit("/", 1)[-1].split("-")[0])
+        return int(part.rsplit("=", 1)[-1])
 
     def refresh(self, records: DataFrame, clock: Clock) -> str:
         """Bring the store up to ``clock``, a full hour, and publish its snapshot; returns the snapshot's path.
@@ -71,37 +80,54 @@ class NightlyViews:
         run are read. Runs go forward in time: a clock before the last one is
         an error, unless it has been run before.
         """
+        self.take_in(records, [clock])
         at = int(to_utc_datetime(clock).timestamp())
-        if at % _HOUR:
-            raise ValueError("views are refreshed at full hours")
-        newest = self._parts(1 << 62)[-1:]
-        since = self._clock(newest[0]) if newest else None
-        if since is None or since < at:
-            self._add(records, since, at)
-        elif not any(self._clock(part) == at for part in self._parts(at)):
+        parts = self._parts(at)
+        if not parts or self._clock(parts[-1]) != at:
             raise ValueError(f"the store is already past {clock}")
+        if len(parts) > self.merge_after:
+            self._merge(parts, at)
         return snapshots.write_snapshot(self.view_rows(at), f"{self.root}/views", at)
 
-    def _add(self, records: DataFrame, since: int | None, at: int) -> None:
-        new = records.where(F.col("log_time") < F.timestamp_seconds(F.lit(at)))
+    def take_in(self, records: DataFrame, clocks: Sequence[Clock]) -> None:
+        """Tally the records logged since the last run in one pass, as one part for each of ``clocks`` that is new."""
+        runs = sorted(int(to_utc_datetime(clock).timestamp()) for clock in clocks)
+        if any(at % _HOUR for at in runs):
+            raise ValueError("views are refreshed at full hours")
+        newest = self._parts(1 << 62)[-1:]
+        since = self._clock(newest[0]) if newest else None
+        runs = [at for at in runs if since is None or at > since]
+        if not runs:
+            return
+        new = records.where(F.col("log_time") < F.timestamp_seconds(F.lit(runs[-1])))
         if since is not None:
             new = new.where(F.col("log_time") >= F.timestamp_seconds(F.lit(since)))
         events = decode_values(views.number_in_order(new, *ARRIVAL)).where(F.col("_reason").isNull())
+        # A record belongs to the first run after its log time.
+        run = F.array_min(F.array(*[F.when(F.col("log_time") < F.timestamp_seconds(F.lit(at)), F.lit(at)) for at in runs]))
         hour = F.floor(F.unix_micros("ts") / (_HOUR * 1_000_000))
-        tallies = views.tally_views(events, ["lang", "user-type", "record"], order_col=_order_in_store(at), period=hour)
-        tallies = tallies.where("family != 'record' or period is not null")
-        parts, kind = self._parts(at), "new"
-        if len(parts) >= self.merge_after:
-            oldest = (at - schema.HORIZON_SECONDS["year"]) // _HOUR
-            both = self.spark.read.schema(tallies.schema).parquet(*parts).unionByName(tallies).where(F.col("period").isNull() | (F.col("period") >= oldest))
-            tallies, kind = views.merge_tallies(both, both.limit(0), ("period",)), "merged"
-        part = f"{self.root}/tallies/{at:012d}-{uuid.uuid4().hex}-{kind}"
-        tallies.write.parquet(part)
-        snapshots.mark_committed(self.spark, part)
+        tallies = views.tally_views(events.withColumn("run", run), ["lang", "user-type", "record"], order_col=_order_in_store(F.col("run")), period=hour, more_keys=["run"])
+        self._write(tallies.where("family != 'record' or period is not null"), "new", runs)
+
+    def _merge(self, parts: list[str], at: int) -> None:
+        oldest = (at - schema.HORIZON_SECONDS["year"]) // _HOUR
+        tallies = self._read(parts).where(F.col("period").isNull() | (F.col("period") >= oldest))
+        self._write(views.merge_tallies(tallies, tallies.limit(0), ("period",)).withColumn("run", F.lit(at)), "merged", [at])
+
+    def _write(self, tallies: DataFrame, kind: str, runs: list[int]) -> None:
+        folder = f"{self.root}/tallies/{kind}-{uuid.uuid4().hex}"
+        if len(runs) > 1:  # else every task would write a small file for each run
+            tallies = tallies.hint("rebalance", "run")
+        tallies.select("run", *PART_ROWS.fieldNames()).write.partitionBy("run").parquet(folder)
+        for at in runs:
+            snapshots.mark_committed(self.spark, f"{folder}/run={at}")
+
+    def _read(self, parts: list[str]) -> DataFrame:
+        return self.spark.read.schema(PART_ROWS).parquet(*parts)
 
     def view_rows(self, at: int) -> DataFrame:
         """The views as of ``at`` (epoch seconds), from the stored tallies."""
-        tallies = self.spark.read.parquet(*self._parts(at))
+        tallies = self._read(self._parts(at))
         # One row per name holds its sums of all trailing periods, as in tallies made for a single clock.
         family = F.when(F.col("family") == "record", "time").otherwise(F.col("family"))
         sums = [F.sum("n").alias("n"), F.max("is_count").alias("is_count"), F.max_by("is_bot", "last_order").alias("is_bot")]
@@ -131,10 +157,11 @@ def refresh_views_nightly(spark: SparkSession, tables_dir: str, first: Clock = N
     """
     store = NightlyViews(spark, out_dir or run_dir(spark, "refresh_views_nightly"))
     records = read_event_log(spark, tables_dir)
-    clock = to_utc_datetime(first)
-    while clock <= to_utc_datetime(last):
-        store.refresh(records, clock)
-        clock += dt.timedelta(days=1)
+    start, day = to_utc_datetime(first), dt.timedelta(days=1)
+    nights = [start + i * day for i in range((to_utc_datetime(last) - start) // day + 1)]
+    store.take_in(records, nights)
+    for night in nights:
+        store.refresh(records, night)
     return store.snapshots()
 
 

@@ -54,6 +54,20 @@ def test_a_repeated_night_changes_nothing_and_a_failed_one_is_redone(spark, odd,
     assert sorted(spark_rows(last), key=str) == sorted(spark_rows(whole), key=str)
 
 
+def test_due_nights_are_taken_in_with_one_read_of_the_log(spark, odd, scratch):
+    records = read_event_log(spark, odd)
+    # The second night follows an hour after the first, so it may bring nothing new.
+    nights = ["2026-03-10T00:00:00Z", "2026-03-10T01:00:00Z", "2026-03-28T00:00:00Z", "2026-04-01T00:00:00Z"]
+    single, together = (refresh.NightlyViews(spark, f"{scratch}/{name}", merge_after=2) for name in ("single", "together"))
+    together.take_in(records, nights)
+    for night in nights:
+        single.refresh(records, night)
+        together.refresh(records.limit(0), night)
+    found = spark_rows(together.snapshots())
+    assert found and sorted(found, key=str) == sorted(spark_rows(single.snapshots()), key=str)
+    assert refresh.refresh_views_nightly(spark, odd, nights[3], nights[0], f"{scratch}/none").isEmpty()
+
+
 def test_a_night_reads_only_the_new_part_of_the_log(spark, odd, scratch, capsys):
     records = read_event_log(spark, odd)
     new = records.where(F.col("log_time") >= F.timestamp_seconds(F.lit(1774396800)))
