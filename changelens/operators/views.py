@@ -157,9 +157,10 @@ def tally_views(
     """Full, untrimmed tallies per (family, group_key, metric, name) and ``more_keys``, columns of the events.
 
     Columns: family, group_key, metric, name, n (all events), one ``n_<h>``
-    per horizon when the time family is asked for, and for leaderboards the
+    per horizon when the time family is asked for (else 0), and for users the
     bot flag of the latest entry by ``order_col`` (overall and per horizon)
     with ``last_order``, the greatest order seen, so tallies can be merged.
+    Pages and counts have neither flag nor order.
 
     With ``period``, such as the hour of the event time, the "record" family is
     tallied per period too, in a column of that name (null for the others).
@@ -227,6 +228,11 @@ def tally_views(
         fanned = prepared.select(F.explode(entries).alias("_e"), *passthrough).where(F.col("_e").isNotNull())
     fanned = fanned.select("_e.family", "_e.group_key", "_e.metric", "_e.name", *passthrough)
 
+    # Tallies are shuffled with what their views use only: trailing periods for the time family, the latest arrival for users.
+    fanned = fanned.withColumns({flag: (F.col("family") == "time") & F.col(flag) for flag in flags})
+    if with_bots:
+        fanned = fanned.withColumn("_order", F.when(F.col("metric") == "top_users", F.col("_order")))
+
     aggregates = [
         F.count(F.lit(1)).alias("n"),
         F.max(F.col("metric").isin(*COUNT_METRICS)).alias("is_count"),

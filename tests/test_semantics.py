@@ -88,6 +88,14 @@ def test_latest_arrival_sets_the_bot_flag(spark):
     assert by_scope[("user-type", "user")] == (1, False)
 
 
+def test_tallies_carry_only_what_their_views_use(spark):
+    rows = [event(1, username=None), event(2), event(2, title=None), event(None, user_type="bot")]
+    tallies = views.tally_views(events_df(spark, rows), ["lang", "time"], as_of=AS_OF).collect()
+    assert {t.metric for t in tallies if t.last_order is not None or t.is_bot is not None} == {"top_users"}
+    assert {t.family for t in tallies if t.n_hour or t.n_year or t.is_bot_week is not None} == {"time"}
+    assert all(t.n_hour == t.n_year == t.n for t in tallies if t.family == "time")
+
+
 def test_null_keys_leave_only_their_own_view(spark):
     rows = [event(1, language=None), event(2)]
     counts = views.count_views(events_df(spark, rows), ["lang", "user-type"], ["edits"]).collect()
